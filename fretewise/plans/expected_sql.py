@@ -239,3 +239,148 @@ SELECT r.src_seq, r.id_pedido_oms, r.id_cliente, r.regiao_destino AS order_regio
 FROM rec r JOIN cust c ON r.id_cliente IS NOT DISTINCT FROM c.id_cliente
 WHERE r.regiao_destino <> c.regiao_destino
 """
+
+ETL_AUDIT_SQL = STAR_SCHEMA_CTES + """
+, sales AS (SELECT id_pedido_oms FROM oms_orders WHERE id_pedido_oms IS DISTINCT FROM 'PED-TESTE')
+SELECT * FROM (VALUES
+  ('oms_rows', (SELECT count(*) FROM oms_orders)),
+  ('test_rows', (SELECT count(*) FROM oms_orders WHERE id_pedido_oms = 'PED-TESTE')),
+  ('tms_rows', (SELECT count(*) FROM tms_deliveries)),
+  ('tms_removed', (SELECT count(*) FROM tms_deliveries) - (SELECT count(*) FROM latest)),
+  ('null_dates_before_join', (SELECT count(*) FROM latest WHERE dt_entrega_efetiva IS NULL)),
+  ('null_dates_after_join', (SELECT count(*) FROM rec WHERE imputado = 1)),
+  ('null_dates_after_imputation', (SELECT count(*) FROM rec WHERE dt_entrega_efetiva IS NULL)),
+  ('orphan_reports', (SELECT count(DISTINCT cod_pedido_entrega) FROM latest
+                      WHERE cod_pedido_entrega NOT IN (SELECT id_pedido_oms FROM sales WHERE id_pedido_oms IS NOT NULL))),
+  ('unmatched_orders', (SELECT count(*) FROM rec WHERE cod_pedido_entrega IS NULL)),
+  ('customers', (SELECT count(*) FROM cust)),
+  ('carriers', (SELECT count(*) FROM carr)),
+  ('facts', (SELECT count(*) FROM rec)),
+  ('on_time', (SELECT count(*) FROM rec WHERE flg_atraso = 0)),
+  ('late', (SELECT count(*) FROM rec WHERE flg_atraso = 1))
+) AS t(metric, value)
+"""
+
+FEED_QUALITY_CHECKS_SQL = STAR_SCHEMA_CTES + """
+, sales AS (SELECT DISTINCT id_pedido_oms FROM oms_orders WHERE id_pedido_oms IS DISTINCT FROM 'PED-TESTE'),
+n AS (SELECT (SELECT count(*) FROM oms_orders) AS o, (SELECT count(*) FROM tms_deliveries) AS t)
+SELECT feed, check_name, failing_rows, CASE feed WHEN 'oms' THEN (SELECT o FROM n) ELSE (SELECT t FROM n) END AS rows_checked
+FROM (VALUES
+  ('oms', 'test_record', (SELECT count(*) FROM oms_orders WHERE id_pedido_oms = 'PED-TESTE')),
+  ('oms', 'repeated_order', (SELECT count(*) FROM oms_orders WHERE id_pedido_oms IS DISTINCT FROM 'PED-TESTE')
+                           - (SELECT count(DISTINCT coalesce(id_pedido_oms, '<null>')) FROM oms_orders
+                              WHERE id_pedido_oms IS DISTINCT FROM 'PED-TESTE')),
+  ('oms', 'bad_date', (SELECT count(*) FROM oms_orders r JOIN oms o USING (src_seq)
+                       WHERE o.dt_compra IS NULL AND r.dt_compra IS NOT NULL)),
+  ('oms', 'missing_date', (SELECT count(*) FROM oms_orders WHERE dt_compra IS NULL)),
+  ('tms', 'exact_copy', (SELECT count(*) FROM tms_deliveries) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tms_deliveries))),
+  ('tms', 'superseded', (SELECT count(*) FROM tms_deliveries) - (SELECT count(*) FROM latest)),
+  ('tms', 'bad_date', (SELECT count(*) FROM tms WHERE dt_entrega_efetiva IS NULL AND delivered_text IS NOT NULL)),
+  ('tms', 'missing_date', (SELECT count(*) FROM tms_deliveries WHERE dt_entrega_efetiva IS NULL)),
+  ('tms', 'orphan', (SELECT count(*) FROM tms_deliveries t WHERE NOT EXISTS
+                      (SELECT 1 FROM sales s WHERE s.id_pedido_oms = t.cod_pedido_entrega)))
+) AS v(feed, check_name, failing_rows)
+"""
+
+STATE_REGION_CHECK_SQL = """
+SELECT o.src_seq, o.estado, upper(regexp_replace(o.estado, '^\\s+|\\s+$', '', 'g')) AS state_key, o.regiao_destino,
+       s.regiao_destino AS mapped_region,
+       CASE WHEN s.regiao_destino IS NULL THEN 'unmapped' WHEN s.regiao_destino <> o.regiao_destino THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM oms_orders o LEFT JOIN state_regions s ON upper(regexp_replace(o.estado, '^\\s+|\\s+$', '', 'g')) = s.estado
+WHERE o.id_pedido_oms IS DISTINCT FROM 'PED-TESTE'
+"""
+
+ORDER_KEY_FORMAT_CHECK_SQL = """
+WITH k AS (
+  SELECT order_key, bool_or(o) AS in_oms, bool_or(t) AS in_tms FROM (
+    SELECT id_pedido_oms AS order_key, true AS o, false AS t FROM oms_orders
+    UNION ALL SELECT cod_pedido_entrega, false, true FROM tms_deliveries) WHERE order_key IS NOT NULL GROUP BY 1
+), n AS (
+  SELECT *, CASE WHEN regexp_matches(order_key, '^PED-[0-9]+$') THEN try_cast(substr(order_key, 5) AS BIGINT) END
+            AS order_number FROM k
+)
+SELECT order_key, order_number, CASE WHEN order_number IS NOT NULL THEN 'PED-' || lpad(order_number::VARCHAR, greatest(5, length(order_number::VARCHAR))::INTEGER, '0') END AS canonical,
+       coalesce(order_key = CASE WHEN order_number IS NOT NULL THEN 'PED-' || lpad(order_number::VARCHAR, greatest(5, length(order_number::VARCHAR))::INTEGER, '0') END, false) AS is_canonical,
+       in_oms, in_tms
+FROM n
+"""
+
+ORPHAN_DELIVERY_REPORTS_SQL = """
+SELECT cod_pedido_entrega, count(*) AS reports, min(received_at) AS first_received, max(received_at) AS last_received,
+       count(DISTINCT razao_social) AS carriers
+FROM tms_deliveries t
+WHERE cod_pedido_entrega IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM oms_orders o WHERE o.id_pedido_oms IS DISTINCT FROM 'PED-TESTE' AND o.id_pedido_oms = t.cod_pedido_entrega)
+GROUP BY cod_pedido_entrega
+"""
+
+CONFLICTING_DELIVERY_REPORTS_SQL = STAR_SCHEMA_CTES + """
+SELECT g.cod_pedido_entrega, g.dates, g.costs, l.dt_entrega_efetiva AS kept_date, l.vlr_custo_frete_real AS kept_cost
+FROM (SELECT cod_pedido_entrega, count(DISTINCT dt_entrega_efetiva) AS dates, count(DISTINCT vlr_custo_frete_real) AS costs
+      FROM tms GROUP BY 1) g
+LEFT JOIN latest l ON g.cod_pedido_entrega IS NOT DISTINCT FROM l.cod_pedido_entrega
+WHERE g.dates >= 2 OR g.costs >= 2
+"""
+
+REPEATED_ORDER_ROWS_SQL = """
+SELECT id_pedido_oms, count(*) AS copies, min(src_seq) AS first_seq, max(src_seq) AS last_seq,
+       count(DISTINCT (id_cliente, nome_cliente, cidade, estado, regiao_destino, id_transportadora, dt_compra,
+                       vlr_frete_pago, qtd_itens, volume_fila_estoque, dia_semana_faturamento)) = 1 AS identical
+FROM oms_orders WHERE id_pedido_oms IS DISTINCT FROM 'PED-TESTE'
+GROUP BY id_pedido_oms HAVING count(*) > 1
+"""
+
+CARRIER_NAME_VARIANTS_SQL = """
+WITH n AS (
+  SELECT razao_social, count(*) AS reports,
+         lower(regexp_replace(regexp_replace(razao_social, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS normalized
+  FROM tms_deliveries WHERE razao_social IS NOT NULL GROUP BY razao_social
+)
+SELECT razao_social, normalized, reports, count(*) OVER (PARTITION BY normalized) AS variants FROM n
+"""
+
+REPORT_ARRIVAL_LATENCY_SQL = STAR_SCHEMA_CTES + """
+SELECT razao_social, count(*) AS reports, avg(lat) AS mean_latency, count(*) FILTER (WHERE lat > 7) AS over_7_days,
+       max(lat)::INTEGER AS max_latency
+FROM (SELECT razao_social, date_diff('day', dt_entrega_efetiva, received_at::DATE) AS lat FROM tms
+      WHERE dt_entrega_efetiva IS NOT NULL AND razao_social IS NOT NULL)
+GROUP BY razao_social
+"""
+
+ORDERS_MISSING_DELIVERY_DATE_SQL = STAR_SCHEMA_CTES + f"""
+SELECT src_seq, id_pedido_oms,
+       CASE WHEN cod_pedido_entrega IS NULL THEN 'no_report'
+            WHEN delivered_text IS NULL OR delivered_text IN {_TOKENS} THEN 'blank_date' ELSE 'unreadable_date' END AS reason,
+       delivered_text, dt_compra, dt_entrega_efetiva AS imputed_date
+FROM rec_detail r WHERE imputado = 1
+"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = """
+WITH o AS (
+  SELECT id_cliente, src_seq, cidade, estado, regiao_destino,
+         lag(struct_pack(cidade, estado, regiao_destino)) OVER (PARTITION BY id_cliente ORDER BY src_seq) AS prev,
+         row_number() OVER (PARTITION BY id_cliente ORDER BY src_seq) AS rn
+  FROM oms_orders WHERE id_pedido_oms IS DISTINCT FROM 'PED-TESTE'
+), s AS (
+  SELECT *, CASE WHEN rn = 1 OR prev IS DISTINCT FROM struct_pack(cidade, estado, regiao_destino) THEN 1 ELSE 0 END AS st
+  FROM o
+), v AS (
+  SELECT *, sum(st) OVER (PARTITION BY id_cliente ORDER BY src_seq ROWS UNBOUNDED PRECEDING)::INTEGER AS version FROM s
+)
+SELECT id_cliente, version, first(cidade) AS cidade, first(estado) AS estado, first(regiao_destino) AS regiao_destino,
+       min(src_seq) AS first_seq, max(src_seq) AS last_seq, count(*) AS orders,
+       version = max(version) OVER (PARTITION BY id_cliente) AS is_current
+FROM v GROUP BY id_cliente, version
+"""
+
+SEEDED_ORDER_SHUFFLE_SQL = """
+SELECT row_number() OVER (ORDER BY md5('42:' || src_seq::VARCHAR), src_seq) AS position, src_seq, id_pedido_oms,
+       md5('42:' || src_seq::VARCHAR) AS shuffle_key
+FROM oms_orders
+"""
+
+INJECT_NULL_PURCHASE_DATES_SQL = """
+WITH h AS (SELECT src_seq, dt_compra, row_number() OVER (ORDER BY md5('42:' || src_seq::VARCHAR), src_seq) AS r FROM oms_orders)
+SELECT src_seq, CASE WHEN r <= 2 THEN NULL ELSE dt_compra END AS dt_compra, r <= 2 AS hit FROM h
+"""
