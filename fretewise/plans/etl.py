@@ -109,13 +109,17 @@ def carrier_dimension(reconciled: DataFrame, carrier_bounds: tuple[int, int], bu
 
 
 def fact_orders(reconciled: DataFrame, customers: DataFrame, carriers: DataFrame,
-                seq_bounds: tuple[int, int], buckets: int | None = None) -> DataFrame:
-    """One fact per reconciled order with its three surrogate keys, keys by source order."""
+                seq_bounds: tuple[int, int], buckets: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One fact per reconciled order with its three surrogate keys, keys by source order.
+
+    ``extra`` reconciled columns (such as ``src_seq`` or the order's own
+    region) can be carried along for jobs that need them.
+    """
     buckets = buckets or default_buckets(reconciled)
     with_keys = lookup(reconciled, customers, "id_cliente", ["sk_cliente"])
     with_keys = lookup(with_keys, carriers, "id_transportadora", ["sk_transportadora"])
     keyed = surrogate_key(with_keys, "sk_pedido", [F.col("src_seq")], range_bucket("src_seq", *seq_bounds, buckets))
-    return keyed.select(*schemas.FACT_COLUMNS)
+    return keyed.select(*schemas.FACT_COLUMNS, *extra)
 
 
 class DeliveryPipeline:
@@ -196,9 +200,16 @@ class DeliveryPipeline:
     def carriers(self) -> DataFrame:
         return self._stage(carrier_dimension(self.reconciled, self.bounds["carrier"]), "dim_transportadora")
 
+    @cached_property
+    def fact_detail(self) -> DataFrame:
+        """Facts plus the order's source position, carrier code and own destination region."""
+        rows = fact_orders(self.reconciled, self.customers, self.carriers, self.bounds["seq"],
+                           extra=("src_seq", "id_transportadora", F.col("regiao_destino").alias("regiao_pedido")))
+        return self._stage(rows, "fato_pedidos")
+
     @cached_property
     def facts(self) -> DataFrame:
-        return self._stage(fact_orders(self.reconciled, self.customers, self.carriers, self.bounds["seq"]), "fato_pedidos")
+        return self.fact_detail.select(*schemas.FACT_COLUMNS)
 
     @cached_property
     def region_names(self) -> DataFrame:
