@@ -40,16 +40,15 @@ def build_session(master: str = "local[*]", app: str = "fretewise", shuffle_part
 def checkpoint_root(spark: SparkSession, default: str | None = None) -> str:
     """Shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  When unset, ``default`` (or a folder
-    under the system temporary directory, for local runs) is installed as the
-    session's checkpoint folder.
+    Read from ``spark.checkpoint.dir``.  When the session has none (local
+    runs), ``default`` or a folder under the system temporary directory is
+    used and installed as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = default or os.path.join(os.environ.get("TMPDIR", "/tmp"), "fretewise-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
