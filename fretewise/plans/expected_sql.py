@@ -384,3 +384,72 @@ INJECT_NULL_PURCHASE_DATES_SQL = """
 WITH h AS (SELECT src_seq, dt_compra, row_number() OVER (ORDER BY md5('42:' || src_seq::VARCHAR), src_seq) AS r FROM oms_orders)
 SELECT src_seq, CASE WHEN r <= 2 THEN NULL ELSE dt_compra END AS dt_compra, r <= 2 AS hit FROM h
 """
+
+ORDER_STATE_UPSERT_SQL = STAR_SCHEMA_CTES + """
+, s AS (
+  SELECT * FROM oms WHERE id_pedido_oms IS DISTINCT FROM 'PED-TESTE' AND id_pedido_oms IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_pedido_oms ORDER BY src_seq DESC) = 1
+)
+SELECT s.id_pedido_oms, s.src_seq, s.id_cliente, s.id_transportadora, s.regiao_destino, s.dt_compra, s.vlr_frete_pago,
+       l.razao_social, coalesce(l.dt_entrega_efetiva, s.dt_compra + 4) AS dt_entrega_efetiva, l.vlr_custo_frete_real,
+       CASE WHEN l.dt_entrega_efetiva IS NULL THEN 1 ELSE 0 END AS imputado,
+       date_diff('day', s.dt_compra, coalesce(l.dt_entrega_efetiva, s.dt_compra + 4))::INTEGER AS lead_time_dias,
+       CASE WHEN date_diff('day', s.dt_compra, coalesce(l.dt_entrega_efetiva, s.dt_compra + 4)) > 5 THEN 1 ELSE 0 END
+         AS flg_atraso
+FROM s LEFT JOIN latest l ON s.id_pedido_oms = l.cod_pedido_entrega
+"""
+
+DELAY_FEATURE_VECTORS_SQL = STAR_SCHEMA_CTES + """
+SELECT sk_pedido, [sk_transportadora::DOUBLE, dia_semana_faturamento::DOUBLE, volume_fila_estoque::DOUBLE] AS features,
+       flg_atraso::DOUBLE AS label
+FROM fact
+"""
+
+_SPLIT_CTES = STAR_SCHEMA_CTES + """
+, c AS (SELECT flg_atraso, count(*) AS n FROM fact GROUP BY 1),
+q0 AS (SELECT flg_atraso, n, floor(0.3 * n)::BIGINT AS base, 0.3 * n - floor(0.3 * n) AS rem FROM c),
+spare AS (SELECT ceil(0.3 * (SELECT sum(n) FROM c))::BIGINT - (SELECT sum(base) FROM q0) AS k),
+q AS (SELECT flg_atraso, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, flg_atraso) <= (SELECT k FROM spare)
+                                     THEN 1 ELSE 0 END AS quota FROM q0),
+r AS (SELECT sk_pedido, flg_atraso,
+             row_number() OVER (PARTITION BY flg_atraso ORDER BY md5('42:' || coalesce(id_pedido_oms, '')), sk_pedido) AS rk
+      FROM fact),
+split AS (SELECT r.sk_pedido, r.flg_atraso, CASE WHEN r.rk <= q.quota THEN 'test' ELSE 'train' END AS split
+          FROM r JOIN q USING (flg_atraso))
+"""
+
+STRATIFIED_TRAIN_TEST_SPLIT_SQL = _SPLIT_CTES + "SELECT * FROM split"
+
+SPLIT_SUMMARY_SQL = _SPLIT_CTES + """
+SELECT s.split, count(f.sk_pedido) AS rows, count(f.sk_pedido) / (SELECT count(*) FROM split) AS share,
+       avg(f.flg_atraso)::DOUBLE AS late_rate
+FROM (VALUES ('train'), ('test')) AS s(split) LEFT JOIN split f ON f.split = s.split
+GROUP BY s.split
+"""
+
+STREAM_REPORT_COUNTS_HOURLY_SQL = """
+SELECT date_trunc('hour', received_at) AS window_start, date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end,
+       razao_social, count(*) AS reports, count(DISTINCT cod_pedido_entrega) AS orders
+FROM tms_deliveries GROUP BY 1, 2, 3
+"""
+
+STREAM_LATE_REPORT_QUARANTINE_SQL = STAR_SCHEMA_CTES + """
+SELECT cod_pedido_entrega, razao_social, dt_entrega_efetiva, received_at,
+       floor(epoch(received_at - dt_entrega_efetiva::TIMESTAMP) / 86400)::INTEGER AS delay_days
+FROM tms
+WHERE dt_entrega_efetiva IS NOT NULL AND received_at > dt_entrega_efetiva::TIMESTAMP + INTERVAL 14 DAY
+"""
+
+STREAM_DAILY_BREACH_RATE_SQL = STAR_SCHEMA_CTES + """
+SELECT dt_compra, count(*) AS delivered, count(*) FILTER (WHERE flg_atraso = 1) AS late,
+       100.0 * count(*) FILTER (WHERE flg_atraso = 1) / count(*) AS breach_pct
+FROM rec WHERE dt_compra IS NOT NULL AND imputado = 0 GROUP BY dt_compra
+"""
+
+STREAM_UNREPORTED_ORDERS_SQL = """
+SELECT o.src_seq, o.id_pedido_oms, o.id_transportadora, o.ingested_at, o.ingested_at + INTERVAL 20 DAY AS due_at
+FROM oms_orders o
+WHERE o.id_pedido_oms IS DISTINCT FROM 'PED-TESTE' AND NOT EXISTS (
+  SELECT 1 FROM tms_deliveries t
+  WHERE t.cod_pedido_entrega = o.id_pedido_oms AND t.received_at <= o.ingested_at + INTERVAL 20 DAY)
+"""

@@ -146,11 +146,11 @@ def stream_late_report_quarantine(spark: SparkSession, data_dir: str, max_delay_
     table = f"{base}/quarantine"
     tms = ingest_tms(read_stream_table(spark, data_dir, "tms_deliveries"))
     midnight = F.col("dt_entrega_efetiva").cast("timestamp_ntz")
-    seconds = F.unix_timestamp(F.col("received_at").cast("timestamp")) - F.unix_timestamp(midnight.cast("timestamp"))
-    late = tms.where(F.col("dt_entrega_efetiva").isNotNull()).withColumn("_secs", seconds).where(
-        F.col("_secs") > F.lit(max_delay_days * 86400)
+    seconds = F.timestamp_diff("SECOND", midnight, F.col("received_at"))
+    late = tms.where(
+        F.col("dt_entrega_efetiva").isNotNull() & (F.col("received_at") > midnight + F.make_dt_interval(F.lit(max_delay_days)))
     ).select("cod_pedido_entrega", "razao_social", "dt_entrega_efetiva", "received_at",
-             F.floor(F.col("_secs") / 86400).cast("int").alias("delay_days"))
+             F.floor(seconds / 86400).cast("int").alias("delay_days"))
     query = (late.writeStream.format("parquet").option("path", table)
              .option("checkpointLocation", f"{base}/_checkpoint").outputMode("append")
              .trigger(availableNow=True).start())
