@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fretewise.config import MAX_BINS, MAX_DEPTH, MODEL_FEATURES, MODEL_TARGET, SEED, TEST_SHARE, TREES
 from fretewise.functions.columns import seeded_md5
-from fretewise.operators.keys import default_buckets, hex_bucket, surrogate_key
+from fretewise.operators.keys import default_buckets, hex_bucket, range_bucket, surrogate_key
 
 
 def feature_vectors(facts: DataFrame, features=MODEL_FEATURES, label: str = MODEL_TARGET) -> DataFrame:
@@ -184,10 +184,16 @@ def tree_shapes(spark: SparkSession, model: DelayModel) -> DataFrame:
 
 
 def risk_scores(model: DelayModel, facts: DataFrame) -> DataFrame:
-    """Probability of lateness for every fact, ranked 1..N by risk descending, ties by key ascending."""
+    """Probability of lateness for every fact, ranked 1..N by risk descending, ties by key ascending.
+
+    Many facts share one risk value (equal features give equal risk), so the
+    numbering buckets are (exact risk, range of ``sk_pedido``): a heavily
+    repeated risk value is spread over many tasks.
+    """
     scored = score(model.model, facts).select("sk_pedido", "id_pedido_oms", "sk_transportadora", F.col("p_late").alias("risk"))
-    buckets = default_buckets(facts)
-    bucket = F.floor((F.lit(1.0) - F.coalesce(F.col("risk"), F.lit(0.0))) * F.lit(buckets - 1)).cast("int")
+    bounds = facts.agg(F.min("sk_pedido"), F.max("sk_pedido")).first()
+    lo, hi = (bounds[0] or 0), (bounds[1] or 0)
+    bucket = [-F.coalesce(F.col("risk"), F.lit(-1.0)), range_bucket("sk_pedido", lo, hi, default_buckets(facts))]
     return surrogate_key(scored, "rank", [F.desc_nulls_last("risk"), F.col("sk_pedido")], bucket).select(
         "sk_pedido", "id_pedido_oms", "sk_transportadora", "risk", "rank"
     )

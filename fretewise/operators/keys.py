@@ -49,21 +49,41 @@ def numeric_bucket(df: DataFrame, column: str, buckets: int | None = None, desce
     return range_bucket(column, lo, hi, buckets, descending)
 
 
-def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], bucket: Column,
-                  partition_by: Sequence[str] = ()) -> DataFrame:
+def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], bucket: Column | Sequence[Column],
+                  partition_by: Sequence[str] = (), max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Add ``name`` = 1..N (per ``partition_by`` group) in the total order ``order``.
 
-    ``bucket`` must be an integer expression that never decreases along
-    ``order``; ``order`` must be unique within each group, so the numbering is
-    gap-free and deterministic.
+    ``bucket`` is one expression, or several compared left to right, that
+    never decreases along ``order``; ``order`` must be unique within each
+    group, so the numbering is gap-free and deterministic.  A composite
+    bucket (for example an exact score, then a range of the tie-breaking
+    key) spreads a heavily repeated leading value over many tasks.
+
+    The offset table has one row per non-empty bucket.  A single bucket
+    expression built with :func:`range_bucket` or :func:`hex_bucket` takes a
+    bounded number of values, so its table is broadcast directly; otherwise
+    the table is broadcast only after counting it against
+    ``max_broadcast_rows``, and joined by a shuffle beyond that.
     """
     parts = list(partition_by)
-    tagged = df.withColumn("_bkt", bucket)
-    sizes = tagged.groupBy(*parts, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*parts).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*parts, "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    cond = [tagged[c].eqNullSafe(offsets[c]) for c in parts + ["_bkt"]]
-    joined = tagged.join(F.broadcast(offsets), cond, "inner").select(tagged["*"], offsets["_off"])
-    within = Window.partitionBy(*[joined[c] for c in parts], joined["_bkt"]).orderBy(*order)
+    buckets = list(bucket) if isinstance(bucket, (list, tuple)) else [bucket]
+    names = [f"_bkt{i}" for i in range(len(buckets))]
+    tagged = df.withColumns(dict(zip(names, buckets)))
+    sizes = tagged.groupBy(*parts, *names).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*parts).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*[F.col(c).alias(f"_o_{c}") for c in parts + names],
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    if max_broadcast_rows and len(names) == 1 and not parts:
+        offsets = F.broadcast(offsets)
+    elif fits_offsets(offsets, max_broadcast_rows):
+        offsets = F.broadcast(offsets)
+    cond = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in parts + names]
+    joined = tagged.join(offsets, cond, "inner")
+    within = Window.partitionBy(*parts, *names).orderBy(*order)
     numbered = joined.withColumn(name, (F.row_number().over(within) + F.col("_off")).cast("long"))
     return numbered.select(name, *df.columns)
+
+
+def fits_offsets(offsets: DataFrame, max_rows: int) -> bool:
+    """Whether the offset table is small enough to broadcast (checked by counting at most max_rows + 1 rows)."""
+    return max_rows > 0 and offsets.limit(max_rows + 1).count() <= max_rows

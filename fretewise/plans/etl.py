@@ -155,6 +155,15 @@ class DeliveryPipeline:
     def oms(self) -> DataFrame:
         return ingest_oms(self.oms_raw)
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Ingested sales rows without test records.
+
+        The test key is not a missing-value token, so the exact-match filter
+        can run on the raw column, where it reaches the Parquet scan.
+        """
+        return ingest_oms(exclude_test_records(self.oms_raw, "id_pedido_oms", self.test_key))
+
     @cached_property
     def tms(self) -> DataFrame:
         return ingest_tms(self.tms_raw)
@@ -174,7 +183,7 @@ class DeliveryPipeline:
         return {"seq": seq, "carrier": carrier}
 
     def reconciled_lazy(self) -> DataFrame:
-        return reconcile(self.oms, self.latest, self.test_key, self.impute_days, self.sla_days)
+        return reconcile(self.orders, self.latest, self.test_key, self.impute_days, self.sla_days)
 
     @cached_property
     def reconciled_detail(self) -> DataFrame:

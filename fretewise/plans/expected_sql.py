@@ -453,3 +453,13 @@ WHERE o.id_pedido_oms IS DISTINCT FROM 'PED-TESTE' AND NOT EXISTS (
   SELECT 1 FROM tms_deliveries t
   WHERE t.cod_pedido_entrega = o.id_pedido_oms AND t.received_at <= o.ingested_at + INTERVAL 20 DAY)
 """
+
+CARRIER_SCORECARD_BY_NAME_SQL = STAR_SCHEMA_CTES + f"""
+SELECT lower(regexp_replace(regexp_replace(razao_social, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS carrier_name,
+       count(DISTINCT razao_social) AS name_variants, count(*) AS orders,
+       count(*) FILTER (WHERE flg_atraso = 1) AS late,
+       100.0 * count(*) FILTER (WHERE flg_atraso = 1) / count(*) AS breach_pct, avg(lead_time_dias) AS mean_lead_time,
+       count(*) FILTER (WHERE imputado = 1) AS imputed, avg({_GAP})::DOUBLE AS mean_gap,
+       avg(volume_fila_estoque) AS avg_queue
+FROM rec GROUP BY 1
+"""

@@ -131,5 +131,5 @@ class OrderStateLoader:
 
 def order_state_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge each day's sales rows and reports into the keyed order-state table (resumable)."""
-    folder = folder or dataset_folder(spark, data_dir, "order_state")
+    folder = folder or dataset_folder(spark, data_dir, "order_state-v1")
     return OrderStateLoader(spark, read_oms(spark, data_dir), read_tms(spark, data_dir), folder).run()

@@ -340,3 +340,29 @@ def approx_distinct_customers_by_region(spark: SparkSession, data_dir: str, rsd:
     return rec.groupBy("regiao_destino", F.month("dt_compra").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.approx_count_distinct("id_cliente", rsd).alias("customers")
     )
+
+
+def carrier_scorecard_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier scorecard keyed by normalised carrier name (trimmed, spaces collapsed, lower-cased).
+
+    Spelling variants of one carrier's name as sent (case, padding) are
+    merged, so per-name figures are not split; ``name_variants`` counts the
+    distinct texts merged.  Orders without a report form the null-name row.
+    """
+    rec = _reconciled(spark, data_dir)
+    gap = F.when(_gap_both(), freight_gap("vlr_custo_frete_real", "vlr_frete_pago"))
+    name = F.lower(F.regexp_replace(F.regexp_replace("razao_social", r"^\s+|\s+$", ""), r"\s+", " "))
+    agg = rec.groupBy(name.alias("carrier_name")).agg(
+        F.count_distinct("razao_social").alias("name_variants"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("flg_atraso") == 1).alias("late"),
+        F.avg("lead_time_dias").alias("mean_lead_time"),
+        F.count_if(F.col("imputado") == 1).alias("imputed"),
+        F.try_divide(F.sum(gap), F.count(gap)).cast("double").alias("mean_gap"),
+        F.avg("volume_fila_estoque").alias("avg_queue"),
+    )
+    return agg.select(
+        "carrier_name", "name_variants", "orders", "late",
+        (F.col("late") * 100.0 / F.col("orders")).cast("double").alias("breach_pct"),
+        "mean_lead_time", "imputed", "mean_gap", "avg_queue",
+    )

@@ -101,3 +101,17 @@ def test_fault_injection_is_seeded_and_exact(spark):
     assert dup.where("copy_no = 1").count() == 103
     both = append_rows(df, df.select("v"))
     assert both.count() == 200 and both.where(F.col("id").isNull()).count() == 100
+
+
+def test_ordering_helpers(spark):
+    import pytest
+
+    from fretewise.operators.ordering import preview_rows, project_columns, sort_rows, top_by_value
+
+    df = spark.createDataFrame([("b", 2.0), ("a", 2.0), ("c", None), ("d", 1.0)], "k string, v double")
+    assert [r.k for r in sort_rows(df, "v", ascending=False, tiebreak=["k"]).collect()] == ["a", "b", "d", "c"]
+    assert [r.k for r in preview_rows(df, ["k"], 2).collect()] == ["a", "b"]
+    assert tuple(top_by_value(df, "k", "v").first()) == ("a", 2.0)
+    assert project_columns(df, ["v", "k"]).columns == ["v", "k"]
+    with pytest.raises(ValueError):
+        project_columns(df, ["nope"])

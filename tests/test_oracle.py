@@ -39,6 +39,7 @@ CASES = [
     (reports.kpi_slices_carrier_region, sql.KPI_SLICES_CARRIER_REGION_SQL),
     (reports.kpi_target_check, sql.KPI_TARGET_CHECK_SQL),
     (reports.carrier_scorecard, sql.CARRIER_SCORECARD_SQL),
+    (reports.carrier_scorecard_by_name, sql.CARRIER_SCORECARD_BY_NAME_SQL),
     (reports.customer_region_mismatch, sql.CUSTOMER_REGION_MISMATCH_SQL),
     (reports.weekday_breach_profile, sql.WEEKDAY_BREACH_PROFILE_SQL),
     (reports.late_class_distribution, sql.LATE_CLASS_DISTRIBUTION_SQL),
