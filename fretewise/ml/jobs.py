@@ -9,8 +9,6 @@ saved beside the published star schema for later scoring.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,31 +31,25 @@ from fretewise.session import dataset_folder
 
 REGION_FEATURE = "regiao_pedido"
 
-_MODELS: dict = {}
-
-
 def delay_model(spark: SparkSession, data_dir: str, with_region: bool = False) -> DelayModel:
-    """The fitted late-delivery forest for the tables of ``data_dir`` (fitted once per session)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), with_region)
-    if key in _MODELS:
-        return _MODELS[key]
+    """The fitted late-delivery forest for the tables of ``data_dir``.
+
+    Fitted once per input version and application: the model is kept with
+    the pipeline that materialised its facts, and saved for later scoring.
+    """
     p = pipeline(spark, data_dir)
+    if with_region in p.models:
+        return p.models[with_region]
     features = MODEL_FEATURES + ((REGION_FEATURE,) if with_region else ())
     name = "delay_model_region" if with_region else "delay_model"
-    split = _stage(spark, p.stage_dir, "split", stratified_split(p.fact_detail))
+    split = p.stage_once("split", lambda: stratified_split(p.fact_detail))
     model = fit_delay_model(split, features)
     model.model.write().overwrite().save(dataset_folder(spark, data_dir, name))
-    model.predictions = _stage(spark, p.stage_dir, f"{name}_predictions", model.predictions)
-    _MODELS[key] = model
+    model.predictions = p.stage_once(f"{name}_predictions", lambda: model.predictions)
+    p.models[with_region] = model
     return model
 
 
-def _stage(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    path = f"{folder}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def delay_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input per fact: carrier key, billing weekday and queue as doubles, and the late label."""
     return feature_vectors(pipeline(spark, data_dir).facts)

@@ -83,9 +83,6 @@ def write_json_document(payload: DataFrame, path: str) -> str:
 def dashboard_payload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dashboard document with no model supplied; also written as JSON under ``out_dir``."""
     p = pipeline(spark, data_dir)
-    payload = payload_of(p.facts, p.base)
-    staged = f"{p.stage_dir}/dashboard_payload"
-    payload.write.mode("overwrite").parquet(staged)
-    payload = spark.read.parquet(staged)
+    payload = p.stage_once("dashboard_payload", lambda: payload_of(p.facts, p.base))
     write_json_document(payload, out_dir or dataset_folder(spark, data_dir, "dashboard_json"))
     return payload

@@ -138,6 +138,8 @@ class DeliveryPipeline:
         self.impute_days = impute_days
         self.sla_days = sla_days
         self._stage_dir = stage_dir
+        self._staged: dict[str, DataFrame] = {}
+        self.models: dict = {}
 
     @cached_property
     def stage_dir(self) -> str:
@@ -201,6 +203,12 @@ class DeliveryPipeline:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stage_once(self, name: str, build) -> DataFrame:
+        """Write ``build()`` under ``name`` the first time it is asked for; later calls read that table."""
+        if name not in self._staged:
+            self._staged[name] = self._stage(build(), name)
+        return self._staged[name]
+
     @cached_property
     def customers(self) -> DataFrame:
         return self._stage(customer_dimension(self.reconciled, self.bounds["seq"]), "dim_cliente")
@@ -264,8 +272,45 @@ def reporting_base_from(facts: DataFrame, customers: DataFrame, carriers: DataFr
     )
 
 
+_PIPELINES: dict = {}
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables=("oms_orders", "tms_deliveries", "state_regions")) -> tuple:
+    """Size and modification time of each input table, as the file system reports them.
+
+    Adding, replacing or rewriting a table changes its entry, so a pipeline
+    cached for an older version of the inputs is never reused.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append((name, None))
+            continue
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        entries.append((name, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+    return tuple(entries)
+
+
 def pipeline(spark: SparkSession, data_dir: str) -> DeliveryPipeline:
-    return DeliveryPipeline(spark, data_dir)
+    """The pipeline of ``data_dir`` for this Spark application.
+
+    Jobs of one application that read the same, unchanged inputs share one
+    pipeline, so the reconciled orders and the star schema are written once
+    and every report reads them, as reports read a published star schema.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    fingerprint = input_fingerprint(spark, data_dir)
+    cached = _PIPELINES.get(key)
+    if cached is not None and cached[0] == fingerprint:
+        return cached[1]
+    fresh = DeliveryPipeline(spark, data_dir)
+    _PIPELINES[key] = (fingerprint, fresh)
+    return fresh
 
 
 # --- queries over a folder of tables -------------------------------------------------------------
