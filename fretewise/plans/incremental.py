@@ -83,7 +83,7 @@ class OrderStateLoader:
     """Applies day batches of both feeds to a stored keyed state under ``folder``."""
 
     def __init__(self, spark: SparkSession, oms: DataFrame, tms: DataFrame, folder: str,
-                 test_key: str = TEST_ORDER_KEY, days_per_commit: int = 31):
+                 test_key: str = TEST_ORDER_KEY, days_per_commit: int = 92):
         self.spark = spark
         self.oms = exclude_test_records(ingest_oms(oms), "id_pedido_oms", test_key).withColumn(
             "_day", F.to_date("ingested_at"))
