@@ -116,9 +116,10 @@ def fact_orders(reconciled: DataFrame, customers: DataFrame, carriers: DataFrame
     region) can be carried along for jobs that need them.
     """
     buckets = buckets or default_buckets(reconciled)
-    with_keys = lookup(reconciled, customers, "id_cliente", ["sk_cliente"])
-    with_keys = lookup(with_keys, carriers, "id_transportadora", ["sk_transportadora"])
-    keyed = surrogate_key(with_keys, "sk_pedido", [F.col("src_seq")], range_bucket("src_seq", *seq_bounds, buckets))
+    # Number first: the lookups keep every row, so the bucket sizes need not see them.
+    keyed = surrogate_key(reconciled, "sk_pedido", [F.col("src_seq")], range_bucket("src_seq", *seq_bounds, buckets))
+    keyed = lookup(keyed, customers, "id_cliente", ["sk_cliente"])
+    keyed = lookup(keyed, carriers, "id_transportadora", ["sk_transportadora"])
     return keyed.select(*schemas.FACT_COLUMNS, *extra)
 
 
