@@ -21,11 +21,11 @@ from fretewise.plans.etl import RECONCILED_COLUMNS, pipeline
 from fretewise.sources.feeds import read_oms, read_table, read_tms, table_path
 
 
-def _metrics(df: DataFrame, **exprs) -> DataFrame:
-    """One aggregate row turned into (metric, value) rows."""
+def _metrics(df: DataFrame, **exprs) -> tuple[DataFrame, list[str]]:
+    """One aggregate row turned into (metric, value) rows, with the metric names."""
     row = df.agg(*[e.cast("long").alias(k) for k, e in exprs.items()])
     stack = ", ".join(f"'{k}', {k}" for k in exprs)
-    return row.selectExpr(f"stack({len(exprs)}, {stack}) AS (metric, value)")
+    return row.selectExpr(f"stack({len(exprs)}, {stack}) AS (metric, value)"), list(exprs)
 
 
 def etl_audit(spark: SparkSession, data_dir: str, test_key: str = TEST_ORDER_KEY) -> DataFrame:
@@ -61,12 +61,17 @@ def orphan_keys(keys: DataFrame, oms_raw: DataFrame, test_key: str = TEST_ORDER_
     return distinct.join(sales, distinct["cod_pedido_entrega"] == sales["_k"], "left_anti")
 
 
-def _fold(parts: list[DataFrame]) -> DataFrame:
-    """Union (metric, value) rows and pivot them into one wide row."""
-    out = parts[0]
-    for part in parts[1:]:
+def _fold(parts: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Union (metric, value) rows and pivot them into one wide row.
+
+    The metric names are listed for the pivot, so Spark does not run a
+    separate job to discover them.
+    """
+    names = [n for _, part_names in parts for n in part_names]
+    out = parts[0][0]
+    for part, _ in parts[1:]:
         out = out.unionByName(part)
-    return out.groupBy().pivot("metric").agg(F.first("value"))
+    return out.groupBy().pivot("metric", names).agg(F.first("value"))
 
 
 def feed_quality_checks(spark: SparkSession, data_dir: str, test_key: str = TEST_ORDER_KEY) -> DataFrame:
