@@ -1,4 +1,4 @@
-"""Declared schemas of the feeds and reference tables.
+"""Declared schemas of the feeds and lookup tables.
 
 Reading under a declared schema (never inference) keeps every run's types
 fixed, lets the Parquet reader prune columns, and fails loudly when a feed

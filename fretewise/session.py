@@ -51,6 +51,8 @@ def checkpoint_root(spark: SparkSession, default: str | None = None) -> str:
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and default is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder; a machine-local folder is lost with its executor")
     if not root:
         root = default or os.path.join(os.environ.get("TMPDIR", "/tmp"), "fretewise-checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
