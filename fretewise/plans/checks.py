@@ -96,7 +96,7 @@ def feed_quality_checks(spark: SparkSession, data_dir: str, test_key: str = TEST
                                          & F.col("dt_entrega_efetiva").isNotNull()),
                  tms_missing_date=F.count_if(F.col("dt_entrega_efetiva").isNull())),
         _metrics(copies, tms_exact_copy=F.coalesce(F.sum(F.col("n") - 1), F.lit(0))),
-        _metrics(p.latest, tms_groups=F.count(one)),
+        _metrics(by_key, tms_groups=F.count(one)),
         _metrics(orphans, tms_orphan=F.coalesce(F.sum("n"), F.lit(0))),
     ])
     checks = [("oms", "test_record"), ("oms", "repeated_order"), ("oms", "bad_date"), ("oms", "missing_date"),

@@ -274,7 +274,8 @@ FROM (VALUES
                        WHERE o.dt_compra IS NULL AND r.dt_compra IS NOT NULL)),
   ('oms', 'missing_date', (SELECT count(*) FROM oms_orders WHERE dt_compra IS NULL)),
   ('tms', 'exact_copy', (SELECT count(*) FROM tms_deliveries) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tms_deliveries))),
-  ('tms', 'superseded', (SELECT count(*) FROM tms_deliveries) - (SELECT count(*) FROM latest)),
+  ('tms', 'superseded', (SELECT count(*) FROM tms_deliveries)
+                        - (SELECT count(*) FROM (SELECT DISTINCT cod_pedido_entrega FROM tms_deliveries))),
   ('tms', 'bad_date', (SELECT count(*) FROM tms WHERE dt_entrega_efetiva IS NULL AND delivered_text IS NOT NULL)),
   ('tms', 'missing_date', (SELECT count(*) FROM tms_deliveries WHERE dt_entrega_efetiva IS NULL)),
   ('tms', 'orphan', (SELECT count(*) FROM tms_deliveries t WHERE NOT EXISTS

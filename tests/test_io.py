@@ -50,3 +50,18 @@ def test_csv_scan_nulls_tokens_and_bad_values(spark, scratch_dir):
     schema = spark.createDataFrame([], "id bigint, amount decimal(12,2), day date").schema
     got = csv_scan(spark, path, schema).orderBy("id").collect()
     assert [tuple(r) for r in got] == [(1, Decimal("2.50"), dt.date(2024, 1, 2)), (2, None, None), (3, None, None)]
+
+
+def test_source_order_numbering_across_file_splits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "big")
+    spark.range(1, 60001).select(F.col("id").alias("seq"), F.lit("x" * 40).alias("pad")).repartitionByRange(
+        3, "seq").sortWithinPartitions("seq").write.option("header", True).csv(path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        numbered = csv_source_order(spark, path, multiline=False)
+        assert numbered.rdd.getNumPartitions() >= 1
+        rows = numbered.select("row_seq", "seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 60000 and all(r.row_seq == int(r.seq) for r in rows)
