@@ -20,9 +20,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` under its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table of ``data_dir`` under its declared schema.
+
+    A table stored in fewer scan splits than the cluster has task slots (a
+    single large row group, say) is spread round-robin over all slots, so
+    the cleaning and partial aggregation after the scan run in parallel.
+    A table that already scans in enough splits is left as it is.
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    slots = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_oms(spark: SparkSession, data_dir: str) -> DataFrame:
