@@ -7,6 +7,11 @@ restart, so a batch is never counted twice.  The current table is the row
 of the highest batch per key (merge on read, one map-side-combined
 aggregate).  The stream's own checkpoint holds the source offsets and the
 aggregation state, so a restart resumes after the last committed batch.
+
+Every ``snapshot_every`` batches the current rows are written as a snapshot
+(``_snapshots/upto=<n>``); readers take the newest complete snapshot plus
+the batches after it, so a refresh reads the recent changes rather than the
+whole history.
 """
 
 from __future__ import annotations
@@ -65,6 +70,37 @@ def read_log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
+def _snapshots(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the complete snapshots of ``folder`` (those with a success marker)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_snapshots/upto=*/_SUCCESS")
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in statuses)
+
+
+def read_current(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """Current row per key: the newest snapshot merged with the batches logged after it."""
+    log = read_log(spark, folder, schema)
+    snaps = _snapshots(spark, folder)
+    if not snaps:
+        return current_rows(log, keys)
+    upto = snaps[-1]
+    snapshot = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/_snapshots/upto={upto}")
+    recent = log.where(F.col("batch_id") > upto)
+    merged = snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(recent)
+    return current_rows(merged, keys)
+
+
+def maybe_snapshot(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, batch_id: int,
+                   snapshot_every: int = 20) -> None:
+    """After every ``snapshot_every``-th batch, write the current rows as a snapshot."""
+    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+        current = read_current(spark, folder, keys, schema)
+        current.select(*schema.names).write.mode("overwrite").parquet(
+            f"{folder.rstrip('/')}/_snapshots/upto={batch_id}")
+
+
 def current_rows(log: DataFrame, keys: Sequence[str], before_batch: int | None = None) -> DataFrame:
     """Per key, the row of the highest batch (optionally only batches before ``before_batch``)."""
     if before_batch is not None:

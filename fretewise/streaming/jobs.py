@@ -18,9 +18,15 @@ from fretewise.operators.quality import exclude_test_records
 from fretewise.plans.etl import REPORT_ORDER, reconcile
 from fretewise.session import dataset_folder
 from fretewise.sources.feeds import ingest_oms, ingest_tms, read_oms
-from fretewise.streaming.changelog import current_rows, read_log, read_stream_table, run_to_completion, write_batch
+from fretewise.streaming.changelog import (
+    maybe_snapshot,
+    read_current,
+    read_stream_table,
+    run_to_completion,
+    write_batch,
+)
 
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("cod_pedido_entrega", T.StringType()),
@@ -60,6 +66,7 @@ def maintain_latest_reports(spark: SparkSession, data_dir: str, out: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, log_folder, batch_id)
+        maybe_snapshot(spark, log_folder, ["cod_pedido_entrega"], LATEST_SCHEMA, batch_id)
         if on_batch is not None:
             on_batch(log_folder, batch_id)
 
@@ -70,7 +77,7 @@ def maintain_latest_reports(spark: SparkSession, data_dir: str, out: str | None
 
 def latest_report_table(spark: SparkSession, log_folder: str) -> DataFrame:
     """The keyed latest-report table: each key's row from its most recent batch."""
-    return current_rows(read_log(spark, log_folder, LATEST_SCHEMA), ["cod_pedido_entrega"]).select(*LATEST_SCHEMA.names)
+    return read_current(spark, log_folder, ["cod_pedido_entrega"], LATEST_SCHEMA).select(*LATEST_SCHEMA.names)
 
 
 def streaming_latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +116,21 @@ def stream_daily_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         return daily_breach_of(latest_report_table(spark, log), orders)
 
 
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("razao_social", T.StringType()), T.StructField("cod_pedido_entrega", T.StringType()),
+    T.StructField("reports", T.LongType()),
+])
+HOURLY_KEYS = ["window_start", "window_end", "razao_social", "cod_pedido_entrega"]
+
+
+def _log_batch(spark: SparkSession, folder: str, keys, schema):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, folder, batch_id)
+        maybe_snapshot(spark, folder, keys, schema, batch_id)
+    return handle
+
+
 def stream_report_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and distinct orders per carrier name and hour of arrival, over the whole stream.
 
@@ -123,14 +145,9 @@ def stream_report_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame
     ).agg(F.count(F.lit(1)).alias("reports"))
     per_key = per_key.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                              "razao_social", "cod_pedido_entrega", "reports")
-    run_to_completion(per_key, f"{base}/_checkpoint", lambda df, bid: write_batch(df, log_folder, bid), "update")
-    schema = T.StructType([
-        T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("razao_social", T.StringType()), T.StructField("cod_pedido_entrega", T.StringType()),
-        T.StructField("reports", T.LongType()),
-    ])
-    keys = ["window_start", "window_end", "razao_social", "cod_pedido_entrega"]
-    state = current_rows(read_log(spark, log_folder, schema), keys)
+    run_to_completion(per_key, f"{base}/_checkpoint", _log_batch(spark, log_folder, HOURLY_KEYS, HOURLY_SCHEMA),
+                      "update")
+    state = read_current(spark, log_folder, HOURLY_KEYS, HOURLY_SCHEMA)
     return state.groupBy("window_start", "window_end", "razao_social").agg(
         F.sum("reports").cast("long").alias("reports"), F.count(F.lit(1)).alias("orders")
     )
@@ -178,10 +195,11 @@ def stream_unreported_orders(spark: SparkSession, data_dir: str, wait_days: int
     firsts = read_stream_table(spark, data_dir, "tms_deliveries").groupBy("cod_pedido_entrega").agg(
         F.min("received_at").alias("first_received")
     )
-    run_to_completion(firsts, f"{base}/_checkpoint_reports", lambda df, bid: write_batch(df, first_log, bid), "update")
     schema = T.StructType([T.StructField("cod_pedido_entrega", T.StringType()),
                            T.StructField("first_received", T.TimestampNTZType())])
-    first = current_rows(read_log(spark, first_log, schema), ["cod_pedido_entrega"])
+    run_to_completion(firsts, f"{base}/_checkpoint_reports",
+                      _log_batch(spark, first_log, ["cod_pedido_entrega"], schema), "update")
+    first = read_current(spark, first_log, ["cod_pedido_entrega"], schema)
     due = spark.read.parquet(orders_table).withColumn(
         "due_at", F.col("ingested_at") + F.make_dt_interval(F.lit(wait_days))
     )

@@ -46,3 +46,21 @@ def test_order_state_resumes_after_a_partial_run(spark, sf001, scratch_dir):
     assert resumed.exceptAll(oneshot).count() == 0 and oneshot.exceptAll(resumed).count() == 0
     rerun = incremental.OrderStateLoader(spark, oms, tms, folder, days_per_commit=7).run()
     assert rerun.exceptAll(oneshot).count() == 0 and rerun.count() == oneshot.count()
+
+
+def test_change_log_snapshots_give_the_same_current_rows(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from fretewise.streaming.changelog import current_rows, maybe_snapshot, read_current, read_log, write_batch
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    folder = os.path.join(scratch_dir, "log")
+    for batch in range(7):
+        # made-up changes: every batch updates a few keys, some of them again
+        rows = [(f"k{(batch * 3 + i) % 10}", batch * 100 + i) for i in range(4)]
+        write_batch(spark.createDataFrame(rows, schema), folder, batch)
+        maybe_snapshot(spark, folder, ["k"], schema, batch, snapshot_every=3)
+    assert sorted(os.listdir(os.path.join(folder, "_snapshots"))) == ["upto=2", "upto=5"]
+    merged = read_current(spark, folder, ["k"], schema)
+    full = current_rows(read_log(spark, folder, schema), ["k"])
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
