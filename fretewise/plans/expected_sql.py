@@ -464,3 +464,16 @@ SELECT lower(regexp_replace(regexp_replace(razao_social, '^\\s+|\\s+$', '', 'g')
        avg(volume_fila_estoque) AS avg_queue
 FROM rec GROUP BY 1
 """
+
+CARRIER_SLA_TREND_WEEKLY_SQL = STAR_SCHEMA_CTES + """
+SELECT id_transportadora, date_trunc('week', dt_compra)::DATE AS week_start, count(*) AS orders,
+       count(*) FILTER (WHERE flg_atraso = 1) AS late,
+       100.0 * count(*) FILTER (WHERE flg_atraso = 1) / count(*) AS breach_pct, avg(lead_time_dias) AS mean_lead_time
+FROM rec WHERE dt_compra IS NOT NULL GROUP BY 1, 2
+"""
+
+REGION_ROUTE_MATRIX_SQL = STAR_SCHEMA_CTES + """
+SELECT id_transportadora, regiao_destino, count(*) AS orders, count(*) FILTER (WHERE flg_atraso = 1) AS late,
+       100.0 * count(*) FILTER (WHERE flg_atraso = 1) / count(*) AS breach_pct, avg(lead_time_dias) AS mean_lead_time
+FROM rec GROUP BY 1, 2
+"""

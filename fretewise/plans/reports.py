@@ -366,3 +366,28 @@ def carrier_scorecard_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("late") * 100.0 / F.col("orders")).cast("double").alias("breach_pct"),
         "mean_lead_time", "imputed", "mean_gap", "avg_queue",
     )
+
+
+def carrier_sla_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly breach rate and mean lead time per carrier code, by ISO week of purchase.
+
+    Shows whether a carrier degrades over the year; orders without a
+    purchase date are left out.
+    """
+    rec = _reconciled(spark, data_dir).where(F.col("dt_compra").isNotNull())
+    week_start = F.date_trunc("week", F.col("dt_compra")).cast("date")
+    return _profile(rec, "id_transportadora", week_start.alias("week_start")).select(
+        "id_transportadora", "week_start", "orders", "late", "breach_pct", "mean_lead_time"
+    )
+
+
+def region_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rate and mean lead time by carrier code and the order's own destination region.
+
+    Unlike the dashboard matrix, which uses the region of the customer's
+    first order, this uses where each order actually went, the routing view
+    behind lateness.
+    """
+    return _profile(_reconciled(spark, data_dir), "id_transportadora", "regiao_destino").select(
+        "id_transportadora", "regiao_destino", "orders", "late", "breach_pct", "mean_lead_time"
+    )

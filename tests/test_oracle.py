@@ -40,6 +40,8 @@ CASES = [
     (reports.kpi_target_check, sql.KPI_TARGET_CHECK_SQL),
     (reports.carrier_scorecard, sql.CARRIER_SCORECARD_SQL),
     (reports.carrier_scorecard_by_name, sql.CARRIER_SCORECARD_BY_NAME_SQL),
+    (reports.carrier_sla_trend_weekly, sql.CARRIER_SLA_TREND_WEEKLY_SQL),
+    (reports.region_route_matrix, sql.REGION_ROUTE_MATRIX_SQL),
     (reports.customer_region_mismatch, sql.CUSTOMER_REGION_MISMATCH_SQL),
     (reports.weekday_breach_profile, sql.WEEKDAY_BREACH_PROFILE_SQL),
     (reports.late_class_distribution, sql.LATE_CLASS_DISTRIBUTION_SQL),
