@@ -36,7 +36,7 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, min_rows: int = 1
     threshold = max(min_rows, hot_share * total)
     limit = int(1 / hot_share) + 1
     top = counts.where(F.col("_n") >= F.lit(threshold)).orderBy(F.desc("_n")).limit(limit).collect()
-    return [r[key] for r in top if r[key] is not None]
+    return [r[key] for r in top]
 
 
 def lookup(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], how: str = "left",
@@ -44,7 +44,8 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], how:
            min_hot_rows: int = 100_000) -> DataFrame:
     """Add ``columns`` of ``dim`` (unique on ``key``) to ``df``; row count unchanged for 'left'.
 
-    Null keys match a null dimension key, as grouping treats null as one value.
+    Null keys match a null dimension key, as grouping treats null as one
+    value; a frequent null key is treated as a hot key like any other.
     """
     right = dim.select(F.col(key).alias("_lk"), *columns)
 
@@ -57,7 +58,13 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], how:
     hot = hot_keys(df, key, hot_share, min_hot_rows)
     if not hot:
         return join(df, right)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_dim = right.where(F.col("_lk").isin(hot))
-    cold_dim = right.where(~F.coalesce(F.col("_lk").isin(hot), F.lit(False)))
-    return join(df.where(is_hot), F.broadcast(hot_dim)).unionByName(join(df.where(~is_hot), cold_dim))
+    values = [k for k in hot if k is not None]
+
+    def heat(c):
+        hit = F.coalesce(c.isin(values), F.lit(False)) if values else F.lit(False)
+        return hit | c.isNull() if None in hot else hit
+
+    hot_dim = right.where(heat(F.col("_lk")))
+    cold_dim = right.where(~heat(F.col("_lk")))
+    return join(df.where(heat(F.col(key))), F.broadcast(hot_dim)).unionByName(
+        join(df.where(~heat(F.col(key))), cold_dim))

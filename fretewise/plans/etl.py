@@ -69,7 +69,12 @@ def reconcile(oms: DataFrame, latest: DataFrame, test_key: str = TEST_ORDER_KEY,
         "delivered_text",
         "vlr_custo_frete_real",
     )
-    joined = orders.join(reports, orders["id_pedido_oms"] == reports["cod_pedido_entrega"], "left")
+    # Null keys never match, so those rows skip the join instead of all
+    # landing in the one shuffle partition that null hashes to.
+    keyed = orders.where(F.col("id_pedido_oms").isNotNull())
+    joined = keyed.join(reports, keyed["id_pedido_oms"] == reports["cod_pedido_entrega"], "left")
+    unkeyed = orders.where(F.col("id_pedido_oms").isNull())
+    joined = joined.unionByName(unkeyed, allowMissingColumns=True)
     delivered = impute_delivery_date("report_date", "dt_compra", impute_days)
     lead = lead_time_days("dt_compra", "dt_entrega_efetiva")
     return joined.select(

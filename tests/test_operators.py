@@ -115,3 +115,12 @@ def test_ordering_helpers(spark):
     assert project_columns(df, ["v", "k"]).columns == ["v", "k"]
     with pytest.raises(ValueError):
         project_columns(df, ["nope"])
+
+
+def test_lookup_treats_a_frequent_null_key_as_hot(spark):
+    facts = [(None,)] * 200 + [(f"c{i}",) for i in range(40)]
+    df = spark.createDataFrame(facts, "k string")
+    dim = spark.createDataFrame([(None, 0)] + [(f"c{i}", i + 1) for i in range(40)], "k string, sk int")
+    got = lookup(df, dim, "k", ["sk"], max_broadcast_rows=0, hot_share=0.1, min_hot_rows=10)
+    assert got.count() == 240 and got.where(F.col("k").isNull() & (F.col("sk") == 0)).count() == 200
+    assert got.where(F.col("k") == "c7").first().sk == 8
