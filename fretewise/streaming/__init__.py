@@ -1,0 +1 @@
+"""Structured Streaming jobs over the feeds, with restartable state and change-log results."""
