@@ -15,6 +15,7 @@ from fretewise.functions.columns import (
     parse_iso_date,
     round_half_even,
     seeded_md5,
+    state_to_region,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "parse_iso_date",
     "round_half_even",
     "seeded_md5",
+    "state_to_region",
 ]

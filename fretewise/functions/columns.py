@@ -72,6 +72,12 @@ def decode_labels(c: Column | str, mapping: Mapping) -> Column:
     return F.try_element_at(F.create_map(*pairs), _col(c))
 
 
+def state_to_region(c: Column | str, mapping: Mapping) -> Column:
+    """Region code of a state code, ignoring case and surrounding white space; unmapped states give null."""
+    key = F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return decode_labels(key, mapping)
+
+
 def freight_gap(cost: Column | str, paid: Column | str) -> Column:
     """Carrier cost minus freight paid: positive means the shipper subsidises freight."""
     return _col(cost) - _col(paid)

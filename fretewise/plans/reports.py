@@ -53,6 +53,16 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline_kpis_of(pipeline(spark, data_dir).facts)
 
 
+def kpis_filtered(base: DataFrame, carriers: list[str] | None = None, regions: list[str] | None = None) -> DataFrame:
+    """Headline KPIs of the reporting base under the dashboard's carrier and region filters (None = all)."""
+    rows = base
+    if carriers is not None:
+        rows = rows.where(F.col("razao_social").isin(carriers))
+    if regions is not None:
+        rows = rows.where(F.col("regiao_nome").isin(regions))
+    return rows.agg(*kpi_columns())
+
+
 def status_counts_of(facts: DataFrame) -> DataFrame:
     """Exactly two rows, on time then late, even when a count is 0."""
     counts = facts.agg(

@@ -59,3 +59,11 @@ def test_normalize_text_trims_collapses_and_lowercases(spark):
     df = spark.createDataFrame([("  CARACOL   Expresso LOGÍSTICA ME ",)], "s string")
     assert df.select(normalize_text("s")).first()[0] == "caracol expresso logística me"
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_state_to_region_ignores_case_and_padding(spark):
+    from fretewise.functions import state_to_region
+
+    mapping = {"RS": 0, "SP": 1, "AM": 2, "PE": 3}
+    df = spark.createDataFrame([(" sp ",), ("RS",), ("pe",), ("GO",), (None,)], "s string")
+    assert [r[0] for r in df.select(state_to_region("s", mapping)).collect()] == [1, 0, 3, None, None]

@@ -71,3 +71,12 @@ def test_customer_region_mismatch_and_missing_dates(spark, golden):
     assert missing == {"PED-00004": ("blank_date", dt.date(2024, 3, 1)),
                        "PED-00005": ("no_report", dt.date(2024, 1, 14)),
                        "PED-00006": ("unreadable_date", dt.date(2025, 1, 9))}
+
+
+def test_filtered_kpis_match_the_cube_slices(spark, golden):
+    base = etl.reporting_base(spark, golden)
+    one = reports.kpis_filtered(base, carriers=["Carrier C"], regions=["Sudeste"]).first()
+    cube = {(r.carrier, r.region): r for r in reports.kpi_slices_carrier_region(spark, golden).collect()}
+    cell = cube[("Carrier C", "Sudeste")]
+    assert (one.orders, one.lead_time, one.breach_pct) == (cell.orders, cell.lead_time, cell.breach_pct)
+    assert reports.kpis_filtered(base).first().orders == cube[("ALL", "ALL")].orders == 6
