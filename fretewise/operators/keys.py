@@ -39,6 +39,26 @@ def hex_bucket(c: Column | str, buckets: int) -> Column:
     return F.floor(lead * F.lit(buckets) / F.lit(65536)).cast("int")
 
 
+def with_quantile_bucket(df: DataFrame, column: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the bucket of ``column`` between approximate quantiles, so buckets hold similar row counts.
+
+    Unlike equal-width buckets this stays balanced whatever the spread of
+    the values (outliers, dense early ranges).  Boundaries come from one
+    ``approxQuantile`` pass; the lookup is MLlib's JVM-side ``Bucketizer``
+    (binary search).  Nulls get bucket -1, before every value.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    buckets = buckets or default_buckets(df)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.approxQuantile(column, probs, 1.0 / (4 * buckets)))) if probs else []
+    splits = [float("-inf")] + [float(c) for c in cuts if c is not None] + [float("inf")]
+    tmp = f"_{out}_value"
+    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
+    tagged = bucketizer.transform(df.withColumn(tmp, F.col(column).cast("double"))).drop(tmp)
+    return tagged.withColumn(out, F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.col(out).cast("int")))
+
+
 def numeric_bucket(df: DataFrame, column: str, buckets: int | None = None, descending: bool = False) -> Column:
     """Range bucket of ``column`` using its observed min and max (one small aggregate)."""
     buckets = buckets or default_buckets(df)

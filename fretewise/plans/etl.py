@@ -26,7 +26,7 @@ from fretewise import schemas
 from fretewise.config import IMPUTED_TRANSIT_DAYS, SLA_DAYS, TEST_ORDER_KEY
 from fretewise.functions.columns import late_flag, lead_time_days, month_label
 from fretewise.operators.joins import lookup
-from fretewise.operators.keys import default_buckets, range_bucket, surrogate_key
+from fretewise.operators.keys import default_buckets, range_bucket, surrogate_key, with_quantile_bucket
 from fretewise.operators.quality import exclude_test_records, impute_delivery_date, keep_first, keep_last
 from fretewise.session import dataset_folder, fresh_folder
 from fretewise.sources.feeds import ingest_oms, ingest_tms, read_oms, read_table, read_tms
@@ -90,15 +90,19 @@ def reconcile(oms: DataFrame, latest: DataFrame, test_key: str = TEST_ORDER_KEY,
     ).withColumn("lead_time_dias", lead).withColumn("flg_atraso", late_flag("lead_time_dias", sla_days))
 
 
-def customer_dimension(reconciled: DataFrame, seq_bounds: tuple[int, int], buckets: int | None = None) -> DataFrame:
-    """One row per customer with the attributes of their first order; keys by first appearance."""
-    buckets = buckets or default_buckets(reconciled)
+def customer_dimension(reconciled: DataFrame, buckets: int | None = None) -> DataFrame:
+    """One row per customer with the attributes of their first order; keys by first appearance.
+
+    First appearances crowd the start of the feed, so the numbering buckets
+    are quantiles of the customers' first positions, not equal-width ranges.
+    """
     first = keep_first(
         reconciled.select("id_cliente", "src_seq", "nome_cliente", "cidade", "estado", "regiao_destino"),
         ["id_cliente"],
         ["src_seq"],
     )
-    keyed = surrogate_key(first, "sk_cliente", [F.col("src_seq")], range_bucket("src_seq", *seq_bounds, buckets))
+    tagged = with_quantile_bucket(first, "src_seq", "_qb", buckets)
+    keyed = surrogate_key(tagged, "sk_cliente", [F.col("src_seq")], F.col("_qb"))
     return keyed.select(*schemas.DIM_CUSTOMER_COLUMNS)
 
 
@@ -114,15 +118,15 @@ def carrier_dimension(reconciled: DataFrame, carrier_bounds: tuple[int, int], bu
 
 
 def fact_orders(reconciled: DataFrame, customers: DataFrame, carriers: DataFrame,
-                seq_bounds: tuple[int, int], buckets: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+                buckets: int | None = None, extra: tuple = ()) -> DataFrame:
     """One fact per reconciled order with its three surrogate keys, keys by source order.
 
     ``extra`` reconciled columns (such as ``src_seq`` or the order's own
     region) can be carried along for jobs that need them.
     """
-    buckets = buckets or default_buckets(reconciled)
     # Number first: the lookups keep every row, so the bucket sizes need not see them.
-    keyed = surrogate_key(reconciled, "sk_pedido", [F.col("src_seq")], range_bucket("src_seq", *seq_bounds, buckets))
+    tagged = with_quantile_bucket(reconciled, "src_seq", "_qb", buckets)
+    keyed = surrogate_key(tagged, "sk_pedido", [F.col("src_seq")], F.col("_qb")).drop("_qb")
     keyed = lookup(keyed, customers, "id_cliente", ["sk_cliente"])
     keyed = lookup(keyed, carriers, "id_transportadora", ["sk_transportadora"])
     return keyed.select(*schemas.FACT_COLUMNS, *extra)
@@ -217,7 +221,7 @@ class DeliveryPipeline:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._stage(customer_dimension(self.reconciled, self.bounds["seq"]), "dim_cliente")
+        return self._stage(customer_dimension(self.reconciled), "dim_cliente")
 
     @cached_property
     def carriers(self) -> DataFrame:
@@ -226,7 +230,7 @@ class DeliveryPipeline:
     @cached_property
     def fact_detail(self) -> DataFrame:
         """Facts plus the order's source position, carrier code and own destination region."""
-        rows = fact_orders(self.reconciled, self.customers, self.carriers, self.bounds["seq"],
+        rows = fact_orders(self.reconciled, self.customers, self.carriers,
                            extra=("src_seq", "id_transportadora", F.col("regiao_destino").alias("regiao_pedido")))
         return self._stage(rows, "fato_pedidos")
 

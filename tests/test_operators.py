@@ -124,3 +124,16 @@ def test_lookup_treats_a_frequent_null_key_as_hot(spark):
     got = lookup(df, dim, "k", ["sk"], max_broadcast_rows=0, hot_share=0.1, min_hot_rows=10)
     assert got.count() == 240 and got.where(F.col("k").isNull() & (F.col("sk") == 0)).count() == 200
     assert got.where(F.col("k") == "c7").first().sk == 8
+
+
+def test_quantile_buckets_stay_balanced_with_outliers(spark):
+    from fretewise.operators.keys import with_quantile_bucket
+
+    values = list(range(1, 2001)) + [10 ** 12, 10 ** 15]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v bigint")
+    tagged = with_quantile_bucket(df, "v", "b", buckets=8)
+    sizes = [r["count"] for r in tagged.where("b >= 0").groupBy("b").count().collect()]
+    assert max(sizes) <= 2 * (len(values) / 8)
+    assert tagged.where("v IS NULL").first().b == -1
+    keyed = surrogate_key(tagged.where("v IS NOT NULL"), "k", [F.col("v")], F.col("b"))
+    assert [r.k for r in keyed.orderBy("v").collect()] == list(range(1, len(values) + 1))
