@@ -16,6 +16,7 @@ version and applies only the days not yet recorded.
 
 from __future__ import annotations
 
+import datetime
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,7 @@ class OrderStateLoader:
         self.oms = exclude_test_records(ingest_oms(oms), "id_pedido_oms", test_key).withColumn(
             "_day", F.to_date("ingested_at"))
         self.tms = ingest_tms(tms).withColumn("_day", F.to_date("received_at"))
+        self.oms_time, self.tms_time = "ingested_at", "received_at"
         self.folder = folder.rstrip("/")
         self.days_per_commit = days_per_commit
 
@@ -104,6 +106,18 @@ class OrderStateLoader:
         days = self.oms.select("_day").union(self.tms.select("_day")).where(F.col("_day").isNotNull()).distinct()
         return sorted(d for d in (r[0] for r in days.collect()) if d.isoformat() not in done)
 
+    @staticmethod
+    def _days(df: DataFrame, time_col: str, days: list) -> DataFrame:
+        """Rows whose day is one of ``days``.
+
+        The range test is also stated on the raw timestamp, so it reaches
+        the Parquet scan and skips row groups outside the commit's days.
+        """
+        lo = F.lit(datetime.datetime.combine(days[0], datetime.time())).cast("timestamp_ntz")
+        hi = F.lit(datetime.datetime.combine(days[-1] + datetime.timedelta(days=1), datetime.time())).cast("timestamp_ntz")
+        in_range = (F.col(time_col) >= lo) & (F.col(time_col) < hi)
+        return df.where(in_range & F.col("_day").isin(days)).drop("_day")
+
     def run(self) -> DataFrame:
         """Apply every pending day in order; returns the resulting order-state table."""
         progress = self._progress()
@@ -113,9 +127,7 @@ class OrderStateLoader:
         pending = self.pending_days(done)
         for start in range(0, len(pending), self.days_per_commit):
             days = pending[start:start + self.days_per_commit]
-            lo, hi = days[0], days[-1]
-            in_range = (F.col("_day") >= F.lit(lo)) & (F.col("_day") <= F.lit(hi))
-            merged = merge_state(state, self.oms.where(in_range).drop("_day"), self.tms.where(in_range).drop("_day"))
+            merged = merge_state(state, self._days(self.oms, self.oms_time, days), self._days(self.tms, self.tms_time, days))
             commit += 1
             path = f"{self.folder}/state/v={commit}"
             merged.write.mode("overwrite").parquet(path)
