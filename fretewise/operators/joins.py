@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 # Largest dimension broadcast whole to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A key is hot when it holds at least this share of the rows and this many rows.
+HOT_SHARE = 0.01
+MIN_HOT_ROWS = 100_000
+
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
@@ -40,13 +44,17 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, min_rows: int = 1
 
 
 def lookup(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], how: str = "left",
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_share: float = 0.01,
-           min_hot_rows: int = 100_000) -> DataFrame:
+           max_broadcast_rows: int | None = None, hot_share: float | None = None,
+           min_hot_rows: int | None = None) -> DataFrame:
     """Add ``columns`` of ``dim`` (unique on ``key``) to ``df``; row count unchanged for 'left'.
 
     Null keys match a null dimension key, as grouping treats null as one
     value; a frequent null key is treated as a hot key like any other.
+    Unset limits take the module settings above.
     """
+    max_broadcast_rows = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    hot_share = HOT_SHARE if hot_share is None else hot_share
+    min_hot_rows = MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows
     right = dim.select(F.col(key).alias("_lk"), *columns)
 
     def join(left: DataFrame, r: DataFrame) -> DataFrame:

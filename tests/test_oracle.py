@@ -83,3 +83,16 @@ ODD_CASES = [c for c in CASES if c[0] in (
 @pytest.mark.parametrize("job, statement", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, statement):
     assert_same_rows(job(spark, odd), odd, statement)
+
+
+def test_star_schema_through_the_hot_key_path(spark, sf001, monkeypatch):
+    """Force dimension lookups past the broadcast limit so the hot customer is split out."""
+    from fretewise.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+    pipeline = etl.DeliveryPipeline(spark, sf001)
+    orders = pipeline.reconciled
+    assert joins.hot_keys(orders, "id_cliente", joins.HOT_SHARE, 1)
+    assert_same_rows(pipeline.facts, sf001, sql.STAR_SCHEMA_FACT_SQL)
+    assert_same_rows(pipeline.base, sf001, sql.REPORTING_BASE_SQL)
