@@ -38,15 +38,19 @@ def delay_model(spark: SparkSession, data_dir: str, with_region: bool = False) -
     the pipeline that materialised its facts, and saved for later scoring.
     """
     p = pipeline(spark, data_dir)
-    if with_region in p.models:
+    with p.lock:
+        if with_region not in p.models:
+            p.models[with_region] = _fit(spark, data_dir, p, with_region)
         return p.models[with_region]
+
+
+def _fit(spark: SparkSession, data_dir: str, p, with_region: bool) -> DelayModel:
     features = MODEL_FEATURES + ((REGION_FEATURE,) if with_region else ())
     name = "delay_model_region" if with_region else "delay_model"
     split = p.stage_once("split", lambda: stratified_split(p.fact_detail))
     model = fit_delay_model(split, features)
     model.model.write().overwrite().save(dataset_folder(spark, data_dir, name))
     model.predictions = p.stage_once(f"{name}_predictions", lambda: model.predictions)
-    p.models[with_region] = model
     return model
 
 

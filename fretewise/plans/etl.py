@@ -17,6 +17,7 @@ scanned and joined only once per run.
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,13 +148,14 @@ class DeliveryPipeline:
         self.test_key = test_key
         self.impute_days = impute_days
         self.sla_days = sla_days
-        self._stage_dir = stage_dir
+        self._stage_dir = stage_dir or fresh_folder(spark, "etl-stage")
         self._staged: dict[str, DataFrame] = {}
         self.models: dict = {}
+        self.lock = threading.RLock()
 
-    @cached_property
+    @property
     def stage_dir(self) -> str:
-        return self._stage_dir or fresh_folder(self.spark, "etl-stage")
+        return self._stage_dir
 
     @cached_property
     def oms_raw(self) -> DataFrame:
@@ -197,12 +199,10 @@ class DeliveryPipeline:
     def reconciled_lazy(self) -> DataFrame:
         return reconcile(self.orders, self.latest, self.test_key, self.impute_days, self.sla_days)
 
-    @cached_property
+    @property
     def reconciled_detail(self) -> DataFrame:
         """Reconciled orders plus audit columns, written once and read back."""
-        path = f"{self.stage_dir}/reconciled"
-        self.reconciled_lazy().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.stage_once("reconciled", self.reconciled_lazy)
 
     @cached_property
     def reconciled(self) -> DataFrame:
@@ -214,25 +214,30 @@ class DeliveryPipeline:
         return self.spark.read.parquet(path)
 
     def stage_once(self, name: str, build) -> DataFrame:
-        """Write ``build()`` under ``name`` the first time it is asked for; later calls read that table."""
-        if name not in self._staged:
-            self._staged[name] = self._stage(build(), name)
-        return self._staged[name]
+        """Write ``build()`` under ``name`` the first time it is asked for; later calls read that table.
 
-    @cached_property
+        Jobs of one application may run in several threads; the lock makes
+        sure each table is written once.
+        """
+        with self.lock:
+            if name not in self._staged:
+                self._staged[name] = self._stage(build(), name)
+            return self._staged[name]
+
+    @property
     def customers(self) -> DataFrame:
-        return self._stage(customer_dimension(self.reconciled), "dim_cliente")
+        return self.stage_once("dim_cliente", lambda: customer_dimension(self.reconciled))
 
-    @cached_property
+    @property
     def carriers(self) -> DataFrame:
-        return self._stage(carrier_dimension(self.reconciled, self.bounds["carrier"]), "dim_transportadora")
+        return self.stage_once("dim_transportadora", lambda: carrier_dimension(self.reconciled, self.bounds["carrier"]))
 
-    @cached_property
+    @property
     def fact_detail(self) -> DataFrame:
         """Facts plus the order's source position, carrier code and own destination region."""
-        rows = fact_orders(self.reconciled, self.customers, self.carriers,
-                           extra=("src_seq", "id_transportadora", F.col("regiao_destino").alias("regiao_pedido")))
-        return self._stage(rows, "fato_pedidos")
+        return self.stage_once("fato_pedidos", lambda: fact_orders(
+            self.reconciled, self.customers, self.carriers,
+            extra=("src_seq", "id_transportadora", F.col("regiao_destino").alias("regiao_pedido"))))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -283,6 +288,7 @@ def reporting_base_from(facts: DataFrame, customers: DataFrame, carriers: DataFr
 
 
 _PIPELINES: dict = {}
+_PIPELINES_LOCK = threading.Lock()
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables=("oms_orders", "tms_deliveries", "state_regions")) -> tuple:
@@ -315,12 +321,13 @@ def pipeline(spark: SparkSession, data_dir: str) -> DeliveryPipeline:
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     fingerprint = input_fingerprint(spark, data_dir)
-    cached = _PIPELINES.get(key)
-    if cached is not None and cached[0] == fingerprint:
-        return cached[1]
-    fresh = DeliveryPipeline(spark, data_dir)
-    _PIPELINES[key] = (fingerprint, fresh)
-    return fresh
+    with _PIPELINES_LOCK:
+        cached = _PIPELINES.get(key)
+        if cached is not None and cached[0] == fingerprint:
+            return cached[1]
+        fresh = DeliveryPipeline(spark, data_dir)
+        _PIPELINES[key] = (fingerprint, fresh)
+        return fresh
 
 
 # --- queries over a folder of tables -------------------------------------------------------------
