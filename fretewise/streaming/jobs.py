@@ -172,7 +172,7 @@ def stream_late_report_quarantine(spark: SparkSession, data_dir: str, max_delay_
              .option("checkpointLocation", f"{base}/_checkpoint").outputMode("append")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return spark.read.schema(late.schema).parquet(table)
 
 
 def stream_unreported_orders(spark: SparkSession, data_dir: str, wait_days: int = 20,
@@ -200,7 +200,7 @@ def stream_unreported_orders(spark: SparkSession, data_dir: str, wait_days: int
     run_to_completion(firsts, f"{base}/_checkpoint_reports",
                       _log_batch(spark, first_log, ["cod_pedido_entrega"], schema), "update")
     first = read_current(spark, first_log, ["cod_pedido_entrega"], schema)
-    due = spark.read.parquet(orders_table).withColumn(
+    due = spark.read.schema(orders.schema).parquet(orders_table).withColumn(
         "due_at", F.col("ingested_at") + F.make_dt_interval(F.lit(wait_days))
     )
     joined = due.join(first, due["id_pedido_oms"] == first["cod_pedido_entrega"], "left")

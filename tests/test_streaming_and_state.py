@@ -64,3 +64,8 @@ def test_change_log_snapshots_give_the_same_current_rows(spark, scratch_dir):
     merged = read_current(spark, folder, ["k"], schema)
     full = current_rows(read_log(spark, folder, schema), ["k"])
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_quarantine_with_nothing_late_returns_an_empty_table(spark, sf001):
+    rows = streams.stream_late_report_quarantine(spark, sf001, max_delay_days=100_000)
+    assert rows.count() == 0 and "delay_days" in rows.columns
