@@ -26,7 +26,7 @@ from fretewise.streaming.changelog import (
     write_batch,
 )
 
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("cod_pedido_entrega", T.StringType()),
@@ -98,22 +98,41 @@ def stream_daily_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase day breach rate, refreshed after every batch of streamed reports.
 
     Reports stream in against the static sales feed; a corrected report
-    replaces the earlier one, so each refresh recomputes the day table from
-    the keyed latest-report state and overwrites it whole.
+    replaces the earlier one.  After each micro-batch only the purchase days
+    of the orders whose latest report changed are recomputed (from the keyed
+    report state) and rewritten, as partitions of the day table; a day left
+    with no reported order keeps a zero row and is hidden on read.
     """
     base = _folder(spark, data_dir, "daily_breach")
     daily_path = f"{base}/daily"
-    orders = ingest_oms(read_oms(spark, data_dir))
+    orders = exclude_test_records(ingest_oms(read_oms(spark, data_dir)), "id_pedido_oms")
+    keyed_orders = orders.select("id_pedido_oms", "dt_compra").where(F.col("dt_compra").isNotNull())
 
     def refresh(log_folder: str, batch_id: int) -> None:
-        daily = daily_breach_of(latest_report_table(spark, log_folder), orders)
-        daily.write.mode("overwrite").parquet(daily_path)
-
-    log = maintain_latest_reports(spark, data_dir, base, on_batch=refresh)
+        changed = spark.read.schema(LATEST_SCHEMA).parquet(f"{log_folder}/batch_id={batch_id}").select(
+            F.col("cod_pedido_entrega").alias("_k"))
+        touched = keyed_orders.join(changed, keyed_orders["id_pedido_oms"] == changed["_k"], "left_semi")
+        days = touched.select("dt_compra").distinct()
+        affected = orders.join(days, "dt_compra", "left_semi")
+        fresh = daily_breach_of(latest_report_table(spark, log_folder), affected)
+        rows = days.join(fresh, "dt_compra", "left").select(
+            "dt_compra",
+            F.coalesce("delivered", F.lit(0)).cast("long").alias("delivered"),
+            F.coalesce("late", F.lit(0)).cast("long").alias("late"),
+            "breach_pct",
+        )
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("dt_compra").parquet(daily_path))
+
+    maintain_latest_reports(spark, data_dir, base, on_batch=refresh)
+    schema = "delivered bigint, late bigint, breach_pct double, dt_compra date"
     try:
-        return spark.read.parquet(daily_path)
-    except Exception:
-        return daily_breach_of(latest_report_table(spark, log), orders)
+        daily = spark.read.schema(schema).parquet(daily_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        daily = spark.createDataFrame([], schema)
+    return daily.where(F.col("delivered") > 0).select("dt_compra", "delivered", "late", "breach_pct")
 
 
 HOURLY_SCHEMA = T.StructType([

@@ -69,3 +69,19 @@ def test_change_log_snapshots_give_the_same_current_rows(spark, scratch_dir):
 def test_quarantine_with_nothing_late_returns_an_empty_table(spark, sf001):
     rows = streams.stream_late_report_quarantine(spark, sf001, max_delay_days=100_000)
     assert rows.count() == 0 and "delay_days" in rows.columns
+
+
+def test_daily_breach_rate_updates_only_touched_days_and_matches_batch(spark, sf001, scratch_dir):
+    from compare import assert_same_rows
+    from fretewise.plans import expected_sql as sql
+
+    feed = os.path.join(scratch_dir, "feeds")
+    for name in ("oms_orders", "state_regions", "kpi_goals"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(feed, f"{name}.parquet"))
+    tms = read_tms(spark, sf001)
+    cut = F.lit("2024-07-01").cast("timestamp_ntz")
+    tms.where(F.col("received_at") < cut).write.parquet(os.path.join(feed, "tms_deliveries.parquet", "part=1"))
+    first = streams.stream_daily_breach_rate(spark, feed).count()
+    tms.where(F.col("received_at") >= cut).write.parquet(os.path.join(feed, "tms_deliveries.parquet", "part=2"))
+    assert first > 0
+    assert_same_rows(streams.stream_daily_breach_rate(spark, feed), sf001, sql.STREAM_DAILY_BREACH_RATE_SQL)
