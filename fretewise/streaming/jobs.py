@@ -26,7 +26,7 @@ from fretewise.streaming.changelog import (
     write_batch,
 )
 
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("cod_pedido_entrega", T.StringType()),
@@ -94,17 +94,21 @@ def daily_breach_of(latest: DataFrame, orders: DataFrame, test_key: str = TEST_O
     ).withColumn("breach_pct", (F.col("late") * 100.0 / F.col("delivered")).cast("double"))
 
 
+DAILY_SCHEMA = "dt_compra date, delivered bigint, late bigint, breach_pct double"
+
+
 def stream_daily_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase day breach rate, refreshed after every batch of streamed reports.
 
     Reports stream in against the static sales feed; a corrected report
     replaces the earlier one.  After each micro-batch only the purchase days
-    of the orders whose latest report changed are recomputed (from the keyed
-    report state) and rewritten, as partitions of the day table; a day left
-    with no reported order keeps a zero row and is hidden on read.
+    of the orders whose latest report changed are recomputed from the keyed
+    report state; the day table (one row per calendar day, so small by
+    nature) is then written as a new version with those days replaced.  A
+    replayed batch rewrites its own version.
     """
     base = _folder(spark, data_dir, "daily_breach")
-    daily_path = f"{base}/daily"
+    versions = f"{base}/daily"
     orders = exclude_test_records(ingest_oms(read_oms(spark, data_dir)), "id_pedido_oms")
     keyed_orders = orders.select("id_pedido_oms", "dt_compra").where(F.col("dt_compra").isNotNull())
 
@@ -113,26 +117,28 @@ def stream_daily_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("cod_pedido_entrega").alias("_k"))
         touched = keyed_orders.join(changed, keyed_orders["id_pedido_oms"] == changed["_k"], "left_semi")
         days = touched.select("dt_compra").distinct()
-        affected = orders.join(days, "dt_compra", "left_semi")
-        fresh = daily_breach_of(latest_report_table(spark, log_folder), affected)
-        rows = days.join(fresh, "dt_compra", "left").select(
-            "dt_compra",
-            F.coalesce("delivered", F.lit(0)).cast("long").alias("delivered"),
-            F.coalesce("late", F.lit(0)).cast("long").alias("late"),
-            "breach_pct",
-        )
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dt_compra").parquet(daily_path))
+        fresh = daily_breach_of(latest_report_table(spark, log_folder), orders.join(days, "dt_compra", "left_semi"))
+        earlier = [v for v in _versions(spark, versions) if v < batch_id]
+        table = fresh.select("dt_compra", "delivered", "late", "breach_pct")
+        if earlier:
+            kept = spark.read.schema(DAILY_SCHEMA).parquet(f"{versions}/v={earlier[-1]}").join(days, "dt_compra", "left_anti")
+            table = kept.unionByName(table)
+        table.coalesce(1).write.mode("overwrite").parquet(f"{versions}/v={batch_id}")
 
     maintain_latest_reports(spark, data_dir, base, on_batch=refresh)
-    schema = "delivered bigint, late bigint, breach_pct double, dt_compra date"
-    try:
-        daily = spark.read.schema(schema).parquet(daily_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        daily = spark.createDataFrame([], schema)
-    return daily.where(F.col("delivered") > 0).select("dt_compra", "delivered", "late", "breach_pct")
+    done = _versions(spark, versions)
+    if not done:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{versions}/v={done[-1]}")
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Complete versions (with a success marker) under ``folder``, ascending."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/v=*/_SUCCESS")
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in statuses)
 
 
 HOURLY_SCHEMA = T.StructType([
