@@ -113,8 +113,8 @@ class OrderStateLoader:
         The range test is also stated on the raw timestamp, so it reaches
         the Parquet scan and skips row groups outside the commit's days.
         """
-        lo = F.lit(datetime.datetime.combine(days[0], datetime.time())).cast("timestamp_ntz")
-        hi = F.lit(datetime.datetime.combine(days[-1] + datetime.timedelta(days=1), datetime.time())).cast("timestamp_ntz")
+        lo = F.lit(f"{days[0].isoformat()} 00:00:00").cast("timestamp_ntz")
+        hi = F.lit(f"{(days[-1] + datetime.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
         in_range = (F.col(time_col) >= lo) & (F.col(time_col) < hi)
         return df.where(in_range & F.col("_day").isin(days)).drop("_day")
 

@@ -85,3 +85,18 @@ def test_daily_breach_rate_updates_only_touched_days_and_matches_batch(spark, sf
     tms.where(F.col("received_at") >= cut).write.parquet(os.path.join(feed, "tms_deliveries.parquet", "part=2"))
     assert first > 0
     assert_same_rows(streams.stream_daily_breach_rate(spark, feed), sf001, sql.STREAM_DAILY_BREACH_RATE_SQL)
+
+
+def test_time_handling_does_not_depend_on_the_session_time_zone(spark, sf001, scratch_dir):
+    from compare import assert_same_rows
+    from fretewise.plans import expected_sql as sql
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        state = incremental.order_state_upsert(spark, sf001, os.path.join(scratch_dir, "state"))
+        assert_same_rows(state, sf001, sql.ORDER_STATE_UPSERT_SQL)
+        assert_same_rows(streams.stream_late_report_quarantine(spark, sf001, 14), sf001,
+                         sql.STREAM_LATE_REPORT_QUARANTINE_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
