@@ -86,6 +86,7 @@ class OrderStateLoader:
     def __init__(self, spark: SparkSession, oms: DataFrame, tms: DataFrame, folder: str,
                  test_key: str = TEST_ORDER_KEY, days_per_commit: int = 92):
         self.spark = spark
+        self.oms_raw, self.tms_raw = oms, tms
         self.oms = exclude_test_records(ingest_oms(oms), "id_pedido_oms", test_key).withColumn(
             "_day", F.to_date("ingested_at"))
         self.tms = ingest_tms(tms).withColumn("_day", F.to_date("received_at"))
@@ -103,7 +104,14 @@ class OrderStateLoader:
         return sorted((json.loads(r.value) for r in rows), key=lambda e: e["commit"])
 
     def pending_days(self, done: set) -> list:
-        days = self.oms.select("_day").union(self.tms.select("_day")).where(F.col("_day").isNotNull()).distinct()
+        """Calendar days with sales rows or reports that no commit has applied yet.
+
+        Read from the two timestamp columns only; the day count is bounded by
+        the calendar, so the distinct list is small.
+        """
+        days = (self.oms_raw.select(F.to_date("ingested_at").alias("_day"))
+                .union(self.tms_raw.select(F.to_date("received_at").alias("_day")))
+                .where(F.col("_day").isNotNull()).distinct())
         return sorted(d for d in (r[0] for r in days.collect()) if d.isoformat() not in done)
 
     @staticmethod
