@@ -91,17 +91,21 @@ def reconcile(oms: DataFrame, latest: DataFrame, test_key: str = TEST_ORDER_KEY,
     ).withColumn("lead_time_dias", lead).withColumn("flg_atraso", late_flag("lead_time_dias", sla_days))
 
 
-def customer_dimension(reconciled: DataFrame, buckets: int | None = None) -> DataFrame:
+def customer_dimension(reconciled: DataFrame, buckets: int | None = None, stage=None) -> DataFrame:
     """One row per customer with the attributes of their first order; keys by first appearance.
 
     First appearances crowd the start of the feed, so the numbering buckets
     are quantiles of the customers' first positions, not equal-width ranges.
+    ``stage`` may materialise the first-order rows, which the quantile pass
+    and the numbering both read.
     """
     first = keep_first(
         reconciled.select("id_cliente", "src_seq", "nome_cliente", "cidade", "estado", "regiao_destino"),
         ["id_cliente"],
         ["src_seq"],
     )
+    if stage is not None:
+        first = stage(first)
     tagged = with_quantile_bucket(first, "src_seq", "_qb", buckets)
     keyed = surrogate_key(tagged, "sk_cliente", [F.col("src_seq")], F.col("_qb"))
     return keyed.select(*schemas.DIM_CUSTOMER_COLUMNS)
@@ -226,7 +230,8 @@ class DeliveryPipeline:
 
     @property
     def customers(self) -> DataFrame:
-        return self.stage_once("dim_cliente", lambda: customer_dimension(self.reconciled))
+        return self.stage_once("dim_cliente", lambda: customer_dimension(
+            self.reconciled, stage=lambda first: self._stage(first, "first_orders")))
 
     @property
     def carriers(self) -> DataFrame:
