@@ -12,8 +12,10 @@ Nulls encode to an empty list.  An empty list decodes to an empty text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.bpe import SPLIT, Vocabulary, read_vocabulary, vocabulary_of
+from fretewise.llm.memo import Memo
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
-#: Memoised states and pre-tokens in a Python worker; beyond these a memo starts anew, results stay the same.
-STATES, PIECES = 250_000, 400_000
+#: Memoised states and pre-tokens in a Python worker; beyond these they are forgotten and computed again.
+STATES, PIECES = 250_000, 150_000
 
 
 def agreed(pending: list[tuple[int, ...]]) -> tuple[int, ...]:
@@ -56,22 +59,22 @@ class Transducer:
         """Determinise one arc: the tokens it emits and the state it reaches."""
         child, token_at, inner, fits = self.tables
         last, hypotheses = self.states[state]
-        reached = []
+        reached, waits = [], False  # waits: a hypothesis has nothing to emit yet
         for pending, node in hypotheses:
             node = child.get(node * 256 + byte)
             if node is None:
                 continue
             if node in inner:
                 reached.append((pending, node))
+                if not pending:
+                    waits = True
             if node in token_at:
                 token, before = token_at[node], pending[-1] if pending else last
                 if before < 0 or fits(before, token):
                     reached.append(((*pending, token), 0))
-        emitted = ()
-        if all(pending for pending, _ in reached):
-            emitted = agreed([pending for pending, _ in reached])
-            if emitted:
-                last, reached = emitted[-1], [(pending[len(emitted):], node) for pending, node in reached]
+        emitted = () if waits else agreed([pending for pending, _ in reached])
+        if emitted:
+            last, reached = emitted[-1], [(pending[len(emitted):], node) for pending, node in reached]
         key = (last, tuple(reached))
         to = self.number.setdefault(key, len(self.states))
         if to == len(self.states):
@@ -97,19 +100,17 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.transducer = Transducer(vocabulary)
-        self.known: dict[str, bytes] = {}
+        self.known: Memo[str, bytes] = Memo(PIECES)
 
     def encode(self, text: str) -> np.ndarray:
         known, parts = self.known, []
-        if len(known) > PIECES:
-            known.clear()
         for match in SPLIT.finditer(text):
             piece = match[0]
-            ids = known.get(piece)
+            ids = known.young.get(piece) or known.find(piece)
             if ids is None:
-                ids = np.array(self.transducer.encode(piece.encode()), np.int32).tobytes()
+                ids = array("i", self.transducer.encode(piece.encode())).tobytes()
                 if len(piece) < 64:
-                    known[piece] = ids
+                    known.put(piece, ids)
             parts.append(ids)
         return np.frombuffer(b"".join(parts), np.int32)
 
@@ -160,30 +161,58 @@ def encoder_of(content: bytes) -> Encoder:
     return Encoder(vocabulary_of(content))
 
 
+def id_lists(lists: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *lists])))
+
+
+def by_slice(convert: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """``convert`` over short slices, so that a worker holds the results of a few texts only."""
+    for batch in batches:
+        for start in range(0, max(1, len(batch)), rows):
+            yield convert(batch.slice(start, rows))
+
+
 def bpe_encoder(vocabulary: bytes) -> Callable[[Column | str], Column]:
     """A column function: text to ``array<int>`` of token ids, special tokens read as plain text."""
 
+    @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(vocabulary)
-        for texts in batches:
-            ids = [encoder.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        return by_slice(lambda texts: id_lists([encoder.encode(t.as_py() or "") for t in texts]), batches)
+
+    return encode
+
 
-    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encode, "array<int>")
+def decoded(lists: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
+    return pa.array(["".join(decode_stream(x.values.to_numpy() if x.is_valid else (), tokens)) for x in lists], pa.string())
 
 
 def bpe_decoder(vocabulary: bytes) -> Callable[[Column | str], Column]:
     """A column function: ``array<int>`` of token ids back to text."""
 
+    @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = vocabulary_of(vocabulary).tokens
-        for lists in batches:
-            yield pa.array(["".join(decode_stream(x.values.to_numpy() if x.is_valid else (), tokens)) for x in lists], pa.string())
+        return by_slice(lambda lists: decoded(lists, tokens), batches)
+
+    return decode
+
+
+def bpe_round_trip(vocabulary: bytes) -> Callable[[Column | str], Column]:
+    """A column function: text to its token ids and the text decoded from them, both in one Python worker."""
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = encoder_of(vocabulary), vocabulary_of(vocabulary).tokens
+
+        def convert(texts: pa.Array) -> pa.Array:
+            ids = id_lists([encoder.encode(t.as_py() or "") for t in texts])
+            return pa.StructArray.from_arrays([ids, decoded(ids, tokens)], ["ids", "text"])
+
+        return by_slice(convert, batches)
 
-    decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(decode, "string")
+    return there_and_back
 
 
 def encode_texts(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -199,10 +228,10 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary_path: str |
     without keeping the ids.
     """
     vocabulary = read_vocabulary(vocabulary_path or tokenizer_file("byte_bpe_50k.tiktoken"))
-    docs = encode_texts(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", bpe_round_trip(vocabulary)("text").alias("trip"))
     return docs.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2(bpe_decoder(vocabulary)("token_ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("trip.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("trip.text", 256).alias("decoded_sha256"),
     )

@@ -14,8 +14,9 @@ token each, as the tokenizer's file declares them.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.bpe import SPLIT, Vocabulary, read_vocabulary, vocabulary_of
+from fretewise.llm.memo import Memo
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
-#: Memoised pre-tokens in a Python worker; beyond it the memo starts anew.
-PIECES = 400_000
+#: Memoised pre-tokens in a Python worker; beyond these they are forgotten and counted again.
+PIECES = 200_000
 
 
 def prefix_counts(piece: bytes, vocabulary: Vocabulary) -> list[int]:
@@ -54,7 +56,7 @@ class TokenCounter:
         self.vocabulary = vocabulary_of(content)
         special = [t["content"] for t in json.loads(content).get("added_tokens", ())] if content.lstrip()[:1] == b"{" else []
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
-        self.known: dict[str, int] = {}
+        self.known: Memo[str, int] = Memo(PIECES)
 
     def parts(self, text: str) -> Iterator[tuple[str, bool]]:
         """``text`` cut at special strings, each part with whether it is one."""
@@ -73,13 +75,11 @@ class TokenCounter:
                 total += 1
                 continue
             for piece in SPLIT.findall(part):
-                n = known.get(piece)
+                n = known.young.get(piece) or known.find(piece)
                 if n is None:
                     n = prefix_counts(piece.encode(), self.vocabulary)[-1]
-                    if len(known) >= PIECES:
-                        known.clear()
                     if len(piece) < 64:
-                        known[piece] = n
+                        known.put(piece, n)
                 total += n
         return total
 
@@ -139,13 +139,13 @@ def counter_of(content: bytes) -> TokenCounter:
 def over_texts(vocabulary: bytes, kind: str, of: Callable[[TokenCounter, str], object]) -> Callable[[Column | str], Column]:
     """A column function that applies ``of`` to each text; null counts as empty."""
 
+    @F.arrow_udf(kind)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = counter_of(vocabulary)
         for texts in batches:
             yield pa.array([of(counter, t.as_py() or "") for t in texts], pa.list_(pa.int32()) if kind == "array<int>" else pa.int64())
 
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, kind)
+    return run
 
 
 def token_count(vocabulary: bytes) -> Callable[[Column | str], Column]:
