@@ -15,6 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rank error of bucket boundaries as a share of all rows.  Buckets needn't be
+#: exactly equal, and a fixed error keeps the summaries merged on the driver small.
+QUANTILE_ERROR = 0.001
+
 
 def default_buckets(df: DataFrame) -> int:
     """Bucket count: a few per shuffle partition, capped so the offset table stays small."""
@@ -51,8 +55,10 @@ def with_quantile_bucket(df: DataFrame, column: str, out: str, buckets: int | No
 
     buckets = buckets or default_buckets(df)
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(column, probs, 1.0 / (4 * buckets)))) if probs else []
-    splits = [float("-inf")] + [float(c) for c in cuts if c is not None] + [float("inf")]
+    cuts = sorted(set(df.approxQuantile(column, probs, QUANTILE_ERROR))) if probs else []
+    if not cuts:
+        return df.withColumn(out, F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    splits = [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
     tmp = f"_{out}_value"
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
     tagged = bucketizer.transform(df.withColumn(tmp, F.col(column).cast("double"))).drop(tmp)
