@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fretewise.session import fresh_folder
+from fretewise.llm.tables import staged
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -17,13 +17,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     with very many links is never gathered in one place.  Every round is
     written to the shared folder, which keeps the lineage short.
     """
-    spark = links.sparkSession
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct()
     seen = None
     while True:
-        folder = fresh_folder(spark, "component-links")
-        edges.write.parquet(folder)
-        edges = spark.read.parquet(folder)
+        edges = staged(edges, "component-links")
         state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if state == seen or not state[0]:
             break

@@ -27,7 +27,6 @@ id are all kept, and share a component if their texts do.  Sets are compared by
 
 from __future__ import annotations
 
-import math
 from typing import Iterator
 
 import numpy as np
@@ -37,98 +36,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.components import connected_components
+from fretewise.llm.packed import tokens_elsewhere
 from fretewise.llm.shingles import mixed, shingle_hashes
-from fretewise.llm.tables import read_corpus_table
-from fretewise.session import fresh_folder
+from fretewise.llm.tables import read_corpus_table, staged
 
 #: Documents in a group of the matrix, and queries that one task compares with a group.
 GROUP_SIZE, QUERIES = 512, 20_000
-#: Documents whose shingles a task packs at once.
-PACK = 1_000
 
 
 def set_key(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63) if len(hashes) else 0
 
 
-def packed_shingles(keys: np.ndarray, sets: list[np.ndarray], buckets: int) -> Iterator[tuple]:
-    """Rows (``bucket``, ``owners``, ``sizes``, ``tokens``, ``common``) of one pack of documents.
-
-    A shingle that several documents of the pack have is settled here: it
-    counts for them at once (a row without ``tokens``) and travels once, as
-    ``common``, so that a very frequent one isn't sent for each document.
-    """
-    tokens = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    order = np.argsort(tokens, kind="stable")
-    ranked = tokens[order]
-    same = ranked[1:] == ranked[:-1]
-    repeated = np.zeros(len(tokens), bool)
-    repeated[order] = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    first = np.zeros(len(tokens), bool)
-    first[order] = ~np.concatenate([[False], same])
-    settled = np.bincount(owner[repeated], minlength=len(sets))
-    has = settled > 0
-    yield int(keys[0] % buckets), keys[has].tobytes(), settled[has].astype(np.int32).tobytes(), b"", b""
-    bucket = ((tokens >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    short = tokens.astype(np.uint32)  # the upper half is told by the bucket, but for a few bits
-    for part, common in ((~repeated, False), (repeated & first, True)):
-        place = np.flatnonzero(part)
-        place = place[np.argsort(bucket[place], kind="stable")]
-        cuts = np.searchsorted(bucket[place], np.arange(buckets + 1))
-        for b in np.flatnonzero(np.diff(cuts)):
-            at = place[cuts[b]:cuts[b + 1]]
-            if common:
-                yield int(b), b"", b"", b"", short[at].tobytes()
-            else:
-                owners, sizes = np.unique(owner[at], return_counts=True)
-                yield int(b), keys[owners].tobytes(), sizes.astype(np.int32).tobytes(), short[at].tobytes(), b""
-
-
-PACKED = "bucket long, owners binary, sizes binary, tokens binary, common binary"
-
-
-def count_shared(table: pa.Table) -> pa.Table:
-    """Of one bucket: for each set, how many of its shingles other sets have, too."""
-    rows = table.to_pydict()
-    join = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-    settled = [not t and bool(o) for t, o in zip(rows["tokens"], rows["owners"])]
-    keys, counts = [], []
-    for done in (True, False):
-        owners = np.frombuffer(b"".join(o for o, s in zip(rows["owners"], settled) if s == done), np.int64)
-        sizes = np.frombuffer(b"".join(o for o, s in zip(rows["sizes"], settled) if s == done), np.int32)
-        if done:
-            keys.append(owners)
-            counts.append(sizes.astype(np.int64))
-            continue
-        tokens, owner = join("tokens", np.uint32), np.repeat(owners, sizes)
-        order = np.lexsort((owner, tokens))
-        t, o = tokens[order], owner[order]
-        start = np.flatnonzero(np.concatenate([[True], t[1:] != t[:-1]])) if len(t) else np.empty(0, int)
-        end = np.concatenate([start[1:], [len(t)]]).astype(int) if len(t) else start
-        several = (o[start] != o[end - 1]) | np.isin(t[start], join("common", np.uint32))
-        held = o[np.repeat(several, end - start)]
-        k, c = np.unique(held, return_counts=True)
-        keys.append(k)
-        counts.append(c)
-    return pa.table({"set_key": pa.array(np.concatenate(keys)), "shared": pa.array(np.concatenate(counts).astype(np.int64))})
-
-
 def shared_shingles(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """(``set_key``, ``shared``): shingles that also occur in another set; sets without any are left out."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), PACK):
-                found = {set_key(s): s for t in batch.column(0)[start:start + PACK] if len(s := shingle_hashes(t.as_py(), size))}
-                if found:
-                    rows = packed_shingles(np.array(list(found), np.int64), list(found.values()), buckets)
-                    kinds = [pa.int64(), *[pa.binary()] * 4]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [f.split()[0] for f in PACKED.split(", ")])
+    """(``key``, ``shared``): for each set, how many of its shingles also occur in another; sets without any are left out."""
+    def sets(texts: pa.Array) -> dict[int, np.ndarray]:
+        return {set_key(s): s for t in texts if len(s := shingle_hashes(t.as_py(), size))}
 
-    packed = docs.select(text).mapInArrow(pack, PACKED)
-    return packed.groupBy("bucket").applyInArrow(count_shared, "set_key long, shared long").groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    found = tokens_elsewhere(docs.select(text), sets)
+    return found.groupBy("key").agg(F.sum("count").alias("shared"))
 
 
 def open_group(table: pa.Table, share: int) -> pa.Table:
@@ -171,15 +97,12 @@ def open_group(table: pa.Table, share: int) -> pa.Table:
 
 def linked_sets(sets: DataFrame, share: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the ``id`` values of ``sets`` (``id``, ``tokens``, ``least``: the smallest token)."""
-    spark = sets.sparkSession
     count = sets.count()
     spread = max(1, count * 2 // GROUP_SIZE)
     rough = sets.withColumn("rough", F.pmod(F.xxhash64("least"), F.lit(spread)))
     parts = rough.groupBy("rough").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    folder = fresh_folder(spark, "shingle-groups")
-    rough.join(parts, "rough").withColumn("grp", F.xxhash64("rough", F.pmod(F.xxhash64("id"), "parts"))).select(
-        "id", "grp", "tokens").write.parquet(folder)
-    grouped = spark.read.parquet(folder)
+    grouped = staged(rough.join(parts, "rough").withColumn("grp", F.xxhash64("rough", F.pmod(F.xxhash64("id"), "parts"))).select(
+        "id", "grp", "tokens"), "shingle-groups")
 
     every = grouped.select("id", "grp", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     matrix = every.select("token", "grp").distinct()
@@ -191,9 +114,7 @@ def linked_sets(sets: DataFrame, share: int) -> DataFrame:
     ask = asked.join(matrix, "token").where("grp != own").select("id", "grp").union(grouped.select("id", "grp")).distinct()
 
     loads = ask.groupBy("grp").agg(F.ceil(F.count("*") / QUERIES).alias("tasks"))
-    folder = fresh_folder(spark, "group-queries")
-    ask.join(loads, "grp").write.parquet(folder)
-    ask = spark.read.parquet(folder)
+    ask = staged(ask.join(loads, "grp"), "group-queries")
     queries = ask.join(grouped.select("id", "tokens"), "id").select(
         "grp", F.pmod(F.xxhash64("id"), "tasks").alias("task"), F.lit(False).alias("member"), "id", "tokens")
     members = grouped.join(ask.select("grp", "tasks").distinct(), "grp").select(
@@ -203,7 +124,6 @@ def linked_sets(sets: DataFrame, share: int) -> DataFrame:
 
 def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, share: int = 80) -> DataFrame:
     """For every row of ``docs``: ``key``, ``n_shingles``, and ``component_id``, the smallest key reachable by links."""
-    spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     @F.arrow_udf("struct<set_key: long, n: long, least: long, tokens: array<long>>")
@@ -223,19 +143,14 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
             sets = [(set_key(s), len(s)) for s in (shingle_hashes(t.as_py(), size) for t in texts)]
             yield pa.StructArray.from_arrays([pa.array([k for k, _ in sets], pa.int64()), pa.array([n for _, n in sets], pa.int64())], ["set_key", "n"])
 
-    folder = fresh_folder(spark, "shingle-sets")
-    rows.select("id", signature("text").alias("s")).select("id", "s.*").write.parquet(folder)
-    known = spark.read.parquet(folder)
+    known = staged(rows.select("id", signature("text").alias("s")).select("id", "s.*"), "shingle-sets")
     firsts = known.where("n > 0 and id is not null").groupBy("set_key", "n").agg(F.min("id").alias("eldest"))
 
-    folder = fresh_folder(spark, "linkable-sets")
-    firsts.join(shared_shingles(rows, "text", size), "set_key").where(F.col("shared") * 100 >= F.col("n") * share).select(
-        "set_key", "eldest").write.parquet(folder)
-    linkable = spark.read.parquet(folder)
-    folder = fresh_folder(spark, "linkable-shingles")
-    found = rows.join(linkable, rows.id == linkable.eldest).select("id", F.col("set_key").alias("key"), sets_of("text").alias("s"))
-    found.where("key = s.set_key").select("id", "s.least", "s.tokens").dropDuplicates(["id"]).write.parquet(folder)
-    components = connected_components(linked_sets(spark.read.parquet(folder), share))
+    shared = firsts.join(shared_shingles(rows, "text", size), F.col("set_key") == F.col("key"))
+    linkable = staged(shared.where(F.col("shared") * 100 >= F.col("n") * share).select("key", "eldest"), "linkable-sets")
+    found = rows.join(linkable, rows.id == linkable.eldest).select("id", "key", sets_of("text").alias("s"))
+    sets = staged(found.where("key = s.set_key").select("id", "s.least", "s.tokens").dropDuplicates(["id"]), "linkable-shingles")
+    components = connected_components(linked_sets(sets, share))
 
     named = firsts.join(components, firsts.eldest == components.node, "left").select(
         "set_key", F.coalesce("component", "eldest").alias("component"))

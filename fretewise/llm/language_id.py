@@ -25,8 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.memo import Memo
-from fretewise.llm.tables import read_corpus_table, tokenizer_file
-from fretewise.session import fresh_folder
+from fretewise.llm.tables import read_corpus_table, staged, tokenizer_file
 
 LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
@@ -120,14 +119,11 @@ def learn_languages(labelled: DataFrame, model_path: str, text: str = "text", la
     are read for it; the result that reaches the driver has one number for
     each piece and language.
     """
-    spark = labelled.sparkSession
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     share = min(1.0, max_documents / max(1, rows.count()))
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    folder = fresh_folder(spark, "language-words")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    drawn.select("lang", words.alias("word")).groupBy("lang", "word").count().write.parquet(folder)
-    counts = spark.read.parquet(folder)
+    counts = staged(drawn.select("lang", words.alias("word")).groupBy("lang", "word").count(), "language-words")
     languages = tuple(sorted(r.lang for r in counts.select("lang").distinct().collect()))
     pieces = pieces_of(model_path)
     model = LanguageModel(languages, pieces, np.full((len(pieces), len(languages)), 1 / len(pieces)))

@@ -21,8 +21,7 @@ from re import _parser as parser  # the standard library's own syntax tree of an
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretewise.llm.tables import read_corpus_table
-from fretewise.session import fresh_folder
+from fretewise.llm.tables import read_corpus_table, staged
 
 
 @dataclass(frozen=True)
@@ -157,10 +156,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
     """``docs`` with ``out``: an array of (``kind``, ``start``, ``end``), by start, then in the order of ``rules``."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query}
-    folder = fresh_folder(docs.sparkSession, "secret-candidates")
     trigrams = sorted({t for query in indexed.values() for clause in query for part in clause for t in part})
-    candidate_texts(trigram_index(docs, trigrams, text), indexed).write.parquet(folder)
-    candidates = docs.sparkSession.read.parquet(folder).select(F.col("text_key").alias("_key"), F.col("kinds").alias("_kinds"))
+    candidates = staged(candidate_texts(trigram_index(docs, trigrams, text), indexed), "secret-candidates").select(F.col("text_key").alias("_key"), F.col("kinds").alias("_kinds"))
     content, nothing = F.col(text), "array<struct<start: bigint, rank: int, end: bigint, kind: string, value: int>>"
     found = []
     for rank, rule in enumerate(rules):

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fretewise.session import fresh_folder
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of ``data_dir``, stored as ``<name>.parquet`` (a file or a folder of parts)."""
@@ -15,3 +17,19 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a public tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Later steps start from the files, so a lost executor costs no earlier
+    step, and the shuffles that made ``df`` free their disk space at once.
+    """
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(folder := fresh_folder(spark, name))
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(folder)

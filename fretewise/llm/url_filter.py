@@ -21,8 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretewise.llm.tables import read_corpus_table
-from fretewise.session import fresh_folder
+from fretewise.llm.tables import read_corpus_table, staged
 
 #: Action, host and path; a rule also fits the host's subdomains and all that its path begins.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -125,9 +124,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     lengths = sorted({len(path) for _, _, path in rules})
     split = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     keys = keys_of(F.col("host"), F.col("path"), lengths) if rules else F.array().cast("array<string>")
-    folder = fresh_folder(spark, "url-keys")
-    split.select(F.explode(keys).alias("key")).distinct().write.parquet(folder)
-    universe = spark.read.parquet(folder)
+    universe = staged(split.select(F.explode(keys).alias("key")).distinct(), "url-keys")
     cascades = {
         action: build_cascade(spark.createDataFrame([(k,) for k, a in actions.items() if a == action], "key string"), universe)
         for action in ("allow", "block")
