@@ -39,9 +39,13 @@ from fretewise.llm.components import connected_components
 from fretewise.llm.packed import tokens_elsewhere
 from fretewise.llm.shingles import mixed, shingle_hashes
 from fretewise.llm.tables import read_corpus_table, staged
+from fretewise.operators.joins import fits_broadcast
 
 #: Documents in a group of the matrix, and queries that one task compares with a group.
-GROUP_SIZE, QUERIES = 512, 20_000
+GROUP_SIZE, QUERIES = 2_048, 10_000
+
+#: Rows of two numbers that are sent to every task at most; more are joined by a shuffle.
+MAX_BROADCAST = 1_000_000
 
 
 def set_key(hashes: np.ndarray) -> int:
@@ -148,6 +152,8 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
 
     shared = firsts.join(shared_shingles(rows, "text", size), F.col("set_key") == F.col("key"))
     linkable = staged(shared.where(F.col("shared") * 100 >= F.col("n") * share).select("key", "eldest"), "linkable-sets")
+    if fits_broadcast(linkable, MAX_BROADCAST):
+        linkable = F.broadcast(linkable)  # no shuffle of all texts for the few that can link
     found = rows.join(linkable, rows.id == linkable.eldest).select("id", "key", sets_of("text").alias("s"))
     sets = staged(found.where("key = s.set_key").select("id", "s.least", "s.tokens").dropDuplicates(["id"]), "linkable-shingles")
     components = connected_components(linked_sets(sets, share))
