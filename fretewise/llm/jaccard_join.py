@@ -108,14 +108,16 @@ def linked_sets(sets: DataFrame, share: int) -> DataFrame:
     grouped = staged(rough.join(parts, "rough").withColumn("grp", F.xxhash64("rough", F.pmod(F.xxhash64("id"), "parts"))).select(
         "id", "grp", "tokens"), "shingle-groups")
 
-    every = grouped.select("id", "grp", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    matrix = every.select("token", "grp").distinct()
-    wide = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
-    shared = every.join(wide, "token").groupBy("id", "grp", "n").agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("rare"))
+    every = grouped.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    matrix = grouped.select("grp", F.explode("tokens").alias("token")).distinct().groupBy("token").agg(F.collect_list("grp").alias("groups"))
+    wide = staged(matrix.where("size(groups) > 1"), "token-groups")
+    rare = F.sort_array(F.collect_list(F.struct(F.col("spread"), F.col("token"))))
+    shared = every.join(wide.select("token", F.size("groups").alias("spread")), "token").groupBy("id", "n").agg(rare.alias("rare"))
     needed = F.col("n") - F.ceil(F.col("n") * share / 100) + 1  # so many shingles can't all be missing in a linked set
     probes = F.slice("rare", 1, F.greatest(F.lit(0), needed - (F.col("n") - F.size("rare"))).cast("int"))  # those in one group only come first
-    asked = shared.select("id", F.col("grp").alias("own"), F.explode(probes).alias("p")).select("id", "own", "p.token")
-    ask = asked.join(matrix, "token").where("grp != own").select("id", "grp").union(grouped.select("id", "grp")).distinct()
+    asked = shared.select("id", F.explode(probes).alias("p")).select("id", "p.token").join(wide, "token")
+    named = asked.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"))
+    ask = named.select("id", F.explode("groups").alias("grp")).union(grouped.select("id", "grp")).distinct()
 
     loads = ask.groupBy("grp").agg(F.ceil(F.count("*") / QUERIES).alias("tasks"))
     ask = staged(ask.join(loads, "grp"), "group-queries")

@@ -4,6 +4,8 @@ Every byte is removed that lies in a string of ``length`` bytes which also
 starts somewhere in a document with a smaller id.  All strings of all documents
 are judged on the input; nothing is compared across two documents' border.
 
+Texts that an earlier document repeats as a whole are settled first.  Then:
+
 1. Of each string, the smallest hash among its ``ANCHOR`` byte parts is its
    anchor.  Equal strings have equal anchors, and neighbours mostly share one,
    so a document has one anchor for some twenty bytes.
@@ -29,8 +31,13 @@ from pyspark.sql import functions as F
 from fretewise.llm.packed import buckets_of, token_codes, tokens_elsewhere
 from fretewise.llm.shingles import BACKWARD, BYTE_VALUES, FORWARD, mixed
 from fretewise.llm.tables import read_corpus_table, staged
+from fretewise.operators.joins import fits_broadcast
 
 ANCHOR = 26
+#: Stretches are compared in so many times more parts than a shuffle has, since each becomes a row for every place.
+FINER = 16
+#: Rows of one number that are sent to every task at most; more are joined by a shuffle.
+MAX_BROADCAST = 1_000_000
 STRETCHES = ["bucket", "key", "id", "start", "size", "data"]
 
 
@@ -67,7 +74,7 @@ def shared_stretches(data: bytes, shared: np.ndarray, length: int, buckets: int)
     end = np.append(begin[1:], len(anchors))
     codes = token_codes(anchors[begin], buckets)
     for i in np.flatnonzero(np.isin(codes, shared)):
-        yield int(codes[i] >> np.uint64(32)), int(begin[i]), data[begin[i]:end[i] + length - 1]
+        yield int(codes[i] >> np.uint64(32)) * FINER + int(codes[i]) % FINER, int(begin[i]), data[begin[i]:end[i] + length - 1]
 
 
 def seen_before(table: pa.Table, length: int) -> pa.Table:
@@ -102,6 +109,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     buckets = buckets_of(docs)
     row_key = F.xxhash64(key, text).alias("key")
     rows = docs.where(F.col(key).isNotNull() & (F.octet_length(text) >= length)).select(row_key, F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    digests = staged(rows.select("key", "id", F.octet_length("text").cast("long").alias("end"), F.md5("text").alias("digest")), "text-digests")
+    least = digests.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    copies = staged(digests.join(least, "digest").where("id > least").select("key", F.lit(0).cast("long").alias("start"), "end").distinct(), "copied-texts")
+    known = copies.select("key")
+    rows = rows.join(F.broadcast(known) if fits_broadcast(known, MAX_BROADCAST) else known, "key", "left_anti")
 
     def anchors(keys: pa.Array, texts: pa.Array) -> dict[int, np.ndarray]:
         return {k.as_py(): np.unique(anchors_of(t.as_py().encode(), length)) for k, t in zip(keys, texts)}
@@ -137,7 +149,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     runs_found = sent.select("key", "id", "text", "codes").mapInArrow(
         stretches, "bucket long, key long, id long, start long, size long, data binary").groupBy("bucket").applyInArrow(
         answers, "key long, start long, end long")
-    spans = staged(runs_found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    spans = staged(runs_found.union(copies).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
     @F.arrow_udf("struct<n_bytes: long, n_removed: long, n_spans: long, data: binary>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
