@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.components import connected_components
-from fretewise.llm.packed import tokens_elsewhere
+from fretewise.llm.packed import counts_elsewhere
 from fretewise.llm.shingles import mixed, shingle_hashes
 from fretewise.llm.tables import read_corpus_table, staged
 from fretewise.operators.joins import fits_broadcast
@@ -57,8 +57,7 @@ def shared_shingles(docs: DataFrame, text: str, size: int) -> DataFrame:
     def sets(texts: pa.Array) -> dict[int, np.ndarray]:
         return {set_key(s): s for t in texts if len(s := shingle_hashes(t.as_py(), size))}
 
-    found = tokens_elsewhere(docs.select(text), sets)
-    return found.groupBy("key").agg(F.sum("count").alias("shared"))
+    return counts_elsewhere(docs.select(text), sets)
 
 
 def open_group(table: pa.Table, share: int) -> pa.Table:

@@ -95,11 +95,44 @@ def buckets_of(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_counts(table: pa.Table, parts: int) -> pa.Table:
+    """Answers as counts only, a few rows for all documents of a bucket, dealt by key."""
+    keys, counts = table.column("key").to_numpy(), table.column("count").to_numpy()
+    order = np.argsort(keys % parts, kind="stable")
+    cuts = np.searchsorted(keys[order] % parts, np.arange(parts + 1))
+    rows = [(int(p), keys[at].tobytes(), counts[at].tobytes()) for p in np.flatnonzero(np.diff(cuts)) for at in [order[cuts[p]:cuts[p + 1]]]]
+    columns = list(zip(*rows)) or [(), (), ()]
+    return pa.table({n: pa.array(c, t) for n, c, t in zip(("part", "keys", "counts"), columns, (pa.int64(), pa.binary(), pa.binary()))})
+
+
+def summed_counts(table: pa.Table) -> pa.Table:
+    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
+    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)
+    found, place = np.unique(keys, return_inverse=True)
+    return pa.table({"key": pa.array(found), "shared": pa.array(np.bincount(place, counts, len(found)).astype(np.int64))})
+
+
+def counts_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]]) -> DataFrame:
+    """(``key``, ``shared``): how many of a key's tokens occur under another key, too; keys without any are left out."""
+    buckets = buckets_of(docs)
+    counted = packed_tokens(docs, tokens_of).groupBy("bucket").applyInArrow(
+        lambda table: dealt_counts(shared_of_bucket(table), buckets), "part long, keys binary, counts binary")
+    return counted.groupBy("part").applyInArrow(summed_counts, "key long, shared long")
+
+
 def tokens_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]]) -> DataFrame:
     """(``key``, ``count``, ``codes``): tokens that occur under another key, too; several rows for a key.
 
+    ``codes`` holds their :func:`token_codes`.
+    """
+    return packed_tokens(docs, tokens_of).groupBy("bucket").applyInArrow(shared_of_bucket, "key long, count long, codes binary")
+
+
+def packed_tokens(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]]) -> DataFrame:
+    """The messages of all packs.
+
     ``tokens_of`` gets the columns of ``docs`` as arrays and returns distinct
-    64-bit tokens by key.  ``codes`` holds their :func:`token_codes`.
+    64-bit tokens by key.
     """
     buckets = buckets_of(docs)
 
@@ -112,4 +145,4 @@ def tokens_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndar
                     kinds = [pa.int64(), *[pa.binary()] * 4, pa.bool_()]
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds)], NAMES)
 
-    return docs.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(shared_of_bucket, "key long, count long, codes binary")
+    return docs.mapInArrow(pack, PACKED)
