@@ -15,6 +15,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import batched
 from typing import Iterator
 
 import numpy as np
@@ -27,7 +28,12 @@ from fretewise.llm.memo import Memo
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
 #: Memoised states and pre-tokens in a Python worker; beyond these they are forgotten and computed again.
-STATES, PIECES = 250_000, 150_000
+STATES, PIECES = 250_000, 450_000
+
+#: Bytes at the end of a pre-token that are read without making arcs.
+SHORT = 64
+#: Characters from which on a text's pre-tokens are taken one by one instead of as a list.
+LONG = 1_000_000
 
 
 def agreed(pending: list[tuple[int, ...]]) -> tuple[int, ...]:
@@ -54,25 +60,40 @@ class Transducer:
         self.states = [(-1, (((), 0),))]
         self.number = {self.states[0]: 0}
         self.arcs: dict[int, tuple[tuple[int, ...], int]] = {}
+        self.pairs: dict[int, bool] = {}
+        self.met: set[int] = set()
+
+    def read(self, last: int, hypotheses: Iterable[tuple], data: Iterable[int]) -> Iterable[tuple]:
+        """What more bytes leave of the hypotheses and add to them."""
+        child, token_at, inner, fits = self.tables
+        node_after, token_of, pairs = child.get, token_at.get, self.pairs
+        for byte in data:
+            reached = []
+            for pending, node in hypotheses:
+                node = node_after(node * 256 + byte)
+                if node is None:
+                    continue
+                if node in inner:
+                    reached.append((pending, node))
+                token = token_of(node)
+                if token is not None:
+                    before = pending[-1] if pending else last
+                    if before >= 0:
+                        pair = before << 20 | token
+                        right = pairs.get(pair)
+                        if right is None:
+                            right = pairs[pair] = fits(before, token)
+                        if not right:
+                            continue
+                    reached.append(((*pending, token), 0))
+            hypotheses = reached
+        return hypotheses
 
     def arc(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
         """Determinise one arc: the tokens it emits and the state it reaches."""
-        child, token_at, inner, fits = self.tables
         last, hypotheses = self.states[state]
-        reached, waits = [], False  # waits: a hypothesis has nothing to emit yet
-        for pending, node in hypotheses:
-            node = child.get(node * 256 + byte)
-            if node is None:
-                continue
-            if node in inner:
-                reached.append((pending, node))
-                if not pending:
-                    waits = True
-            if node in token_at:
-                token, before = token_at[node], pending[-1] if pending else last
-                if before < 0 or fits(before, token):
-                    reached.append(((*pending, token), 0))
-        emitted = () if waits else agreed([pending for pending, _ in reached])
+        reached = self.read(last, hypotheses, (byte,))
+        emitted = agreed([pending for pending, _ in reached])
         if emitted:
             last, reached = emitted[-1], [(pending[len(emitted):], node) for pending, node in reached]
         key = (last, tuple(reached))
@@ -83,13 +104,24 @@ class Transducer:
         return found
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self.states) > STATES:
+        """Follow the known arcs; where they end, make the next one if it is met again.
+
+        Else the few bytes left are read with the hypotheses themselves: most
+        rare words come once, and their arcs would never be used.
+        """
+        if len(self.states) > STATES or len(self.pairs) + len(self.met) > 4 * STATES:
             self.reset()
         ids: list[int] = []
-        state = 0
-        known, arc = self.arcs.get, self.arc
-        for byte in piece:
-            emitted, state = known(state * 256 + byte) or arc(state, byte)
+        state, known = 0, self.arcs.get
+        for at, byte in enumerate(piece):
+            found = known(state * 256 + byte)
+            if found is None:
+                if len(piece) - at <= SHORT and state * 256 + byte not in self.met:
+                    self.met.add(state * 256 + byte)
+                    reached = self.read(*self.states[state], piece[at:])
+                    return [*ids, *next(pending for pending, node in reached if node == 0)]
+                found = self.arc(state, byte)
+            emitted, state = found
             if emitted:
                 ids += emitted
         return ids + list(next(pending for pending, node in self.states[state][1] if node == 0))
@@ -103,16 +135,17 @@ class Encoder:
         self.known: Memo[str, bytes] = Memo(PIECES)
 
     def encode(self, text: str) -> np.ndarray:
-        known, parts = self.known, []
-        for match in SPLIT.finditer(text):
-            piece = match[0]
-            ids = known.young.get(piece) or known.find(piece)
-            if ids is None:
-                ids = array("i", self.transducer.encode(piece.encode())).tobytes()
-                if len(piece) < 64:
-                    known.put(piece, ids)
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), np.int32)
+        young = self.known.young.get
+        pieces = SPLIT.findall(text) if len(text) < LONG else (match[0] for match in SPLIT.finditer(text))
+        return np.frombuffer(b"".join([young(piece) or self.piece(piece) for piece in pieces]), np.int32)
+
+    def piece(self, piece: str) -> bytes:
+        ids = self.known.find(piece)
+        if ids is None:
+            ids = array("i", self.transducer.encode(piece.encode())).tobytes()
+            if len(piece) < 64:
+                self.known.put(piece, ids)
+        return ids
 
 
 class Utf8Stream:
@@ -146,13 +179,9 @@ class Utf8Stream:
 
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], step: int = 4096) -> Iterator[str]:
     """The text of a stream of ids, given out in pieces of about ``step`` tokens."""
-    stream, held = Utf8Stream(), []
-    for token in ids:
-        held.append(tokens[token])
-        if len(held) == step:
-            yield stream.feed(b"".join(held))
-            held.clear()
-    yield stream.feed(b"".join(held))
+    stream = Utf8Stream()
+    for part in batched(ids, step):
+        yield stream.feed(b"".join(map(tokens.__getitem__, part)))
     yield stream.close()
 
 
@@ -185,7 +214,7 @@ def bpe_encoder(vocabulary: bytes) -> Callable[[Column | str], Column]:
 
 
 def decoded(lists: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
-    return pa.array(["".join(decode_stream(x.values.to_numpy() if x.is_valid else (), tokens)) for x in lists], pa.string())
+    return pa.array(["".join(decode_stream(x.values.to_numpy().tolist() if x.is_valid else (), tokens)) for x in lists], pa.string())
 
 
 def bpe_decoder(vocabulary: bytes) -> Callable[[Column | str], Column]:

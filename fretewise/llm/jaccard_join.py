@@ -48,6 +48,13 @@ GROUP_SIZE, QUERIES = 2_048, 10_000
 MAX_BROADCAST = 1_000_000
 
 
+def short_slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The same rows in short arrays, so that a worker holds the sets of a few texts only."""
+    for batch in batches:
+        for start in range(0, max(1, len(batch)), rows):
+            yield batch.slice(start, rows)
+
+
 def set_key(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63) if len(hashes) else 0
 
@@ -133,7 +140,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
 
     @F.arrow_udf("struct<set_key: long, n: long, least: long, tokens: array<long>>")
     def sets_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in short_slices(batches):
             sets = [shingle_hashes(t.as_py(), size) for t in texts]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             yield pa.StructArray.from_arrays([

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Documents that a task packs at once.
-PACK = 1_000
+PACK = 500
 NAMES, PACKED = ["bucket", "keys", "sizes", "tokens", "common", "settled"], \
     "bucket long, keys binary, sizes binary, tokens binary, common binary, settled boolean"
 
