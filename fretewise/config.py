@@ -20,12 +20,12 @@ STATUS_LABELS = {0: "No prazo", 1: "Em atraso"}
 STATUS_COLORS = {0: "good", 1: "bad"}
 
 # Model settings: seed, held-out share, forest size, depth (the engine's cap) and
-# threshold bins per feature (the queue, 0-499, is the only feature with more values).
+# threshold bins per feature: more than the 500 values of the queue, so every split point is tried.
 SEED = 42
 TEST_SHARE = 0.30
 TREES = 100
 MAX_DEPTH = 30
-MAX_BINS = 64
+MAX_BINS = 512
 
 # Features of the late-delivery model, as plain unscaled numbers.
 MODEL_FEATURES = ("sk_transportadora", "dia_semana_faturamento", "volume_fila_estoque")

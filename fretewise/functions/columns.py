@@ -15,7 +15,7 @@ from fretewise.config import MISSING_TOKENS, SLA_DAYS
 
 # A calendar date written yyyy-mm-dd, alone, with a trailing space, or
 # followed by a space and a time of day (which is ignored).
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?)?$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -74,7 +74,7 @@ def decode_labels(c: Column | str, mapping: Mapping) -> Column:
 
 def state_to_region(c: Column | str, mapping: Mapping) -> Column:
     """Region code of a state code, ignoring case and surrounding white space; unmapped states give null."""
-    key = F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    key = F.upper(strip_white_space(c))
     return decode_labels(key, mapping)
 
 
@@ -83,23 +83,43 @@ def freight_gap(cost: Column | str, paid: Column | str) -> Column:
     return _col(cost) - _col(paid)
 
 
-def round_half_even(c: Column | str, digits: int = 0, scale: float | int = 1) -> Column:
-    """Optional scaling (e.g. 100 for percent), then rounding with ties to even."""
-    c = _col(c).cast("double")
-    if scale != 1:
-        c = c * F.lit(scale)
-    return F.bround(c, digits)
+def round_half_even(c: Column | str, digits: int = 0) -> Column:
+    """Rounding with ties to even."""
+    return F.bround(_col(c).cast("double"), digits)
+
+
+def percent_of_flags(flag: Column | str, digits: int = 1) -> Column:
+    """Aggregate: the percentage of rows whose 0/1 ``flag`` is 1, rounded from the exact ratio, ties to even.
+
+    Computed in whole numbers: 23 of 80 is 28.75 % and gives 28.8, where a
+    double falls just below the tie.  Null flags don't count; none gives null.
+    """
+    n = F.count(_col(flag))
+    units = F.sum(_col(flag).cast("long")) * (100 * 10**digits)
+    rest = F.when(n > 0, F.pmod(units, n))
+    whole = ((units - rest) / n).cast("long")
+    up = (2 * rest > n) | ((2 * rest == n) & (whole % 2 == 1))
+    return (whole + F.when(up, 1).otherwise(0)) / F.lit(float(10**digits))
+
+
+#: White space as Unicode defines it, non-breaking spaces included.
+WHITE_SPACE = r"[\p{IsWhite_Space}]"
+
+
+def strip_white_space(c: Column | str) -> Column:
+    """Text without white space at its start and end."""
+    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z", "")
 
 
 def normalize_text(c: Column | str) -> Column:
     """Trim, collapse inner white space to one space and lower-case."""
-    return F.lower(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+    return F.lower(F.regexp_replace(strip_white_space(c), WHITE_SPACE + "+", " "))
 
 
 def order_number(c: Column | str, prefix: str = "PED-") -> Column:
     """Whole-number part of a key written prefix + ASCII digits, else null."""
     c = _col(c)
-    pattern = "^" + prefix.replace("-", "[-]") + "([0-9]+)$"
+    pattern = "^" + prefix.replace("-", "[-]") + "([0-9]+)\\z"
     digits = F.regexp_extract(c, pattern, 1)
     return F.when(c.rlike(pattern), digits.try_cast("decimal(38,0)").try_cast("bigint"))
 

@@ -77,7 +77,7 @@ def build_forest(features=MODEL_FEATURES, label: str = MODEL_TARGET, trees: int
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=max_depth, maxBins=max_bins,
         impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed,
-        minInstancesPerNode=1, cacheNodeIds=True,
+        minInstancesPerNode=1, cacheNodeIds=True, maxMemoryInMB=1024,
     )
     return Pipeline(stages=[assembler, forest])
 

@@ -41,17 +41,18 @@ def inject_duplicates(df: DataFrame, n: int = 1000, seed: int = SEED) -> DataFra
     """Every row once (``copy_no`` 1) plus one more copy (``copy_no`` 2) of ``n`` seeded distinct rows.
 
     Distinct rows are ranked by the MD5 of ``seed:col1:col2:...`` (nulls as
-    empty text), ties by that text.
+    empty text), ties by that text and then by which columns are null.
     """
     text = F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
-    distinct = df.dropDuplicates().withColumn("_text", text).withColumn(
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    distinct = df.dropDuplicates().withColumns({"_text": text, "_nulls": nulls}).withColumn(
         "_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("_text")))
     )
-    bound = _nth_smallest(distinct, ["_h", "_text"], n)
+    bound = _nth_smallest(distinct, ["_h", "_text", "_nulls"], n)
     originals = df.withColumn("copy_no", F.lit(1))
     if bound is None:
         return originals
-    copies = distinct.where(_at_most(["_h", "_text"], bound)).select(*df.columns, F.lit(2).alias("copy_no"))
+    copies = distinct.where(_at_most(["_h", "_text", "_nulls"], bound)).select(*df.columns, F.lit(2).alias("copy_no"))
     return originals.unionByName(copies)
 
 

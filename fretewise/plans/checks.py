@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fretewise.config import MISSING_TOKENS, ORDER_KEY_DIGITS, ORDER_KEY_PREFIX, SEED, TEST_ORDER_KEY
-from fretewise.functions.columns import format_business_key, null_if_missing, order_number, parse_iso_date, seeded_md5
+from fretewise.functions.columns import (
+    format_business_key,
+    normalize_text,
+    null_if_missing,
+    order_number,
+    parse_iso_date,
+    seeded_md5,
+    strip_white_space,
+)
 from fretewise.operators.faults import inject_duplicates, inject_nulls
 from fretewise.operators.joins import fits_broadcast
 from fretewise.operators.keys import default_buckets, hex_bucket, range_bucket, surrogate_key
@@ -138,10 +146,6 @@ def null_counts_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _strip(c: str) -> F.Column:
-    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-
-
 def state_region_check(spark: SparkSession, data_dir: str, test_key: str = TEST_ORDER_KEY) -> DataFrame:
     """Map each order's state to its region; flag mismatched and unmapped states."""
     orders = exclude_test_records(read_oms(spark, data_dir), "id_pedido_oms", test_key)
@@ -149,7 +153,7 @@ def state_region_check(spark: SparkSession, data_dir: str, test_key: str = TEST_
         F.col("estado").alias("_state"), F.col("regiao_destino").alias("mapped_region")
     )
     states = F.broadcast(states) if fits_broadcast(states, 100_000) else states
-    keyed = orders.select("src_seq", "estado", F.upper(_strip("estado")).alias("state_key"), "regiao_destino")
+    keyed = orders.select("src_seq", "estado", F.upper(strip_white_space("estado")).alias("state_key"), "regiao_destino")
     joined = keyed.join(states, keyed["state_key"] == states["_state"], "left")
     status = (F.when(F.col("mapped_region").isNull(), "unmapped")
               .when(F.col("mapped_region") != F.col("regiao_destino"), "mismatch").otherwise("ok"))
@@ -214,8 +218,7 @@ def carrier_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier names as sent, grouped by normalised form (trimmed, spaces collapsed, lower-cased)."""
     tms = read_tms(spark, data_dir).where(F.col("razao_social").isNotNull())
     names = tms.groupBy("razao_social").agg(F.count(F.lit(1)).alias("reports"))
-    normalized = F.lower(F.regexp_replace(_strip("razao_social"), r"\s+", " "))
-    names = names.withColumn("normalized", normalized)
+    names = names.withColumn("normalized", normalize_text("razao_social"))
     return names.select(
         "razao_social", "normalized", "reports", F.count(F.lit(1)).over(Window.partitionBy("normalized")).alias("variants")
     )
@@ -233,7 +236,7 @@ def report_arrival_latency(spark: SparkSession, data_dir: str, threshold_days: i
 
 def orders_missing_delivery_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciled orders with no usable delivery date before imputation, and why."""
-    rec = pipeline(spark, data_dir).reconciled_lazy().where(F.col("imputado") == 1)
+    rec = pipeline(spark, data_dir).reconciled_detail.where(F.col("imputado") == 1)
     reason = (F.when(F.col("cod_pedido_entrega").isNull(), "no_report")
               .when(F.col("delivered_text").isNull() | F.col("delivered_text").isin(*MISSING_TOKENS), "blank_date")
               .otherwise("unreadable_date"))

@@ -1,23 +1,20 @@
 """Incremental load of a keyed order-state table, restartable after a stop.
 
 Input batches are calendar days: sales rows by the day of ``ingested_at``,
-reports by the day of ``received_at``.  The state holds, per order key, the
-sales row with the largest ``src_seq`` and the latest report (ranked as in
-the batch ETL), kept as two structs so a report that arrives before its
-order is kept until the order comes.  Merging is a ``max`` per key, which
-is associative and idempotent: applying several days in one commit gives
-the state of applying them one by one, and re-applying a day changes
-nothing.
-
-Each commit writes a new state version, then records the days it applied
-and that version in a progress log.  A restart reads the last recorded
-version and applies only the days not yet recorded.
+reports by the day of ``received_at``.  Each day is stored as a batch of its
+own with, per order key, the sales row of the largest ``src_seq`` and the latest
+report (ranked as in the batch ETL).  The state is the greatest of both over
+all batches, so a report that arrives before its order waits for it.
+
+A progress log records how many rows of each feed a day had.  A run applies
+the days whose counts differ, new ones and those that got rows later, in one
+pass over the feeds; a day that is applied again replaces its batch.
 """
 
 from __future__ import annotations
 
-import datetime
 import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +34,8 @@ OUTPUT_COLUMNS = ["id_pedido_oms", "src_seq", "id_cliente", "id_transportadora",
                   "lead_time_dias", "flg_atraso"]
 
 
-def _sales_rows(oms: DataFrame) -> DataFrame:
-    return oms.select(F.col("id_pedido_oms").alias("order_key"), F.struct(*SALES_FIELDS).alias("sales"),
+def _sales_rows(oms: DataFrame, *extra: str) -> DataFrame:
+    return oms.select(*extra, F.col("id_pedido_oms").alias("order_key"), F.struct(*SALES_FIELDS).alias("sales"),
                       F.lit(None).cast(_report_type()).alias("report"))
 
 
@@ -52,19 +49,11 @@ def _sales_type() -> str:
             "vlr_frete_pago:decimal(12,2)>")
 
 
-def _report_rows(tms: DataFrame) -> DataFrame:
-    return tms.select(F.col("cod_pedido_entrega").alias("order_key"), F.lit(None).cast(_sales_type()).alias("sales"),
+def _report_rows(tms: DataFrame, *extra: str) -> DataFrame:
+    return tms.select(*extra, F.col("cod_pedido_entrega").alias("order_key"), F.lit(None).cast(_sales_type()).alias("sales"),
                       F.struct(*REPORT_FIELDS).alias("report"))
 
 
-def merge_state(state: DataFrame | None, sales: DataFrame, reports: DataFrame) -> DataFrame:
-    """New state: per key, the greatest sales struct (by src_seq) and report struct (by report order)."""
-    rows = _sales_rows(sales).unionByName(_report_rows(reports))
-    if state is not None:
-        rows = state.select("order_key", "sales", "report").unionByName(rows)
-    return rows.groupBy("order_key").agg(F.max("sales").alias("sales"), F.max("report").alias("report"))
-
-
 def state_view(state: DataFrame, impute_days: int = IMPUTED_TRANSIT_DAYS, sla_days: int = SLA_DAYS) -> DataFrame:
     """The order-state table: keys with a sales row, with delivery measures derived as in the batch ETL."""
     rows = state.where(F.col("sales").isNotNull() & F.col("order_key").isNotNull())
@@ -80,76 +69,55 @@ def state_view(state: DataFrame, impute_days: int = IMPUTED_TRANSIT_DAYS, sla_da
     return flat.select(*OUTPUT_COLUMNS)
 
 
+NO_DAY = "none"  # the batch of rows without an arrival time
+
+
 class OrderStateLoader:
-    """Applies day batches of both feeds to a stored keyed state under ``folder``."""
-
-    def __init__(self, spark: SparkSession, oms: DataFrame, tms: DataFrame, folder: str,
-                 test_key: str = TEST_ORDER_KEY, days_per_commit: int = 92):
-        self.spark = spark
-        self.oms_raw, self.tms_raw = oms, tms
-        self.oms = exclude_test_records(ingest_oms(oms), "id_pedido_oms", test_key).withColumn(
-            "_day", F.to_date("ingested_at"))
-        self.tms = ingest_tms(tms).withColumn("_day", F.to_date("received_at"))
-        self.oms_time, self.tms_time = "ingested_at", "received_at"
-        self.folder = folder.rstrip("/")
-        self.days_per_commit = days_per_commit
-
-    def _progress(self) -> list[dict]:
+    """Keeps the day batches of both feeds under ``folder`` and derives the order state from them."""
+
+    def __init__(self, spark: SparkSession, oms: DataFrame, tms: DataFrame, folder: str, test_key: str = TEST_ORDER_KEY):
+        day = F.coalesce(F.date_format(F.col("_time"), "yyyy-MM-dd"), F.lit(NO_DAY))
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.times = [df.select(F.col(c).alias("_time")).select(day.alias("day")) for df, c in ((oms, "ingested_at"), (tms, "received_at"))]
+        sales = exclude_test_records(ingest_oms(oms), "id_pedido_oms", test_key)
+        self.sales = sales.withColumn("_time", F.col("ingested_at")).withColumn("day", day)
+        self.reports = ingest_tms(tms).withColumn("_time", F.col("received_at")).withColumn("day", day)
+
+    def recorded(self) -> dict[str, list[int]]:
+        """Row counts of both feeds by day, as last applied."""
         try:
             rows = self.spark.read.text(f"{self.folder}/progress").collect()
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
-            return []
-        return sorted((json.loads(r.value) for r in rows), key=lambda e: e["commit"])
-
-    def pending_days(self, done: set) -> list:
-        """Calendar days with sales rows or reports that no commit has applied yet.
-
-        Read from the two timestamp columns only; the day count is bounded by
-        the calendar, so the distinct list is small.
-        """
-        days = (self.oms_raw.select(F.to_date("ingested_at").alias("_day"))
-                .union(self.tms_raw.select(F.to_date("received_at").alias("_day")))
-                .where(F.col("_day").isNotNull()).distinct())
-        return sorted(d for d in (r[0] for r in days.collect()) if d.isoformat() not in done)
-
-    @staticmethod
-    def _days(df: DataFrame, time_col: str, days: list) -> DataFrame:
-        """Rows whose day is one of ``days``.
-
-        The range test is also stated on the raw timestamp, so it reaches
-        the Parquet scan and skips row groups outside the commit's days.
-        """
-        lo = F.lit(f"{days[0].isoformat()} 00:00:00").cast("timestamp_ntz")
-        hi = F.lit(f"{(days[-1] + datetime.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-        in_range = (F.col(time_col) >= lo) & (F.col(time_col) < hi)
-        return df.where(in_range & F.col("_day").isin(days)).drop("_day")
+            return {}
+        return dict(json.loads(max(rows, key=lambda r: json.loads(r.value)["run"]).value)["days"])
+
+    def present(self) -> dict[str, list[int]]:
+        """Row counts by day in the feeds now, from the two arrival columns only (a row for each calendar day)."""
+        sales, reports = [df.groupBy("day").count() for df in self.times]
+        both = sales.select("day", F.col("count").alias("s"), F.lit(0).alias("r")).union(reports.select("day", F.lit(0), "count"))
+        return {r.day: [r.s, r.r] for r in both.groupBy("day").agg(F.sum("s").alias("s"), F.sum("r").alias("r")).collect()}
 
     def run(self) -> DataFrame:
-        """Apply every pending day in order; returns the resulting order-state table."""
-        progress = self._progress()
-        done = {d for e in progress for d in e["days"]}
-        commit = progress[-1]["commit"] if progress else 0
-        state = self.spark.read.parquet(progress[-1]["state"]) if progress else None
-        pending = self.pending_days(done)
-        for start in range(0, len(pending), self.days_per_commit):
-            days = pending[start:start + self.days_per_commit]
-            merged = merge_state(state, self._days(self.oms, self.oms_time, days), self._days(self.tms, self.tms_time, days))
-            commit += 1
-            path = f"{self.folder}/state/v={commit}"
-            merged.write.mode("overwrite").parquet(path)
-            entry = {"commit": commit, "state": path, "days": [d.isoformat() for d in days]}
-            self.spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1).write.mode(
-                "overwrite").text(f"{self.folder}/progress/commit={commit}")
-            state = self.spark.read.parquet(path)
-        if state is None:
-            empty = self.spark.createDataFrame([], f"order_key string, sales {_sales_type()}, report {_report_type()}")
-            return state_view(empty)
-        return state_view(state)
+        """Apply every day that is new or has changed; returns the resulting order-state table."""
+        before, now = self.recorded(), self.present()
+        changed = sorted(day for day, counts in now.items() if before.get(day) != counts)
+        if changed:
+            days = F.col("day").isin(changed)
+            rows = _sales_rows(self.sales.where(days), "day").unionByName(_report_rows(self.reports.where(days), "day"))
+            batches = rows.groupBy("day", "order_key").agg(F.max("sales").alias("sales"), F.max("report").alias("report"))
+            batches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{self.folder}/batches")
+            entry = {"run": time.time_ns(), "days": before | now}
+            self.spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1).write.mode("append").text(f"{self.folder}/progress")
+        schema = f"order_key string, sales {_sales_type()}, report {_report_type()}"
+        if not before and not changed:
+            return state_view(self.spark.createDataFrame([], schema))
+        stored = self.spark.read.schema(f"{schema}, day string").parquet(f"{self.folder}/batches")
+        return state_view(stored.groupBy("order_key").agg(F.max("sales").alias("sales"), F.max("report").alias("report")))
 
 
 def order_state_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge each day's sales rows and reports into the keyed order-state table (resumable)."""
-    folder = folder or dataset_folder(spark, data_dir, "order_state-v1")
+    folder = folder or dataset_folder(spark, data_dir, "order_state-v2")
     return OrderStateLoader(spark, read_oms(spark, data_dir), read_tms(spark, data_dir), folder).run()

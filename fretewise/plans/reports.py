@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fretewise.config import REGION_NAMES, SLA_DAYS, STATUS_COLORS, STATUS_LABELS
-from fretewise.functions.columns import billing_weekday, freight_gap, month_label, round_half_even
+from fretewise.functions.columns import billing_weekday, freight_gap, month_label, normalize_text, percent_of_flags, round_half_even
 from fretewise.operators.joins import fits_broadcast, lookup
-from fretewise.plans.etl import RECONCILED_COLUMNS, pipeline
+from fretewise.plans.etl import pipeline
 from fretewise.sources.feeds import read_table
 
 REGION_ORDER = list(REGION_NAMES.values())
 
 
 def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).reconciled_lazy().select(*RECONCILED_COLUMNS)
+    return pipeline(spark, data_dir).reconciled
 
 
 def _gap_both() -> Column:
@@ -35,7 +35,7 @@ def kpi_columns(with_cost_orders: bool = True) -> list[Column]:
     cols = [
         F.count(F.lit(1)).alias("orders"),
         round_half_even(F.avg("lead_time_dias"), 1).alias("lead_time"),
-        round_half_even(F.avg("flg_atraso"), 1, 100).alias("breach_pct"),
+        percent_of_flags("flg_atraso").alias("breach_pct"),
         F.bround(F.try_divide(F.sum(gap), F.count(gap)), 2).cast("double").alias("cost_per_order"),
         F.count(gap).alias("cost_orders"),
         round_half_even(F.avg("volume_fila_estoque"), 0).cast("long").alias("avg_queue"),
@@ -97,7 +97,7 @@ def late_orders_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rate_of(base: DataFrame) -> DataFrame:
     months = base.where(F.col("mes").isNotNull()).groupBy(F.col("mes").alias("label")).agg(
-        round_half_even(F.avg("flg_atraso"), 1, 100).alias("value"), F.min("sk_pedido").alias("_first")
+        percent_of_flags("flg_atraso").alias("value"), F.min("sk_pedido").alias("_first")
     )
     return _ranked(months, F.asc("_first")).select("position", "label", "value")
 
@@ -114,7 +114,7 @@ def monthly_breach_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame
         F.min(month_label("dt_compra")).alias("label"),
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("flg_atraso") == 1).alias("late"),
-        round_half_even(F.avg("flg_atraso"), 1, 100).alias("value"),
+        percent_of_flags("flg_atraso").alias("value"),
     ).select("year", "month", "label", "orders", "late", "value")
 
 
@@ -361,7 +361,7 @@ def carrier_scorecard_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rec = _reconciled(spark, data_dir)
     gap = F.when(_gap_both(), freight_gap("vlr_custo_frete_real", "vlr_frete_pago"))
-    name = F.lower(F.regexp_replace(F.regexp_replace("razao_social", r"^\s+|\s+$", ""), r"\s+", " "))
+    name = normalize_text("razao_social")
     agg = rec.groupBy(name.alias("carrier_name")).agg(
         F.count_distinct("razao_social").alias("name_variants"),
         F.count(F.lit(1)).alias("orders"),

@@ -60,13 +60,19 @@ def checkpoint_root(spark: SparkSession, default: str | None = None) -> str:
     return root.rstrip("/")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Hadoop resolves it; the same whatever the current directory of a URI's reader."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString().rstrip("/")
+
+
 def dataset_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     """Stable output folder of ``job`` for the input tables in ``data_dir``.
 
     The same input always maps to the same folder, so a rerun replaces the
     earlier output instead of adding to it.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified_path(spark, data_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/fretewise/{tag}/{job}"
 
 

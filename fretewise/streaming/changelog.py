@@ -16,7 +16,6 @@ whole history.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +35,8 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files:
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if os.path.isdir(path):
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(stored).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 

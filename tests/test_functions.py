@@ -67,3 +67,28 @@ def test_state_to_region_ignores_case_and_padding(spark):
     mapping = {"RS": 0, "SP": 1, "AM": 2, "PE": 3}
     df = spark.createDataFrame([(" sp ",), ("RS",), ("pe",), ("GO",), (None,)], "s string")
     assert [r[0] for r in df.select(state_to_region("s", mapping)).collect()] == [1, 0, 3, None, None]
+
+
+def test_percentages_round_from_the_exact_ratio(spark):
+    from fretewise.functions.columns import percent_of_flags
+
+    for late, total, expected in ((23, 80, 28.8), (49, 80, 61.2), (0, 3, 0.0), (2, 3, 66.7), (1, 1, 100.0)):
+        rows = spark.range(total).selectExpr(f"cast(id < {late} as int) as flag")
+        assert rows.agg(percent_of_flags("flag").alias("p")).first().p == expected
+    assert spark.range(0).selectExpr("1 as flag").agg(percent_of_flags("flag").alias("p")).first().p is None
+
+
+def test_line_breaks_and_other_white_space(spark):
+    from fretewise.functions.columns import normalize_text, order_number, parse_iso_date
+
+    row = spark.createDataFrame([("2024-05-01\n", "PED-00001\n", "\u00a0Rota\u00a0 Sul\t")], "d string, k string, n string")
+    got = row.select(parse_iso_date("d").alias("d"), order_number("k").alias("k"), normalize_text("n").alias("n")).first()
+    assert (got.d, got.k, got.n) == (None, None, "rota sul")
+
+
+def test_exactly_n_duplicates_among_null_and_empty_text(spark):
+    from fretewise.operators.faults import inject_duplicates
+
+    rows = spark.createDataFrame([("a", None), ("a", ""), ("b", None), ("b", "")], "x string, y string")
+    for n in range(5):
+        assert inject_duplicates(rows, n).where("copy_no = 2").count() == n

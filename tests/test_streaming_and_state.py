@@ -36,16 +36,23 @@ def test_latest_report_stream_over_many_files_and_batches(spark, sf001, scratch_
 def test_order_state_resumes_after_a_partial_run(spark, sf001, scratch_dir):
     folder = os.path.join(scratch_dir, "state")
     oms, tms = read_oms(spark, sf001), read_tms(spark, sf001)
-    cut = F.lit("2024-05-01").cast("timestamp_ntz")
-    partial = incremental.OrderStateLoader(
-        spark, oms.where(F.col("ingested_at") < cut), tms.where(F.col("received_at") < cut), folder, days_per_commit=7)
-    partial.run()
-    resumed = incremental.OrderStateLoader(spark, oms, tms, folder, days_per_commit=7).run()
-    oneshot = incremental.OrderStateLoader(spark, oms, tms, os.path.join(scratch_dir, "oneshot"),
-                                           days_per_commit=10_000).run()
+    cut = F.lit("2024-05-01 12:00:00").cast("timestamp_ntz")  # midday: both days around it get rows later
+    incremental.OrderStateLoader(
+        spark, oms.where(F.col("ingested_at") < cut), tms.where(F.col("received_at") < cut), folder).run()
+    resumed = incremental.OrderStateLoader(spark, oms, tms, folder).run()
+    oneshot = incremental.OrderStateLoader(spark, oms, tms, os.path.join(scratch_dir, "oneshot")).run()
     assert resumed.exceptAll(oneshot).count() == 0 and oneshot.exceptAll(resumed).count() == 0
-    rerun = incremental.OrderStateLoader(spark, oms, tms, folder, days_per_commit=7).run()
-    assert rerun.exceptAll(oneshot).count() == 0 and rerun.count() == oneshot.count()
+    again = incremental.OrderStateLoader(spark, oms, tms, folder)
+    assert again.recorded() == again.present() and again.run().count() == oneshot.count()
+
+
+def test_streams_read_a_folder_table_by_uri(spark, sf001, scratch_dir):
+    feed = os.path.join(scratch_dir, "feeds")
+    for name in ("oms_orders", "tms_deliveries", "state_regions", "kpi_goals"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(feed, f"{name}.parquet"))
+    by_path = streams.latest_report_table(spark, streams.maintain_latest_reports(spark, feed, os.path.join(scratch_dir, "a")))
+    by_uri = streams.latest_report_table(spark, streams.maintain_latest_reports(spark, f"file:{feed}", os.path.join(scratch_dir, "b")))
+    assert by_uri.count() == by_path.count() > 0 and by_uri.exceptAll(by_path).count() == 0
 
 
 def test_change_log_snapshots_give_the_same_current_rows(spark, scratch_dir):
