@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from fretewise.llm.shingles import shingle_hashes
 from fretewise.llm.tables import read_corpus_table
@@ -95,6 +95,32 @@ def distinct_shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([distinct(from_text(v.as_py())) for v in values], pa.float64())
 
 
+COMPARED = StructType([
+    StructField("fingerprint", StringType()), StructField("edited_fingerprint", StringType()),
+    StructField("near_edited", DoubleType()), StructField("near_next", DoubleType()),
+])
+
+
+@F.arrow_udf(COMPARED)
+def compared(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Fingerprints of a text and its edited version, and the text's likeness to that and to the next text.
+
+    Rows come sorted, so the next text's sketch is mostly the one that the
+    following row needs for its own.
+    """
+    held: tuple[str | None, np.ndarray] = (None, np.empty(0, np.uint64))
+    for batch in batches:
+        rows = []
+        for text, edited, after in zip(*batch):
+            text, after = text.as_py(), after.as_py()
+            own = held[1] if text == held[0] else sketch(text)
+            other, held = sketch(edited.as_py()), (after, sketch(after))
+            rows.append((to_text(own), to_text(other), likeness(own, other), likeness(own, held[1])))
+        columns = list(zip(*rows)) or [()] * 4
+        kinds = [pa.string(), pa.string(), pa.float64(), pa.float64()]
+        yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], COMPARED.names)
+
+
 def merged_fingerprints(parts: DataFrame, by: str, column: str = "fingerprint", spread: int = 64) -> DataFrame:
     """One fingerprint for each ``by``; a group's parts merge in ``spread`` shares first, however large it is."""
     def union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,11 +175,6 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("text").alias("fingerprint"),
-        fingerprint("edited").alias("edited_fingerprint"),
-        fingerprint("next_text").alias("next_fingerprint"),
+        compared("text", "edited", "next_text").alias("found"),
     )
-    return marked.withColumns({
-        "near_edited": resemblance_of("fingerprint", "edited_fingerprint"),
-        "near_next": resemblance_of("fingerprint", "next_fingerprint"),
-    }).drop("next_fingerprint")
+    return marked.select("doc_id", "n_chars", "edited_sha256", "found.*")

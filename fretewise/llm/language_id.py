@@ -33,7 +33,7 @@ UNKNOWN = "und"
 STRETCH = 40
 #: Probability of a letter that no piece covers: the same in every language, so it speaks for none.
 STRAY = 1e-7
-WORDS = 150_000
+WORDS = 400_000
 
 
 @lru_cache(maxsize=2)
@@ -54,26 +54,30 @@ class LanguageModel:
     known: Memo[str, bytes] = field(default_factory=lambda: Memo(WORDS), repr=False)
 
     def __post_init__(self) -> None:
-        self.rows = dict(zip(self.pieces, self.chances))
+        self.rows = dict(zip(self.pieces, self.chances.tolist()))
         self.longest = max(map(len, self.pieces), default=1)
 
     def __reduce__(self):
         return LanguageModel, (self.languages, self.pieces, self.chances)
 
-    def forward(self, word: str) -> np.ndarray:
-        """Row ``i``: the summed probability of all segmentations of the first ``i`` characters."""
-        sums = np.zeros((len(word) + 1, len(self.languages)))
-        sums[0] = 1
-        rows, longest = self.rows, self.longest
+    def forward(self, word: str) -> list[list[float]]:
+        """Row ``i``: the summed probability of all segmentations of the first ``i`` characters, in each language."""
+        sums = [[1.0] * len(self.languages)]
+        find, longest = self.rows.get, self.longest
         for end in range(1, len(word) + 1):
-            total = sums[end - 1] * STRAY
+            total = [s * STRAY for s in sums[-1]]
             for start in range(max(0, end - longest), end):
-                chance = rows.get(word[start:end])
+                chance = find(word[start:end])
                 if chance is not None:
-                    total = total + sums[start] * chance
-            sums[end] = total
+                    total = [t + s * c for t, s, c in zip(total, sums[start], chance)]
+            sums.append(total)
         return sums
 
+    def only(self, language: str) -> LanguageModel:
+        """The model of one language alone."""
+        at = self.languages.index(language)
+        return LanguageModel((language,), self.pieces, self.chances[:, at:at + 1])
+
     def word_score(self, word: str) -> bytes:
         """Log probabilities of a word in every language, as the bytes of an array."""
         found = self.known.young.get(word) or self.known.find(word)
@@ -94,17 +98,16 @@ class LanguageModel:
         best = int(scores.argmax())
         return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
 
-    def expected(self, word: str, language: int) -> dict[str, float]:
-        """How often each piece occurs in ``word`` on average over its segmentations, by their probability."""
-        ahead = self.forward(word)[:, language]
-        size, behind, found = len(word), np.zeros(len(word) + 1), {}
-        behind[size] = 1
+    def expected(self, word: str) -> dict[str, float]:
+        """How often each piece occurs in ``word`` on average over its segmentations in the first language."""
+        ahead = [row[0] for row in self.forward(word)]
+        size, behind, found = len(word), [0.0] * len(word) + [1.0], {}
         for start in range(size - 1, -1, -1):
             behind[start] = behind[start + 1] * STRAY
             for end in range(start + 1, min(size, start + self.longest) + 1):
                 chance = self.rows.get(word[start:end])
                 if chance is not None:
-                    here = chance[language] * behind[end]
+                    here = chance[0] * behind[end]
                     behind[start] += here
                     piece = word[start:end]
                     found[piece] = found.get(piece, 0) + ahead[start] * here / ahead[size]
@@ -112,7 +115,7 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, model_path: str, text: str = "text", lang: str = "lang",
-                    max_documents: int = 8_000, rounds: int = 2) -> LanguageModel:
+                    max_documents: int = 4_000, rounds: int = 2) -> LanguageModel:
     """Fit piece probabilities for every value of ``lang``.
 
     At most about ``max_documents`` documents, drawn by a hash of their text,
@@ -136,9 +139,10 @@ def reestimated(model: LanguageModel, counts: DataFrame) -> LanguageModel:
     """One round: expected piece counts over all words, then smoothed towards their mean over the languages."""
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[str, str], float] = {}
+        alone = {lang: model.only(lang) for lang in model.languages}
         for batch in batches:
             for lang, word, count in zip(*(c.to_pylist() for c in batch.columns)):
-                for piece, n in model.expected("▁" + word[:STRETCH - 1], model.languages.index(lang)).items():
+                for piece, n in alone[lang].expected("▁" + word[:STRETCH - 1]).items():
                     sums[lang, piece] = sums.get((lang, piece), 0) + n * count
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.string()), pa.array(sums.values(), pa.float64())],

@@ -47,7 +47,7 @@ STATEMENTS = (
     ("creative_commons", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced without the prior written permission of the publisher."),
 )
-FEATURES = 1 << 16
+FEATURES = 1 << 14
 #: Share of a statement's word pairs that a paragraph of its family has at least.
 CONFIRMED = 0.5
 FOUND = pa.list_(pa.struct([("family", pa.string()), ("paragraph", pa.int32()), ("probability", pa.float64()), ("match", pa.float64())]))

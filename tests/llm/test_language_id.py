@@ -21,7 +21,7 @@ def test_forward_sums_every_segmentation():
             chance = chance * (model.rows.get(piece, np.zeros(2)) + (STRAY if len(piece) == 1 else 0))
         total += chance
     assert np.allclose(model.forward(word)[-1], total)
-    expected = model.expected("▁ab", 0)
+    expected = model.only("x").expected("▁ab")
     assert np.isclose(sum(n * len(p) for p, n in expected.items()), 3, atol=1e-5)
 
 
