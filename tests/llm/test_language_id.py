@@ -18,7 +18,7 @@ def test_forward_sums_every_segmentation():
         chance = np.ones(2)
         for start, end in zip([0] + ends, ends):
             piece = word[start:end]
-            chance = chance * (model.rows.get(piece, np.zeros(2)) + (STRAY if len(piece) == 1 else 0))
+            chance = chance * (np.array(model.rows.get(piece, (0, 0))) + (STRAY if len(piece) == 1 else 0))
         total += chance
     assert np.allclose(model.forward(word)[-1], total)
     expected = model.only("x").expected("▁ab")
