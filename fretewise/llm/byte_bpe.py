@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.bpe import SPLIT, Vocabulary, read_vocabulary, vocabulary_of
-from fretewise.llm.memo import Memo
+from fretewise.llm.memo import Memo, take_over
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
 #: Memoised states and pre-tokens in a Python worker; beyond these they are forgotten and computed again.
-STATES, PIECES = 250_000, 450_000
+STATES, PIECES = 200_000, 300_000
 
 #: Bytes at the end of a pre-token that are read without making arcs.
 SHORT = 64
@@ -139,6 +139,10 @@ class Encoder:
         pieces = SPLIT.findall(text) if len(text) < LONG else (match[0] for match in SPLIT.finditer(text))
         return np.frombuffer(b"".join([young(piece) or self.piece(piece) for piece in pieces]), np.int32)
 
+    def forget(self) -> None:
+        self.transducer.reset()
+        self.known = Memo(PIECES)
+
     def piece(self, piece: str) -> bytes:
         ids = self.known.find(piece)
         if ids is None:
@@ -207,7 +211,7 @@ def bpe_encoder(vocabulary: bytes) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = encoder_of(vocabulary)
+        encoder = take_over(encoder_of(vocabulary))
         return by_slice(lambda texts: id_lists([encoder.encode(t.as_py() or "") for t in texts]), batches)
 
     return encode
@@ -233,7 +237,7 @@ def bpe_round_trip(vocabulary: bytes) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("struct<ids: array<int>, text: string>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, tokens = encoder_of(vocabulary), vocabulary_of(vocabulary).tokens
+        encoder, tokens = take_over(encoder_of(vocabulary)), vocabulary_of(vocabulary).tokens
 
         def convert(texts: pa.Array) -> pa.Array:
             ids = id_lists([encoder.encode(t.as_py() or "") for t in texts])

@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretewise.llm.memo import Memo
+from fretewise.llm.memo import Memo, take_over
 from fretewise.llm.tables import read_corpus_table, staged, tokenizer_file
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -33,7 +33,7 @@ UNKNOWN = "und"
 STRETCH = 40
 #: Probability of a letter that no piece covers: the same in every language, so it speaks for none.
 STRAY = 1e-7
-WORDS = 400_000
+WORDS = 300_000
 
 
 @lru_cache(maxsize=2)
@@ -60,6 +60,9 @@ class LanguageModel:
     def __reduce__(self):
         return LanguageModel, (self.languages, self.pieces, self.chances)
 
+    def forget(self) -> None:
+        self.known = Memo(WORDS)
+
     def forward(self, word: str) -> list[list[float]]:
         """Row ``i``: the summed probability of all segmentations of the first ``i`` characters, in each language."""
         sums = [[1.0] * len(self.languages)]
@@ -164,8 +167,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", out
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = take_over(shared.value)
         for texts in batches:
-            found = [shared.value.predict(t.as_py()) for t in texts]
+            found = [known.predict(t.as_py()) for t in texts]
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Generic, TypeVar
 
-K, V = TypeVar("K"), TypeVar("V")
+K, V, T = TypeVar("K"), TypeVar("V"), TypeVar("T")
 
 
 class Memo(Generic[K, V]):
@@ -31,3 +31,19 @@ class Memo(Generic[K, V]):
         if len(self.young) >= self.size:
             self.old, self.young = self.young, {}
         self.young[key] = value
+
+
+IN_USE: list = []
+
+
+def take_over(user: T) -> T:
+    """Make ``user`` the one whose memos a Python worker keeps.
+
+    Workers outlive their tasks, so without this the memos of every operator
+    that ever ran in one would add up.  The one before is told to ``forget``.
+    """
+    if IN_USE and IN_USE[0] is not user:
+        IN_USE.pop().forget()
+    if not IN_USE:
+        IN_USE.append(user)
+    return user

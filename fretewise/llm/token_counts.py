@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.bpe import SPLIT, Vocabulary, read_vocabulary, vocabulary_of
-from fretewise.llm.memo import Memo
+from fretewise.llm.memo import Memo, take_over
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
 #: Memoised pre-tokens in a Python worker; beyond these they are forgotten and counted again.
@@ -58,6 +58,9 @@ class TokenCounter:
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.known: Memo[str, int] = Memo(PIECES)
 
+    def forget(self) -> None:
+        self.known = Memo(PIECES)
+
     def parts(self, text: str) -> Iterator[tuple[str, bool]]:
         """``text`` cut at special strings, each part with whether it is one."""
         at = 0
@@ -141,7 +144,7 @@ def over_texts(vocabulary: bytes, kind: str, of: Callable[[TokenCounter, str], o
 
     @F.arrow_udf(kind)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = counter_of(vocabulary)
+        counter = take_over(counter_of(vocabulary))
         for texts in batches:
             yield pa.array([of(counter, t.as_py() or "") for t in texts], pa.list_(pa.int32()) if kind == "array<int>" else pa.int64())
 
