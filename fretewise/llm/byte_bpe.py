@@ -28,7 +28,7 @@ from fretewise.llm.memo import Memo, take_over
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
 #: Memoised states and pre-tokens in a Python worker; beyond these they are forgotten and computed again.
-STATES, PIECES = 200_000, 300_000
+STATES, PIECES = 200_000, 400_000
 
 #: Bytes at the end of a pre-token that are read without making arcs.
 SHORT = 64
