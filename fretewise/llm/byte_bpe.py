@@ -28,7 +28,9 @@ from fretewise.llm.memo import Memo, take_over
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
 #: Memoised states and pre-tokens in a Python worker; beyond these they are forgotten and computed again.
-STATES, PIECES = 200_000, 400_000
+STATES, PIECES = 120_000, 400_000
+#: Marks of arcs met once, a byte each (a prime number spreads them).  Where two arcs share one, the second is made at once.
+MARKS = 4_194_301
 
 #: Bytes at the end of a pre-token that are read without making arcs.
 SHORT = 64
@@ -61,7 +63,7 @@ class Transducer:
         self.number = {self.states[0]: 0}
         self.arcs: dict[int, tuple[tuple[int, ...], int]] = {}
         self.pairs: dict[int, bool] = {}
-        self.met: set[int] = set()
+        self.met = bytearray(MARKS)
 
     def read(self, last: int, hypotheses: Iterable[tuple], data: Iterable[int]) -> Iterable[tuple]:
         """What more bytes leave of the hypotheses and add to them."""
@@ -109,15 +111,16 @@ class Transducer:
         Else the few bytes left are read with the hypotheses themselves: most
         rare words come once, and their arcs would never be used.
         """
-        if len(self.states) > STATES or len(self.pairs) + len(self.met) > 4 * STATES:
+        if len(self.states) > STATES or len(self.pairs) > 4 * STATES:
             self.reset()
         ids: list[int] = []
         state, known = 0, self.arcs.get
         for at, byte in enumerate(piece):
             found = known(state * 256 + byte)
             if found is None:
-                if len(piece) - at <= SHORT and state * 256 + byte not in self.met:
-                    self.met.add(state * 256 + byte)
+                mark = (state * 256 + byte) % MARKS
+                if len(piece) - at <= SHORT and not self.met[mark]:
+                    self.met[mark] = 1
                     reached = self.read(*self.states[state], piece[at:])
                     return [*ids, *next(pending for pending, node in reached if node == 0)]
                 found = self.arc(state, byte)

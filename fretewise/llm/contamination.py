@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fretewise.llm.memo import take_over
 from fretewise.llm.tables import read_corpus_table
 
 #: A to Z become lower case, the other separators a space; bytes of non-ASCII characters stay.
@@ -128,6 +129,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     @F.arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        take_over()
         finder = finder_of(items, window)
         kind = pa.struct([
             ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.components import connected_components
+from fretewise.llm.memo import take_over
 from fretewise.llm.packed import counts_elsewhere
 from fretewise.llm.shingles import mixed, shingle_hashes
 from fretewise.llm.tables import read_corpus_table, staged
@@ -151,6 +152,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
 
     @F.arrow_udf("struct<set_key: long, n: long>")
     def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        take_over()
         for texts in batches:
             sets = [(set_key(s), len(s)) for s in (shingle_hashes(t.as_py(), size) for t in texts)]
             yield pa.StructArray.from_arrays([pa.array([k for k, _ in sets], pa.int64()), pa.array([n for _, n in sets], pa.int64())], ["set_key", "n"])

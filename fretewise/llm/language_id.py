@@ -141,6 +141,7 @@ def learn_languages(labelled: DataFrame, model_path: str, text: str = "text", la
 def reestimated(model: LanguageModel, counts: DataFrame) -> LanguageModel:
     """One round: expected piece counts over all words, then smoothed towards their mean over the languages."""
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        take_over(model)
         sums: dict[tuple[str, str], float] = {}
         alone = {lang: model.only(lang) for lang in model.languages}
         for batch in batches:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import Generic, TypeVar
 
+import pyarrow as pa
+
 K, V, T = TypeVar("K"), TypeVar("V"), TypeVar("T")
 
 
@@ -36,14 +38,16 @@ class Memo(Generic[K, V]):
 IN_USE: list = []
 
 
-def take_over(user: T) -> T:
-    """Make ``user`` the one whose memos a Python worker keeps.
+def take_over(user: T = None) -> T:
+    """Make ``user`` the one whose memos a Python worker keeps; without one it keeps none.
 
     Workers outlive their tasks, so without this the memos of every operator
-    that ever ran in one would add up.  The one before is told to ``forget``.
+    that ever ran in one would add up.  The one before is told to ``forget``,
+    and what Arrow holds of earlier batches goes back to the system.
     """
     if IN_USE and IN_USE[0] is not user:
         IN_USE.pop().forget()
-    if not IN_USE:
+    pa.default_memory_pool().release_unused()
+    if not IN_USE and user is not None:
         IN_USE.append(user)
     return user

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fretewise.llm.memo import take_over
+
 #: Documents that a task packs at once.
 PACK = 500
 NAMES, PACKED = ["bucket", "keys", "sizes", "tokens", "common", "settled"], \
@@ -137,6 +139,7 @@ def packed_tokens(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray
     buckets = buckets_of(docs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        take_over()
         for batch in batches:
             for start in range(0, len(batch), PACK):
                 found = {k: t for k, t in tokens_of(*batch.slice(start, PACK).columns).items() if len(t)}
