@@ -183,6 +183,11 @@ def tree_shapes(spark: SparkSession, model: DelayModel) -> DataFrame:
     return spark.createDataFrame(rows, "tree int, node_count int, depth int")
 
 
+def order_risks(model: PipelineModel, facts: DataFrame) -> DataFrame:
+    """Each fact's keys and its probability of lateness as ``risk``."""
+    return score(model, facts).select("sk_pedido", "id_pedido_oms", "sk_transportadora", F.col("p_late").alias("risk"))
+
+
 def risk_scores(model: DelayModel, facts: DataFrame) -> DataFrame:
     """Probability of lateness for every fact, ranked 1..N by risk descending, ties by key ascending.
 
@@ -190,7 +195,7 @@ def risk_scores(model: DelayModel, facts: DataFrame) -> DataFrame:
     numbering buckets are (exact risk, range of ``sk_pedido``): a heavily
     repeated risk value is spread over many tasks.
     """
-    scored = score(model.model, facts).select("sk_pedido", "id_pedido_oms", "sk_transportadora", F.col("p_late").alias("risk"))
+    scored = order_risks(model.model, facts)
     bounds = facts.agg(F.min("sk_pedido"), F.max("sk_pedido")).first()
     lo, hi = (bounds[0] or 0), (bounds[1] or 0)
     bucket = [-F.coalesce(F.col("risk"), F.lit(-1.0)), range_bucket("sk_pedido", lo, hi, default_buckets(facts))]

@@ -9,7 +9,8 @@ saved beside the published star schema for later scoring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fretewise.config import MODEL_FEATURES, MODEL_TARGET
@@ -20,14 +21,19 @@ from fretewise.ml.delay_model import (
     feature_vectors,
     fit_delay_model,
     importances_of,
+    order_risks,
     report_of,
     risk_scores,
     score,
     stratified_split,
     tree_shapes,
 )
+from fretewise.operators.joins import lookup
+from fretewise.plans.dashboard import payload_of
 from fretewise.plans.etl import pipeline
+from fretewise.plans.reports import check_targets, kpi_values_of
 from fretewise.session import dataset_folder
+from fretewise.sources.feeds import read_table
 
 REGION_FEATURE = "regiao_pedido"
 
@@ -49,7 +55,9 @@ def _fit(spark: SparkSession, data_dir: str, p, with_region: bool) -> DelayModel
     name = "delay_model_region" if with_region else "delay_model"
     split = p.stage_once("split", lambda: stratified_split(p.fact_detail))
     model = fit_delay_model(split, features)
-    model.model.write().overwrite().save(dataset_folder(spark, data_dir, name))
+    folder = dataset_folder(spark, data_dir, name)
+    model.model.write().overwrite().save(f"{folder}/forest")
+    p.carriers.select("id_transportadora", "sk_transportadora").write.mode("overwrite").parquet(f"{folder}/carriers")
     model.predictions = p.stage_once(f"{name}_predictions", lambda: model.predictions)
     return model
 
@@ -154,8 +162,47 @@ def delay_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_orders(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The k facts most likely to breach the SLA."""
-    return delay_risk_scores(spark, data_dir).where(F.col("rank") <= k)
+    """The k facts most likely to breach the SLA; only these k are ranked."""
+    risks = order_risks(delay_model(spark, data_dir).model, pipeline(spark, data_dir).facts)
+    order = [F.desc_nulls_last("risk"), F.col("sk_pedido")]
+    top = risks.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def late_f1_of(model: DelayModel) -> float | None:
+    """F1 of the late class on the held-out facts."""
+    row = report_of(confusion_of(model.predictions)).where(F.col("row_name") == "1").select("f1").first()
+    return row and row.f1
+
+
+def goal_check_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI goals checked with the fitted forest's late-class F1 among them."""
+    f1 = late_f1_of(delay_model(spark, data_dir))
+    return check_targets(kpi_values_of(pipeline(spark, data_dir).facts, f1), read_table(spark, data_dir, "kpi_goals"))
+
+
+def dashboard_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard document with the fitted forest's F1 and feature weights filled in."""
+    p, model = pipeline(spark, data_dir), delay_model(spark, data_dir)
+    return p.stage_once("dashboard_with_model", lambda: payload_of(
+        p.facts, p.base, late_f1_of(model), importances_of(spark, model)))
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Late probability of every order of ``data_dir`` by a forest saved earlier.
+
+    ``model_dir`` is the folder that training wrote, by default the one of
+    the same tables (trained first if need be).  Carriers get the keys they
+    had in training, so a carrier that is new since then shifts no other;
+    it has key 0 itself.
+    """
+    if model_dir is None:
+        delay_model(spark, data_dir)
+        model_dir = dataset_folder(spark, data_dir, "delay_model")
+    orders = pipeline(spark, data_dir).fact_detail.drop("sk_transportadora")
+    keyed = lookup(orders, spark.read.parquet(f"{model_dir}/carriers"), "id_transportadora", ["sk_transportadora"])
+    scored = order_risks(PipelineModel.load(f"{model_dir}/forest"), keyed.fillna(0, ["sk_transportadora"]))
+    return scored.select("sk_pedido", "id_pedido_oms", "risk")
 
 
 def delay_risk_by_carrier_region(spark: SparkSession, data_dir: str) -> DataFrame:

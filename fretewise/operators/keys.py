@@ -96,9 +96,7 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], bucket: Col
     names = [f"_bkt{i}" for i in range(len(buckets))]
     tagged = df.withColumns(dict(zip(names, buckets)))
     sizes = tagged.groupBy(*parts, *names).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*parts).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*[F.col(c).alias(f"_o_{c}") for c in parts + names],
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = rows_before(sizes, parts, names).select(*[F.col(c).alias(f"_o_{c}") for c in parts + names], "_off")
     if max_broadcast_rows and len(names) == 1 and not parts:
         offsets = F.broadcast(offsets)
     elif fits_offsets(offsets, max_broadcast_rows):
@@ -110,6 +108,25 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], bucket: Col
     return numbered.select(name, *df.columns)
 
 
+def rows_before(sizes: DataFrame, parts: list[str], names: list[str]) -> DataFrame:
+    """``sizes`` with ``_off``: the summed ``_n`` of all buckets before each one, per ``parts`` group.
+
+    Composite buckets are summed level by level: first over the values of
+    the leading columns, then within each of them, so no task sees more than
+    the distinct leading values or the buckets of one of them.
+    """
+    *leading, last = names
+    within = Window.partitionBy(*parts, *leading).orderBy(last).rowsBetween(Window.unboundedPreceding, -1)
+    counted = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    if not leading:
+        return counted
+    keys = parts + leading
+    above = rows_before(sizes.groupBy(*keys).agg(F.sum("_n").alias("_n")), parts, leading).select(
+        *[F.col(c).alias(f"_a_{c}") for c in keys], F.col("_off").alias("_above"))
+    same = [F.col(c).eqNullSafe(F.col(f"_a_{c}")) for c in keys]
+    return counted.join(above, same).withColumn("_off", F.col("_off") + F.col("_above")).select(*sizes.columns, "_off")
+
+
 def fits_offsets(offsets: DataFrame, max_rows: int) -> bool:
     """Whether the offset table is small enough to broadcast (checked by counting at most max_rows + 1 rows)."""
     return max_rows > 0 and offsets.limit(max_rows + 1).count() <= max_rows

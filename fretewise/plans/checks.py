@@ -25,61 +25,14 @@ from fretewise.operators.joins import fits_broadcast
 from fretewise.operators.keys import default_buckets, hex_bucket, range_bucket, surrogate_key
 from fretewise.operators.quality import exclude_test_records, null_counts
 from fretewise.operators.sequences import change_segments
+from fretewise.plans.audit import in_one_row, metrics
 from fretewise.plans.etl import RECONCILED_COLUMNS, pipeline
 from fretewise.sources.feeds import read_oms, read_table, read_tms, table_path
 
 
-def _metrics(df: DataFrame, **exprs) -> tuple[DataFrame, list[str]]:
-    """One aggregate row turned into (metric, value) rows, with the metric names."""
-    row = df.agg(*[e.cast("long").alias(k) for k, e in exprs.items()])
-    stack = ", ".join(f"'{k}', {k}" for k in exprs)
-    return row.selectExpr(f"stack({len(exprs)}, {stack}) AS (metric, value)"), list(exprs)
-
-
-def etl_audit(spark: SparkSession, data_dir: str, test_key: str = TEST_ORDER_KEY) -> DataFrame:
+def etl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, removed, unmatched and imputed, dimension and fact sizes, and the late split."""
-    p = pipeline(spark, data_dir)
-    rec = p.reconciled_detail
-    one = F.lit(1)
-    parts = [
-        _metrics(p.oms_raw, oms_rows=F.count(one),
-                 test_rows=F.count_if(F.col("id_pedido_oms").eqNullSafe(F.lit(test_key)))),
-        _metrics(p.tms_raw, tms_rows=F.count(one)),
-        _metrics(p.latest, _groups=F.count(one), null_dates_before_join=F.count_if(F.col("dt_entrega_efetiva").isNull())),
-        _metrics(rec, null_dates_after_join=F.count_if(F.col("imputado") == 1),
-                 null_dates_after_imputation=F.count_if(F.col("dt_entrega_efetiva").isNull()),
-                 unmatched_orders=F.count_if(F.col("cod_pedido_entrega").isNull()), facts=F.count(one),
-                 on_time=F.count_if(F.col("flg_atraso") == 0), late=F.count_if(F.col("flg_atraso") == 1)),
-        _metrics(orphan_keys(p.latest.select("cod_pedido_entrega"), p.oms_raw, test_key), orphan_reports=F.count(one)),
-        _metrics(p.customers, customers=F.count(one)),
-        _metrics(p.carriers, carriers=F.count(one)),
-    ]
-    wide = _fold(parts).withColumn("tms_removed", F.col("tms_rows") - F.col("_groups"))
-    names = ["oms_rows", "test_rows", "tms_rows", "tms_removed", "null_dates_before_join", "null_dates_after_join",
-             "null_dates_after_imputation", "orphan_reports", "unmatched_orders", "customers", "carriers", "facts",
-             "on_time", "late"]
-    stack = ", ".join(f"'{k}', `{k}`" for k in names)
-    return wide.selectExpr(f"stack({len(names)}, {stack}) AS (metric, value)")
-
-
-def orphan_keys(keys: DataFrame, oms_raw: DataFrame, test_key: str = TEST_ORDER_KEY) -> DataFrame:
-    """Distinct non-null report keys equal to no non-test sales order key (exact text)."""
-    sales = exclude_test_records(oms_raw, "id_pedido_oms", test_key).select(F.col("id_pedido_oms").alias("_k"))
-    distinct = keys.where(F.col("cod_pedido_entrega").isNotNull()).distinct()
-    return distinct.join(sales, distinct["cod_pedido_entrega"] == sales["_k"], "left_anti")
-
-
-def _fold(parts: list[tuple[DataFrame, list[str]]]) -> DataFrame:
-    """Union (metric, value) rows and pivot them into one wide row.
-
-    The metric names are listed for the pivot, so Spark does not run a
-    separate job to discover them.
-    """
-    names = [n for _, part_names in parts for n in part_names]
-    out = parts[0][0]
-    for part, _ in parts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy().pivot("metric", names).agg(F.first("value"))
+    return pipeline(spark, data_dir).audit
 
 
 def feed_quality_checks(spark: SparkSession, data_dir: str, test_key: str = TEST_ORDER_KEY) -> DataFrame:
@@ -93,19 +46,19 @@ def feed_quality_checks(spark: SparkSession, data_dir: str, test_key: str = TEST
     by_key = tms_raw.groupBy("cod_pedido_entrega").agg(F.count(one).alias("n"))
     sales = exclude_test_records(oms_raw, "id_pedido_oms", test_key).select(F.col("id_pedido_oms").alias("_k"))
     orphans = by_key.join(sales, by_key["cod_pedido_entrega"] == sales["_k"], "left_anti")
-    wide = _fold([
-        _metrics(oms_raw, oms_rows=F.count(one),
+    wide = in_one_row([
+        metrics(oms_raw, oms_rows=F.count(one),
                  oms_test_record=F.count_if(F.col("id_pedido_oms").eqNullSafe(F.lit(test_key))),
                  oms_bad_date=F.count_if(parsed_oms.isNull() & F.col("dt_compra").isNotNull()),
                  oms_missing_date=F.count_if(F.col("dt_compra").isNull())),
-        _metrics(per_order, oms_repeated_order=F.coalesce(F.sum(F.col("n") - 1), F.lit(0))),
-        _metrics(tms_raw, tms_rows=F.count(one),
+        metrics(per_order, oms_repeated_order=F.coalesce(F.sum(F.col("n") - 1), F.lit(0))),
+        metrics(tms_raw, tms_rows=F.count(one),
                  tms_bad_date=F.count_if(parse_iso_date("dt_entrega_efetiva").isNull()
                                          & F.col("dt_entrega_efetiva").isNotNull()),
                  tms_missing_date=F.count_if(F.col("dt_entrega_efetiva").isNull())),
-        _metrics(copies, tms_exact_copy=F.coalesce(F.sum(F.col("n") - 1), F.lit(0))),
-        _metrics(by_key, tms_groups=F.count(one)),
-        _metrics(orphans, tms_orphan=F.coalesce(F.sum("n"), F.lit(0))),
+        metrics(copies, tms_exact_copy=F.coalesce(F.sum(F.col("n") - 1), F.lit(0))),
+        metrics(by_key, tms_groups=F.count(one)),
+        metrics(orphans, tms_orphan=F.coalesce(F.sum("n"), F.lit(0))),
     ])
     checks = [("oms", "test_record"), ("oms", "repeated_order"), ("oms", "bad_date"), ("oms", "missing_date"),
               ("tms", "exact_copy"), ("tms", "superseded"), ("tms", "bad_date"), ("tms", "missing_date"),

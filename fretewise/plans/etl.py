@@ -29,6 +29,7 @@ from fretewise.functions.columns import late_flag, lead_time_days, month_label
 from fretewise.operators.joins import lookup
 from fretewise.operators.keys import default_buckets, range_bucket, surrogate_key, with_quantile_bucket
 from fretewise.operators.quality import exclude_test_records, impute_delivery_date, keep_first, keep_last
+from fretewise.plans.audit import audit_of
 from fretewise.session import dataset_folder, fresh_folder
 from fretewise.sources.feeds import ingest_oms, ingest_tms, read_oms, read_table, read_tms
 
@@ -257,15 +258,20 @@ class DeliveryPipeline:
         """Reporting base: facts with customer region, region name, carrier name and month label."""
         return reporting_base_from(self.facts, self.customers, self.carriers, self.region_names)
 
+    @property
+    def audit(self) -> DataFrame:
+        """Audit figures of this run, counted once."""
+        return self.stage_once("etl_audit", lambda: audit_of(self))
+
     def publish(self, out_dir: str) -> dict[str, str]:
-        """Write dim_cliente, dim_transportadora and fato_pedidos under ``out_dir``, replacing earlier output.
+        """Write both dimensions, the facts and the run's audit figures under ``out_dir``, replacing earlier output.
 
         Each table is written whole with overwrite, so a rerun after a stop
-        leaves the same three tables and never doubles rows.
+        leaves the same tables and never doubles rows.
         """
         paths = {}
         for name, df in (("dim_cliente", self.customers), ("dim_transportadora", self.carriers),
-                         ("fato_pedidos", self.facts)):
+                         ("fato_pedidos", self.facts), ("etl_audit", self.audit)):
             paths[name] = f"{out_dir.rstrip('/')}/{name}"
             df.write.mode("overwrite").parquet(paths[name])
         return paths
@@ -368,7 +374,7 @@ def carrier_dimension_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole ETL run: publish the three star-schema tables and return the fact table.
+    """Whole ETL run: publish the star schema with its audit figures and return the fact table.
 
     ``out_dir`` defaults to a stable folder per input under the session's
     checkpoint folder, so a rerun replaces the earlier tables.

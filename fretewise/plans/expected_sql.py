@@ -477,3 +477,16 @@ SELECT id_transportadora, regiao_destino, count(*) AS orders, count(*) FILTER (W
        100.0 * count(*) FILTER (WHERE flg_atraso = 1) / count(*) AS breach_pct, avg(lead_time_dias) AS mean_lead_time
 FROM rec GROUP BY 1, 2
 """
+
+CARRIER_COST_TREND_MONTHLY_SQL = STAR_SCHEMA_CTES + f"""
+SELECT id_transportadora, date_trunc('month', dt_compra)::DATE AS month_start, count(*) AS orders,
+       count({_GAP}) AS cost_orders, sum({_GAP})::DECIMAL(22,2) AS total_gap, avg({_GAP})::DOUBLE AS mean_gap
+FROM rec WHERE dt_compra IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_REPORT_SHARE_BY_DAY_SQL = STAR_SCHEMA_CTES + """
+SELECT received_at::DATE AS received_on, razao_social, count(*) AS reports,
+       count(*) FILTER (WHERE date_diff('day', dt_entrega_efetiva, received_at::DATE) > 7) AS late_reports,
+       100.0 * count(*) FILTER (WHERE date_diff('day', dt_entrega_efetiva, received_at::DATE) > 7) / count(*) AS late_pct
+FROM tms WHERE received_at IS NOT NULL AND dt_entrega_efetiva IS NOT NULL GROUP BY 1, 2
+"""

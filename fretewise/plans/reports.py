@@ -401,3 +401,29 @@ def region_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile(_reconciled(spark, data_dir), "id_transportadora", "regiao_destino").select(
         "id_transportadora", "regiao_destino", "orders", "late", "breach_pct", "mean_lead_time"
     )
+
+
+def carrier_cost_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight gap per carrier code and month of purchase, to see whether subsidies grow with volume."""
+    rec = _reconciled(spark, data_dir).where(F.col("dt_compra").isNotNull())
+    gap = F.when(_gap_both(), freight_gap("vlr_custo_frete_real", "vlr_frete_pago"))
+    month = F.trunc("dt_compra", "month").alias("month_start")
+    return rec.groupBy("id_transportadora", month).agg(
+        F.count(F.lit(1)).alias("orders"), F.count(gap).alias("cost_orders"),
+        F.sum(gap).cast("decimal(22,2)").alias("total_gap"), F.avg(gap.cast("double")).alias("mean_gap"),
+    )
+
+
+def late_report_share_by_day(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
+    """Per arrival day and carrier name, the share of reports that came over ``late_days`` days after delivery.
+
+    Sizes the quarantine of late reports. Reports without an arrival time or
+    a readable delivery date are left out.
+    """
+    reports = pipeline(spark, data_dir).tms.where(F.col("received_at").isNotNull() & F.col("dt_entrega_efetiva").isNotNull())
+    day = F.to_date("received_at")
+    late = F.count_if(F.datediff(day, "dt_entrega_efetiva") > late_days)
+    return reports.groupBy(day.alias("received_on"), "razao_social").agg(
+        F.count(F.lit(1)).alias("reports"), late.alias("late_reports"),
+        (late * 100.0 / F.count(F.lit(1))).cast("double").alias("late_pct"),
+    )

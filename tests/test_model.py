@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from fretewise.ml import jobs as ml
 from fretewise.ml.delay_model import class_quotas, confusion_of, report_of
+from fretewise.plans import etl
 
 
 def test_class_quotas_are_exact_and_give_spare_rows_to_the_lower_label():
@@ -60,3 +61,29 @@ def test_forest_invariants(spark, sf001):
 def test_region_feature_reaches_the_business_goal(spark, sf001):
     row = ml.delay_model_with_region(spark, sf001).first()
     assert row.late_f1 >= 0.80
+
+
+def test_saved_model_scores_as_the_fitted_one(spark, sf001):
+    fitted = {r.sk_pedido: r.risk for r in ml.delay_risk_scores(spark, sf001).collect()}
+    loaded = {r.sk_pedido: r.risk for r in ml.score_with_saved_model(spark, sf001).collect()}
+    assert loaded == fitted
+
+
+def test_top_orders_are_the_head_of_the_full_ranking(spark, sf001):
+    ranked = ml.delay_risk_scores(spark, sf001)
+    assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, ranked.count() + 1))
+    head = {tuple(r) for r in ranked.where("rank <= 100").collect()}
+    assert {tuple(r) for r in ml.top_risk_orders(spark, sf001).select(ranked.columns).collect()} == head
+
+
+def test_model_figures_reach_goals_and_dashboard(spark, sf001):
+    goals = {r.kpi: r for r in ml.goal_check_with_model(spark, sf001).collect()}
+    assert goals["late_class_f1"].value is not None and goals["late_class_f1"].met is not None
+    document = ml.dashboard_with_model(spark, sf001).first()
+    assert document.kpis.f1Score == goals["late_class_f1"].value and len(document.features) == 3
+
+
+def test_etl_run_stores_its_audit(spark, sf001, tmp_path):
+    etl.star_schema_etl(spark, sf001, str(tmp_path))
+    stored = {r.metric: r.value for r in spark.read.parquet(f"{tmp_path}/etl_audit").collect()}
+    assert stored["facts"] == spark.read.parquet(f"{tmp_path}/fato_pedidos").count()
