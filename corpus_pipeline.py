@@ -52,9 +52,9 @@ def secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; smaller memos than by default, as the stages before have grown the executors."""
     vocabulary = read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return encode_texts(docs, vocabulary).select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    return encode_texts(docs, vocabulary, states=30_000, pieces=300_000).select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
 STAGES = [

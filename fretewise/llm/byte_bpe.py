@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.bpe import SPLIT, Vocabulary, read_vocabulary, vocabulary_of
-from fretewise.llm.memo import Memo, take_over
+from fretewise.llm.memo import Memo, using
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
 #: Memoised states and pre-tokens in a Python worker; beyond these they are forgotten and computed again.
@@ -54,7 +54,8 @@ class Transducer:
     of what has been read.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, most_states: int = STATES):
+        self.most_states = most_states
         self.tables = vocabulary.child, vocabulary.token_at, vocabulary.inner, vocabulary.fits
         self.reset()
 
@@ -111,7 +112,7 @@ class Transducer:
         Else the few bytes left are read with the hypotheses themselves: most
         rare words come once, and their arcs would never be used.
         """
-        if len(self.states) > STATES or len(self.pairs) > 4 * STATES:
+        if len(self.states) > self.most_states or len(self.pairs) > 4 * self.most_states:
             self.reset()
         ids: list[int] = []
         state, known = 0, self.arcs.get
@@ -133,9 +134,9 @@ class Transducer:
 class Encoder:
     """Whole texts to ids: every match of the split pattern goes through the transducer, repeated ones once."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.transducer = Transducer(vocabulary)
-        self.known: Memo[str, bytes] = Memo(PIECES)
+    def __init__(self, vocabulary: Vocabulary, states: int = STATES, pieces: int = PIECES):
+        self.transducer = Transducer(vocabulary, states)
+        self.known: Memo[str, bytes] = Memo(pieces)
 
     def encode(self, text: str) -> np.ndarray:
         young = self.known.young.get
@@ -144,7 +145,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.transducer.reset()
-        self.known = Memo(PIECES)
+        self.known = Memo(self.known.size)
 
     def piece(self, piece: str) -> bytes:
         ids = self.known.find(piece)
@@ -193,8 +194,8 @@ def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], step: int = 4096
 
 
 @lru_cache(maxsize=2)
-def encoder_of(content: bytes) -> Encoder:
-    return Encoder(vocabulary_of(content))
+def encoder_of(content: bytes, states: int = STATES, pieces: int = PIECES) -> Encoder:
+    return Encoder(vocabulary_of(content), states, pieces)
 
 
 def id_lists(lists: list[np.ndarray]) -> pa.Array:
@@ -209,13 +210,16 @@ def by_slice(convert: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array
             yield convert(batch.slice(start, rows))
 
 
-def bpe_encoder(vocabulary: bytes) -> Callable[[Column | str], Column]:
-    """A column function: text to ``array<int>`` of token ids, special tokens read as plain text."""
+def bpe_encoder(vocabulary: bytes, states: int = STATES, pieces: int = PIECES) -> Callable[[Column | str], Column]:
+    """A column function: text to ``array<int>`` of token ids, special tokens read as plain text.
+
+    ``states`` and ``pieces`` bound what a Python worker memoises.
+    """
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = take_over(encoder_of(vocabulary))
-        return by_slice(lambda texts: id_lists([encoder.encode(t.as_py() or "") for t in texts]), batches)
+        encoder = encoder_of(vocabulary, states, pieces)
+        return using(encoder, by_slice(lambda texts: id_lists([encoder.encode(t.as_py() or "") for t in texts]), batches))
 
     return encode
 
@@ -240,20 +244,21 @@ def bpe_round_trip(vocabulary: bytes) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("struct<ids: array<int>, text: string>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, tokens = take_over(encoder_of(vocabulary)), vocabulary_of(vocabulary).tokens
+        encoder, tokens = encoder_of(vocabulary), vocabulary_of(vocabulary).tokens
 
         def convert(texts: pa.Array) -> pa.Array:
             ids = id_lists([encoder.encode(t.as_py() or "") for t in texts])
             return pa.StructArray.from_arrays([ids, decoded(ids, tokens)], ["ids", "text"])
 
-        return by_slice(convert, batches)
+        return using(encoder, by_slice(convert, batches))
 
     return there_and_back
 
 
-def encode_texts(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "token_ids",
+                 states: int = STATES, pieces: int = PIECES) -> DataFrame:
     """``docs`` with the token ids of ``text``; a column of the name ``ids`` is replaced."""
-    return docs.withColumn(ids, bpe_encoder(vocabulary)(F.col(text)))
+    return docs.withColumn(ids, bpe_encoder(vocabulary, states, pieces)(F.col(text)))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:

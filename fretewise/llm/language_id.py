@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretewise.llm.memo import Memo, take_over
+from fretewise.llm.memo import Memo, take_over, using
 from fretewise.llm.tables import read_corpus_table, staged, tokenizer_file
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -141,7 +141,7 @@ def learn_languages(labelled: DataFrame, model_path: str, text: str = "text", la
 def reestimated(model: LanguageModel, counts: DataFrame) -> LanguageModel:
     """One round: expected piece counts over all words, then smoothed towards their mean over the languages."""
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        take_over(model)
+        take_over()
         sums: dict[tuple[str, str], float] = {}
         alone = {lang: model.only(lang) for lang in model.languages}
         for batch in batches:
@@ -168,12 +168,15 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", out
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = take_over(shared.value)
-        for texts in batches:
+        known = shared.value
+
+        def answers(texts: pa.Array) -> pa.Array:
             found = [known.predict(t.as_py()) for t in texts]
-            yield pa.StructArray.from_arrays(
+            return pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 
+        return using(known, map(answers, batches))
+
     return docs.withColumn(out, predict(F.col(text)))
 
 

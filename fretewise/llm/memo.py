@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
 from typing import Generic, TypeVar
 
 import pyarrow as pa
@@ -35,19 +37,52 @@ class Memo(Generic[K, V]):
         self.young[key] = value
 
 
-IN_USE: list = []
+#: Seconds without a task after which a Python worker forgets its memos.
+IDLE = 1.0
 
 
-def take_over(user: T = None) -> T:
-    """Make ``user`` the one whose memos a Python worker keeps; without one it keeps none.
+class Keeper:
+    """Whose memos a Python worker keeps.
 
     Workers outlive their tasks, so without this the memos of every operator
-    that ever ran in one would add up.  The one before is told to ``forget``,
-    and what Arrow holds of earlier batches goes back to the system.
+    that ever ran in one would add up, also while Spark works on its own.
     """
-    if IN_USE and IN_USE[0] is not user:
-        IN_USE.pop().forget()
-    pa.default_memory_pool().release_unused()
-    if not IN_USE and user is not None:
-        IN_USE.append(user)
-    return user
+
+    def __init__(self) -> None:
+        self.lock, self.user, self.alarm = threading.Lock(), None, None
+
+    def hand_over(self, user: object | None, alarm: threading.Timer | None = None) -> None:
+        """Let the one before ``forget``; a call by an ``alarm`` counts only if no task came since it was set."""
+        with self.lock:
+            if alarm is not self.alarm and alarm is not None:
+                return
+            self.alarm = None
+            if self.user is not None and self.user is not user:
+                self.user.forget()
+            self.user = user
+            pa.default_memory_pool().release_unused()
+
+    def rest(self) -> None:
+        """A task has ended: set the alarm."""
+        alarm = threading.Timer(IDLE, lambda: self.hand_over(None, alarm))
+        alarm.daemon = True
+        with self.lock:
+            self.alarm = alarm
+        alarm.start()
+
+
+KEEPER = Keeper()
+
+
+def take_over() -> None:
+    """Free what earlier tasks keep in this worker; for operators without memos."""
+    KEEPER.hand_over(None)
+
+
+def using(user: object, results: Iterator[T]) -> Iterator[T]:
+    """The ``results`` of a task that reads and fills the memos of ``user``."""
+    KEEPER.hand_over(user)
+    try:
+        yield from results
+    finally:
+        KEEPER.rest()

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.llm.bpe import SPLIT, Vocabulary, read_vocabulary, vocabulary_of
-from fretewise.llm.memo import Memo, take_over
+from fretewise.llm.memo import Memo, using
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
 #: Memoised pre-tokens in a Python worker; beyond these they are forgotten and counted again.
@@ -144,9 +144,9 @@ def over_texts(vocabulary: bytes, kind: str, of: Callable[[TokenCounter, str], o
 
     @F.arrow_udf(kind)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = take_over(counter_of(vocabulary))
-        for texts in batches:
-            yield pa.array([of(counter, t.as_py() or "") for t in texts], pa.list_(pa.int32()) if kind == "array<int>" else pa.int64())
+        counter = counter_of(vocabulary)
+        result = pa.list_(pa.int32()) if kind == "array<int>" else pa.int64()
+        return using(counter, (pa.array([of(counter, t.as_py() or "") for t in texts], result) for texts in batches))
 
     return run
 
