@@ -45,11 +45,12 @@ STATEMENTS = (
     ("creative_commons", "Licensed under CC BY-NC 4.0."),
     ("creative_commons", "This work is licensed under CC BY-SA 4.0."),
     ("creative_commons", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("proprietary", "All rights reserved."),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced without the prior written permission of the publisher."),
 )
 FEATURES = 1 << 14
-#: Share of a statement's word pairs that a paragraph of its family has at least.
-CONFIRMED = 0.5
+#: Share of a statement's word pairs that a paragraph of its family has at least, and their least number.
+CONFIRMED, LEAST_PAIRS = 0.5, 2
 FOUND = pa.list_(pa.struct([("family", pa.string()), ("paragraph", pa.int32()), ("probability", pa.float64()), ("match", pa.float64())]))
 
 
@@ -107,7 +108,7 @@ class LicenceModel:
                 continue
             chances = self.probabilities(line)
             best = int(chances.argmax())
-            match = max((float(np.isin(own, pairs).mean()) for family, own in STATEMENT_PAIRS if family == self.families[best]), default=0.0)
+            match = matched(pairs, self.families[best])
             if best and chances[best] >= self.least and match >= CONFIRMED:
                 found.append({"family": self.families[best], "paragraph": number, "probability": float(chances[best]), "match": match})
         return found
@@ -117,6 +118,12 @@ STATEMENT_PAIRS = [(family, np.unique(runs_of(word_hashes(plain(text)), 2))) for
 PAIRS = np.unique(np.concatenate([pairs for _, pairs in STATEMENT_PAIRS]))
 
 
+def matched(pairs: np.ndarray, family: str) -> float:
+    """The largest share of a statement's word pairs found among ``pairs``; one pair alone, like ``all rights``, is no match."""
+    shared = [np.isin(own, pairs) for name, own in STATEMENT_PAIRS if name == family]
+    return max((float(x.mean()) for x in shared if x.sum() >= LEAST_PAIRS), default=0.0)
+
+
 def examples(others: Sequence[str], copies: int, seed: int) -> list[tuple[str, str]]:
     """Statements with words left out and other text around them, and the other paragraphs as they are."""
     rnd, made = random.Random(seed), [("none", text) for text in others]

@@ -4,19 +4,21 @@ import re
 
 from fretewise.llm.licences import document_licences, learn_licences, with_licences
 
-LINES = {"MIT License": "mit", "Apache License": "apache", "GNU General": "gpl", "CC BY": "creative_commons"}
+LINES = {"MIT License": "mit", "Apache License": "apache", "GNU General": "gpl", "CC BY": "creative_commons",
+         "All rights reserved.": "proprietary"}
 
 
 def test_odd_rows(spark, sf001):
     corpus = spark.read.parquet(f"{sf001}/documents.parquet")
     texts = [None, "", "\n\n", "The general public likes a license plate.", "a b\nReleased under the MIT License.\nc",
              "licensed under the apache license version 2.0", "x " * 50_000 + "\nReleased under the BSD 3-Clause License.",
-             "Licensed under the MIT license.\nLicensed under the MIT license."]
+             "Licensed under the MIT license.\nLicensed under the MIT license.", "a b\nAll rights reserved.", "We respect all rights of our readers."]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, licences int")
     model = learn_licences(corpus)
     got = {r.doc_id: [(x.family, x.paragraph) for x in r.licences] for r in with_licences(docs, model).collect()}
     assert [got[i] for i in range(4)] == [[]] * 4
     assert got[4] == [("mit", 1)] and got[5] == [("apache", 0)] and got[6] == [("bsd", 1)] and len(got[7]) == 2
+    assert got[8] == [("proprietary", 1)] and got[9] == []
     assert with_licences(docs.limit(0), learn_licences(corpus.limit(0))).count() == 0
 
 
