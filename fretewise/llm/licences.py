@@ -2,18 +2,20 @@
 
 A paragraph (a line of text) is described by its word runs of one to three
 words.  A multinomial logistic regression, sparse in these, gives it a licence
-family or none.  Families below a confidence that hardly any paragraph
-without a licence reaches count as unknown, and what remains must also share
-word pairs with a known statement of that family.
+family or none.  A family counts above a confidence that hardly any paragraph
+without a licence reaches, if the paragraph also shares word pairs with a known
+statement of that family.  Any other paragraph that the model takes for a
+licence statement, such as one of a licence not listed here, is ``unknown``.
 
 The model learns from the statements below, shortened and set into other
-text, and from a bounded sample of paragraphs.  Null and empty texts have no
-paragraphs and no licence.
+text, from sentences that only mention licences, and from a bounded sample of
+paragraphs.  Null and empty texts have no paragraphs and no licence.
 """
 
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Iterator
@@ -25,10 +27,11 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretewise.llm.shingles import BASE, mixed, word_hashes
+from fretewise.llm.shingles import BASE, SPACE, mixed, word_hashes
 from fretewise.llm.tables import read_corpus_table
 
-#: Usual statements of each licence family.
+UNKNOWN = "unknown"
+#: Usual statements of each licence family, and of licences outside them.
 STATEMENTS = (
     ("mit", "Released under the MIT License."),
     ("mit", "Licensed under the MIT license. See LICENSE for details."),
@@ -47,7 +50,26 @@ STATEMENTS = (
     ("creative_commons", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("proprietary", "All rights reserved."),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced without the prior written permission of the publisher."),
+    (UNKNOWN, "This software is provided under the Example License."),
+    (UNKNOWN, "Distributed under the terms of the Example Public Licence, version 1.2."),
+    (UNKNOWN, "SPDX-License-Identifier: Example"),
+    (UNKNOWN, "Released into the public domain."),
 )
+#: Sentences with words of licence statements that state none.
+MENTIONS = (
+    "A driving license is needed to rent a car.",
+    "The restaurant lost its liquor licence last year.",
+    "The fee for a fishing license rose again.",
+    "She asked for permission to leave the room.",
+    "The general rules apply to the public and to this work.",
+    "They reserved a table and paid for it free of charge.",
+    "We respect all rights of our readers.",
+    "Under the terms of the contract he was free to leave.",
+    "The court spoke about copyright and the rights of authors.",
+    "You may not use this road in winter.",
+)
+#: Sampled paragraphs with such words may state a licence, so nothing is learned from them.
+DOUBTFUL = re.compile(r"(?i)licen[sc]|copyright|copyleft|rights reserved|public domain|creative commons|\bcc[ -]by|redistribut|permission")
 FEATURES = 1 << 14
 #: Share of a statement's word pairs that a paragraph of its family has at least, and their least number.
 CONFIRMED, LEAST_PAIRS = 0.5, 2
@@ -71,51 +93,58 @@ def runs_of(words: np.ndarray, size: int) -> np.ndarray:
         return mixed(total)
 
 
-def features_of(text: str) -> np.ndarray:
-    """The distinct places in the feature vector that a paragraph sets."""
-    words = word_hashes(plain(text))
-    return np.unique(np.concatenate([runs_of(words, n) for n in (1, 2, 3)]) % np.uint64(FEATURES)).astype(np.int64)
+def features_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places in the feature vector that each paragraph sets: paragraph numbers and places."""
+    data = plain(text)
+    codes, words = np.frombuffer(data, np.uint8), word_hashes(data)
+    inside = np.concatenate([[False], ~SPACE[codes]])
+    line = np.searchsorted(np.flatnonzero(codes == 0x0A), np.flatnonzero(inside[1:] & ~inside[:-1]))
+    found = []
+    for n in (1, 2, 3):
+        first, last = line[:max(0, len(line) - n + 1)], line[n - 1:]
+        places = (runs_of(words, n) % np.uint64(FEATURES)).astype(np.int64)
+        found.append((first * FEATURES + places)[first == last])
+    every = np.sort(np.concatenate(found))
+    return np.divmod(every[np.diff(every, prepend=-1) != 0], FEATURES)
 
 
 @dataclass
 class LicenceModel:
-    """Weights by family (the first is ``none``), and the probability from which a family counts."""
+    """Weights by family (the first is ``none``), and the probabilities from which a family, and any licence at all, count."""
 
     families: tuple[str, ...]
     weights: np.ndarray
     bias: np.ndarray
     least: float = 0.5
+    least_any: float = 0.5
 
     def probabilities(self, text: str) -> np.ndarray:
-        scores = self.weights[features_of(text)].sum(0) + self.bias
-        scores = np.exp(scores - scores.max())
-        return scores / scores.sum()
+        """One row for each paragraph, one column for each family."""
+        line, place = features_of(text)
+        count = text.count("\n") + 1
+        scores = np.stack([np.bincount(line, own[place], count) for own in self.weights.T], 1) + self.bias
+        scores = np.exp(scores - scores.max(1, keepdims=True))
+        return scores / scores.sum(1, keepdims=True)
 
     def find(self, text: str | None) -> list[dict]:
-        """Licence statements of a text, by paragraph.
-
-        Only paragraphs with a word pair of some statement are scored: no
-        other could be confirmed.
-        """
-        data = plain(text or "")
-        words = word_hashes(data)
-        if not np.isin(runs_of(words, 2), PAIRS).any():
+        """Licence statements of a text, by paragraph."""
+        if not text:
             return []
-        found = []
-        for number, line in enumerate((text or "").split("\n")):
-            pairs = runs_of(word_hashes(plain(line)), 2)
-            if not np.isin(pairs, PAIRS).any():
-                continue
-            chances = self.probabilities(line)
-            best = int(chances.argmax())
-            match = matched(pairs, self.families[best])
-            if best and chances[best] >= self.least and match >= CONFIRMED:
-                found.append({"family": self.families[best], "paragraph": number, "probability": float(chances[best]), "match": match})
+        chances = self.probabilities(text)
+        stated = np.flatnonzero((chances[:, 1:].max(1) >= self.least) | (1 - chances[:, 0] >= self.least_any))
+        lines, found = text.split("\n") if len(stated) else [], []
+        for number in stated.tolist():
+            own = chances[number]
+            best = int(own[1:].argmax()) + 1
+            match = matched(runs_of(word_hashes(plain(lines[number])), 2), self.families[best])
+            if own[best] >= self.least and match >= CONFIRMED:
+                found.append({"family": self.families[best], "paragraph": number, "probability": float(own[best]), "match": match})
+            elif 1 - own[0] >= self.least_any:
+                found.append({"family": UNKNOWN, "paragraph": number, "probability": float(1 - own[0]), "match": match})
         return found
 
 
 STATEMENT_PAIRS = [(family, np.unique(runs_of(word_hashes(plain(text)), 2))) for family, text in STATEMENTS]
-PAIRS = np.unique(np.concatenate([pairs for _, pairs in STATEMENT_PAIRS]))
 
 
 def matched(pairs: np.ndarray, family: str) -> float:
@@ -125,9 +154,13 @@ def matched(pairs: np.ndarray, family: str) -> float:
 
 
 def examples(others: Sequence[str], copies: int, seed: int) -> list[tuple[str, str]]:
-    """Statements with words left out and other text around them, and the other paragraphs as they are."""
+    """Statements and mentions with words left out and other text around them, and the other paragraphs as they are.
+
+    As many empty paragraphs keep text without any known word from counting as a licence.
+    """
     rnd, made = random.Random(seed), [("none", text) for text in others]
-    for family, text in STATEMENTS:
+    made += [("none", "")] * (copies * len(STATEMENTS))
+    for family, text in (*STATEMENTS, *(("none", text) for text in MENTIONS)):
         for _ in range(copies):
             words = [w for w in text.split() if rnd.random() > 0.08]
             around = rnd.choice(others or [""]).split()[:rnd.randrange(8)]
@@ -142,18 +175,17 @@ def learn_licences(docs: DataFrame, text: str = "text", max_paragraphs: int = 3_
     share = min(1.0, max_paragraphs / max(1, total))
     drawn = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
     lines = [r[0] for r in drawn.select(F.element_at(F.split(text, "\n"), 1)).where(F.octet_length(text) > 0).limit(2 * max_paragraphs).collect()]
-    others = sorted(x[:2_000] for x in lines if not np.isin(runs_of(word_hashes(plain(x)), 2), PAIRS).any())
+    others = sorted(x[:2_000] for x in lines if not DOUBTFUL.search(x))
     learned, kept = examples(others[::2], copies, 1), examples(others[1::2], copies, 2)
     families = ("none", *dict.fromkeys(family for family, _ in STATEMENTS))
-    rows = [(float(families.index(f)), SparseVector(FEATURES, [(int(i), 1.0) for i in features_of(t)])) for f, t in learned]
+    rows = [(float(families.index(f)), SparseVector(FEATURES, [(int(i), 1.0) for i in features_of(t)[1]])) for f, t in learned]
     fitted = LogisticRegression(family="multinomial", regParam=0.001, maxIter=40, standardization=False).fit(
         spark.createDataFrame(rows, ["label", "features"]).repartition(4))
     weights, bias = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
-    if len(bias) < len(families) or not others:  # a class without examples has no weights
-        weights, bias = np.pad(weights, ((0, 0), (0, len(families) - len(bias)))), np.pad(bias, (0, len(families) - len(bias)))
     model = LicenceModel(families, np.ascontiguousarray(weights), bias)
-    unknown = [float(model.probabilities(t)[1:].max()) for f, t in kept if f == "none"]
-    model.least = min(0.9, max(0.5, float(np.quantile(unknown, 0.999)))) if unknown else 0.5
+    unstated = np.array([model.probabilities(t)[0] for f, t in kept if f == "none"])
+    model.least = min(0.9, max(0.5, float(np.quantile(unstated[:, 1:].max(1), 0.999))))
+    model.least_any = min(0.9, max(0.5, float(np.quantile(1 - unstated[:, 0], 0.999))))
     return model
 
 
@@ -170,10 +202,13 @@ def with_licences(docs: DataFrame, model: LicenceModel, text: str = "text", out:
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence families stated in every document, with the place and probability of the surest statement."""
+    """Licence families stated in every document, with the place and probability of the surest statement.
+
+    A statement of a known family comes before any ``unknown`` one.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     surest = F.element_at(F.array_sort(F.transform("licences", lambda x: F.struct(
-        (-x["probability"]).alias("order"), x["paragraph"].alias("paragraph"), x["family"].alias("family")))), 1)
+        (x["family"] == UNKNOWN).alias("unlisted"), (-x["probability"]).alias("order"), x["paragraph"].alias("paragraph"), x["family"].alias("family")))), 1)
     found = with_licences(docs, learn_licences(docs)).withColumn("surest", F.when(F.size("licences") > 0, surest))
     return found.select(
         "doc_id",

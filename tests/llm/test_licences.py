@@ -22,6 +22,17 @@ def test_odd_rows(spark, sf001):
     assert with_licences(docs.limit(0), learn_licences(corpus.limit(0))).count() == 0
 
 
+def test_unlisted_licences_are_unknown(spark, sf001, scratch_dir):
+    texts = ["a b\nLicensed under the Eclipse Public License 2.0", "Distributed under the terms of the Artistic License 2.0.",
+             "Licensed under the Eclipse Public License 2.0\nReleased under the MIT License.", "He lost his driving license last year.",
+             "Under the terms of the contract he was free to leave."]
+    corpus = spark.read.parquet(f"{sf001}/documents.parquet")
+    corpus.unionByName(spark.createDataFrame([(9000 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"), True).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id - 9000: (r.family, r.families, r.n_statements, r.paragraph) for r in document_licences(spark, scratch_dir).where("doc_id >= 9000").collect()}
+    assert got == {0: ("unknown", "unknown", 1, 1), 1: ("unknown", "unknown", 1, 0), 2: ("mit", "mit,unknown", 2, 1),
+                   3: ("none", "", 0, None), 4: ("none", "", 0, None)}
+
+
 def test_lines_of_a_table(spark, sf01):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
     right = stated = wrong = 0
