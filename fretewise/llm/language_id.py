@@ -34,6 +34,8 @@ STRETCH = 40
 #: Probability of a letter that no piece covers: the same in every language, so it speaks for none.
 STRAY = 1e-7
 WORDS = 300_000
+#: Texts are dealt over so many places by their hash; a sample takes the first ones.
+PLACES = 1 << 48
 
 
 @lru_cache(maxsize=2)
@@ -118,16 +120,21 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, model_path: str, text: str = "text", lang: str = "lang",
-                    max_documents: int = 4_000, rounds: int = 2) -> LanguageModel:
+                    max_documents: int = 4_000, rounds: int = 2, least_documents: int = 200) -> LanguageModel:
     """Fit piece probabilities for every value of ``lang``.
 
-    At most about ``max_documents`` documents, drawn by a hash of their text,
-    are read for it; the result that reaches the driver has one number for
-    each piece and language.
+    About ``max_documents`` documents, drawn by a hash of their text, are read
+    for it, and more of rare languages: about ``least_documents`` of each, or all
+    that it has.  The result that reaches the driver has one number for each
+    piece and language.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    share = min(1.0, max_documents / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = rows.withColumn("place", F.pmod(F.xxhash64("text"), F.lit(PLACES)))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()
+    total = sum(r.n for r in sizes)
+    # The first place counts in any case: texts that are all alike share one, which may lie beyond the others' bound.
+    bounds = [(r.lang, max(r.first, int(PLACES * min(1.0, max(max_documents / total, least_documents / r.n))))) for r in sizes]
+    drawn = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(bounds, "lang string, bound long")), "lang").where("place <= bound")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counts = staged(drawn.select("lang", words.alias("word")).groupBy("lang", "word").count(), "language-words")
     languages = tuple(sorted(r.lang for r in counts.select("lang").distinct().collect()))

@@ -38,6 +38,14 @@ def test_odd_rows(spark):
     assert {r.language.lang for r in none} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    many = spark.range(3000).selectExpr("concat('the cat and the dog ', id) text", "'en' lang")
+    alike = spark.range(500).selectExpr("'le chat et le chien' text", "'fr' lang")
+    rare = spark.createDataFrame([("der Hund und die Katze", "de")], "text string, lang string")
+    model = learn_languages(many.union(alike).union(rare), tokenizer_file("piece_bpe_32k.model"), max_documents=10, least_documents=5)
+    assert model.languages == ("de", "en", "fr") and model.predict("die Katze und der Hund")[0] == "de"
+
+
 def test_held_out_accuracy(spark, sf01):
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
     rows = document_languages(spark, sf01).collect()
