@@ -38,6 +38,12 @@ WORDS = 300_000
 PLACES = 1 << 48
 
 
+def stretches(word: str) -> list[str]:
+    """A word with its start marked, in parts of at most ``STRETCH`` characters."""
+    marked = "▁" + word
+    return [marked[i:i + STRETCH] for i in range(0, len(marked), STRETCH)]
+
+
 @lru_cache(maxsize=2)
 def pieces_of(path: str) -> tuple[str, ...]:
     """The pieces made of letters in a sentencepiece model, with ``▁`` for the start of a word."""
@@ -87,9 +93,7 @@ class LanguageModel:
         """Log probabilities of a word in every language, as the bytes of an array."""
         found = self.known.young.get(word) or self.known.find(word)
         if found is None:
-            marked = "▁" + word
-            cuts = range(0, len(marked), STRETCH)
-            found = sum(np.log(self.forward(marked[i:i + STRETCH])[-1]) for i in cuts).tobytes()
+            found = sum(np.log(self.forward(part)[-1]) for part in stretches(word)).tobytes()
             if len(word) <= STRETCH:
                 self.known.put(word, found)
         return found
@@ -153,8 +157,9 @@ def reestimated(model: LanguageModel, counts: DataFrame) -> LanguageModel:
         alone = {lang: model.only(lang) for lang in model.languages}
         for batch in batches:
             for lang, word, count in zip(*(c.to_pylist() for c in batch.columns)):
-                for piece, n in alone[lang].expected("▁" + word[:STRETCH - 1]).items():
-                    sums[lang, piece] = sums.get((lang, piece), 0) + n * count
+                for part in stretches(word):
+                    for piece, n in alone[lang].expected(part).items():
+                        sums[lang, piece] = sums.get((lang, piece), 0) + n * count
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.string()), pa.array(sums.values(), pa.float64())],
             ["lang", "piece", "n"])

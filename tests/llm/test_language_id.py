@@ -46,6 +46,12 @@ def test_rare_languages_are_learned_from_a_large_table(spark):
     assert model.languages == ("de", "en", "fr") and model.predict("die Katze und der Hund")[0] == "de"
 
 
+def test_long_words_are_learned_to_their_end(spark):
+    known = spark.createDataFrame([("a" * 39 + "katze" * 30, "de"), ("a" * 39 + "chien" * 30, "fr")], "text string, lang string")
+    model = learn_languages(known, tokenizer_file("piece_bpe_32k.model"))
+    assert model.predict("katze")[0] == "de" and model.predict("chien")[0] == "fr"
+
+
 def test_held_out_accuracy(spark, sf01):
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
     rows = document_languages(spark, sf01).collect()
