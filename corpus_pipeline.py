@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fretewise.llm.bpe import read_vocabulary
 from fretewise.llm.byte_bpe import encode_texts
 from fretewise.llm.contamination import benchmark_passages
-from fretewise.llm.jaccard_join import near_duplicate_components
+from fretewise.llm.jaccard_join import near_duplicate_rows
 from fretewise.llm.language_id import UNKNOWN, learn_languages, with_language
 from fretewise.llm.secrets import find_secrets, without_secrets
 from fretewise.llm.tables import read_corpus_table, staged, tokenizer_file
@@ -32,10 +32,9 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies the document with the smallest id; a repeated row stays once."""
-    groups = near_duplicate_components(docs)
-    leaves = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(leaves, "doc_id", "left_anti").select(docs.columns)
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    copies = near_duplicate_rows(docs).where("is_copy").select("doc_id", F.col("text_hash").alias("_text")).distinct()
+    kept = docs.withColumn("_text", F.xxhash64("text")).join(copies, ["doc_id", "_text"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ different texts is lost, and no list of all pairs is ever made.
 
 Texts without words have no shingles and link with nothing.  Rows with a null
 id keep their number of shingles and have no component; rows that repeat an
-id are all kept, and share a component if their texts do.  Sets are compared by
+id are all kept, and each text of an id has its own links.  Sets are compared by
 64-bit hashes of their shingles.
 """
 
@@ -45,7 +45,7 @@ from fretewise.operators.joins import fits_broadcast
 #: Documents in a group of the matrix, and queries that one task compares with a group.
 GROUP_SIZE, QUERIES = 2_048, 10_000
 
-#: Rows of two numbers that are sent to every task at most; more are joined by a shuffle.
+#: Rows of three numbers that are sent to every task at most; more are joined by a shuffle.
 MAX_BROADCAST = 1_000_000
 
 
@@ -135,8 +135,12 @@ def linked_sets(sets: DataFrame, share: int) -> DataFrame:
     return queries.union(members).groupBy("grp", "task").applyInArrow(lambda table: open_group(table, share), "a long, b long")
 
 
-def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, share: int = 80) -> DataFrame:
-    """For every row of ``docs``: ``key``, ``n_shingles``, and ``component_id``, the smallest key reachable by links."""
+def near_duplicate_rows(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, share: int = 80) -> DataFrame:
+    """For every row of ``docs``: ``key``, ``text_hash``, ``n_shingles``, ``component_id`` and ``is_copy``.
+
+    The first row of a component has the smallest key, and of that the text
+    with the smallest hash; all rows unlike it are copies.
+    """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     @F.arrow_udf("struct<set_key: long, n: long, least: long, tokens: array<long>>")
@@ -157,22 +161,33 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
             sets = [(set_key(s), len(s)) for s in (shingle_hashes(t.as_py(), size) for t in texts)]
             yield pa.StructArray.from_arrays([pa.array([k for k, _ in sets], pa.int64()), pa.array([n for _, n in sets], pa.int64())], ["set_key", "n"])
 
-    known = staged(rows.select("id", signature("text").alias("s")).select("id", "s.*"), "shingle-sets")
-    firsts = known.where("n > 0 and id is not null").groupBy("set_key", "n").agg(F.min("id").alias("eldest"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    known = staged(rows.select("id", "text_hash", signature("text").alias("s")).select("id", "text_hash", "s.*"), "shingle-sets")
+    firsts = known.where("n > 0 and id is not null").groupBy("set_key", "n").agg(F.min(F.struct("id", "text_hash")).alias("eldest"))
 
     shared = firsts.join(shared_shingles(rows, "text", size), F.col("set_key") == F.col("key"))
-    linkable = staged(shared.where(F.col("shared") * 100 >= F.col("n") * share).select("key", "eldest"), "linkable-sets")
+    linkable = staged(shared.where(F.col("shared") * 100 >= F.col("n") * share).select("key", "eldest.*"), "linkable-sets")
     if fits_broadcast(linkable, MAX_BROADCAST):
         linkable = F.broadcast(linkable)  # no shuffle of all texts for the few that can link
-    found = rows.join(linkable, rows.id == linkable.eldest).select("id", "key", sets_of("text").alias("s"))
-    sets = staged(found.where("key = s.set_key").select("id", "s.least", "s.tokens").dropDuplicates(["id"]), "linkable-shingles")
+    found = rows.join(linkable, ["id", "text_hash"]).select("key", sets_of("text").alias("s"))
+    sets = staged(found.where("key = s.set_key").select(F.col("key").alias("id"), "s.least", "s.tokens").dropDuplicates(["id"]), "linkable-shingles")
     components = connected_components(linked_sets(sets, share))
 
-    named = firsts.join(components, firsts.eldest == components.node, "left").select(
-        "set_key", F.coalesce("component", "eldest").alias("component"))
-    alone = known.where("n = 0 or id is null").select("id", "n", F.col("id").alias("component"))
-    joined = known.where("n > 0 and id is not null").join(named, "set_key").select("id", "n", "component")
-    return joined.union(alone).select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+    leaders = staged(firsts.join(components, F.col("set_key") == F.col("node")).groupBy("component").agg(F.min("eldest").alias("leader")), "component-leaders")
+    if fits_broadcast(leaders, MAX_BROADCAST):
+        leaders = F.broadcast(leaders)  # no shuffle by component, of which one may be very large
+    led = components.join(leaders, "component").select("node", "leader")
+    named = firsts.join(led, F.col("set_key") == F.col("node"), "left").select("set_key", F.coalesce("leader", "eldest").alias("leader"))
+    columns = [F.col("id").alias(key), "text_hash", F.col("n").alias("n_shingles")]
+    alone = known.where("n = 0 or id is null").select(*columns, F.col("id").alias("component_id"), F.lit(False).alias("is_copy"))
+    joined = known.where("n > 0 and id is not null").join(named, "set_key").select(
+        *columns, F.col("leader.id").alias("component_id"), (F.struct("id", "text_hash") != F.col("leader")).alias("is_copy"))
+    return joined.union(alone)
+
+
+def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, share: int = 80) -> DataFrame:
+    """For every row of ``docs``: ``key``, ``n_shingles``, and ``component_id``, the smallest key reachable by links."""
+    return near_duplicate_rows(docs, key, text, size, share).select(key, "n_shingles", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

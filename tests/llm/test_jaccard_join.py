@@ -62,6 +62,13 @@ def test_components_equal_brute_force_on_edited_copies(spark):
     assert near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def test_each_text_of_an_id_has_its_own_links(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (5, a + " end"), (5, b), (7, b + " end"), (5, c), (3, c + " end"), (8, c + " end of")]
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (3, 3), (5, 1), (5, 3), (5, 5), (7, 5), (8, 3)]
+
+
 def test_job_equals_brute_force_on_a_table(spark, sf01):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_documents(spark, sf01).collect()}

@@ -2,7 +2,7 @@
 
 import os
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, one_of_near_copies, run
 from fretewise.llm.bpe import read_vocabulary, vocabulary_of
 from fretewise.llm.byte_bpe import decode_stream
 from fretewise.llm.tables import tokenizer_file
@@ -24,6 +24,13 @@ def test_stages_take_effect_and_keep_clean_documents(spark, sf001, scratch_dir):
     assert len(got) == 2 and texts == {9001: clean, 9005: "the key was [secret] for that"}
 
 
+def test_a_copy_does_not_take_another_text_of_its_id_along(spark, sf001):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    docs = spark.createDataFrame([(1, a), (2, a + " end"), (2, b), (2, b + " end"), (2, b), (3, b), (None, a)], "doc_id long, text string")
+    kept = [(r.doc_id, r.text[0]) for r in one_of_near_copies(spark, docs, sf001).collect()]
+    assert sorted(kept, key=str) == [(1, "a"), (2, "b"), (None, "a")]
+
+
 def test_every_stage_takes_an_empty_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     for _, stage in STAGES:
