@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fretewise.llm.bpe import SPLIT, Vocabulary, read_vocabulary, vocabulary_of
 from fretewise.llm.memo import Memo, using
+from fretewise.llm.slices import slices
 from fretewise.llm.tables import read_corpus_table, tokenizer_file
 
 #: Memoised states and pre-tokens in a Python worker; beyond these they are forgotten and computed again.
@@ -146,6 +147,8 @@ class Encoder:
     def forget(self) -> None:
         self.transducer.reset()
         self.known = Memo(self.known.size)
+        encoder_of.cache_clear()
+        vocabulary_of.cache_clear()
 
     def piece(self, piece: str) -> bytes:
         ids = self.known.find(piece)
@@ -206,8 +209,9 @@ def id_lists(lists: list[np.ndarray]) -> pa.Array:
 def by_slice(convert: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
     """``convert`` over short slices, so that a worker holds the results of a few texts only."""
     for batch in batches:
-        for start in range(0, max(1, len(batch)), rows):
-            yield convert(batch.slice(start, rows))
+        parts = slices(batch) if pa.types.is_string(batch.type) else ((i, rows) for i in range(0, max(1, len(batch)), rows))
+        for start, count in parts:
+            yield convert(batch.slice(start, count))
 
 
 def bpe_encoder(vocabulary: bytes, states: int = STATES, pieces: int = PIECES) -> Callable[[Column | str], Column]:

@@ -21,7 +21,7 @@ through one by one.  Columns other than the four named ones don't travel along.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from hashlib import sha256
 from itertools import groupby
@@ -67,7 +67,7 @@ def arcs_of(initial: str, fault: str, state: int) -> tuple[Arc, ...]:
 class Lattice:
     """The lattice of one block; ``ahead`` is what it costs to go on from each state at its end, ``None`` if impossible."""
 
-    def __init__(self, turns: list[tuple[str, str]], ahead: tuple[int | None, ...], last: bool):
+    def __init__(self, turns: Sequence[tuple[str, str]], ahead: tuple[int | None, ...], last: bool):
         self.turns, self.ahead, self.last, self.goal = turns, ahead, last, 4 * len(turns) + 4
         self.price = [0] * (self.goal + 1)
 
@@ -117,8 +117,19 @@ class Lattice:
         return "".join(edit for edit, _ in path), path[-2][1] % 4
 
 
-def cheapest_edits(turns: list[tuple[str, str]]) -> tuple[int, str]:
+@lru_cache(maxsize=20_000)
+def short_edits(turns: tuple[tuple[str, str], ...]) -> tuple[int, str]:
+    """Edits for a few turns, remembered: many conversations are alike."""
+    return block_edits(turns)
+
+
+def cheapest_edits(turns: Sequence[tuple[str, str]]) -> tuple[int, str]:
     """Cost and letters of the edits for the turns of one conversation, given as (initial of the role, fault)."""
+    return short_edits(tuple(turns)) if len(turns) <= BLOCK else block_edits(turns)
+
+
+def block_edits(turns: Sequence[tuple[str, str]]) -> tuple[int, str]:
+    """The cheapest edits, block by block."""
     starts = range(0, max(1, len(turns)), BLOCK)
     ahead: list[tuple[int | None, ...]] = [ENDINGS]
     for start in reversed(starts):

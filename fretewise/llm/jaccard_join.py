@@ -37,10 +37,11 @@ from pyspark.sql import functions as F
 
 from fretewise.llm.components import connected_components
 from fretewise.llm.memo import take_over
-from fretewise.llm.packed import counts_elsewhere
+from fretewise.llm.packed import buckets_for, counts_elsewhere
 from fretewise.llm.shingles import mixed, shingle_hashes
+from fretewise.llm.slices import slices
 from fretewise.llm.tables import read_corpus_table, staged
-from fretewise.operators.joins import fits_broadcast
+from fretewise.operators.joins import fits_broadcast, lookup
 
 #: Documents in a group of the matrix, and queries that one task compares with a group.
 GROUP_SIZE, QUERIES = 2_048, 10_000
@@ -49,23 +50,16 @@ GROUP_SIZE, QUERIES = 2_048, 10_000
 MAX_BROADCAST = 1_000_000
 
 
-def short_slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
-    """The same rows in short arrays, so that a worker holds the sets of a few texts only."""
-    for batch in batches:
-        for start in range(0, max(1, len(batch)), rows):
-            yield batch.slice(start, rows)
-
-
 def set_key(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63) if len(hashes) else 0
 
 
-def shared_shingles(docs: DataFrame, text: str, size: int) -> DataFrame:
+def shared_shingles(docs: DataFrame, text: str, size: int, buckets: int) -> DataFrame:
     """(``key``, ``shared``): for each set, how many of its shingles also occur in another; sets without any are left out."""
     def sets(texts: pa.Array) -> dict[int, np.ndarray]:
         return {set_key(s): s for t in texts if len(s := shingle_hashes(t.as_py(), size))}
 
-    return counts_elsewhere(docs.select(text), sets)
+    return counts_elsewhere(docs.select(text), sets, buckets)
 
 
 def open_group(table: pa.Table, share: int) -> pa.Table:
@@ -145,7 +139,7 @@ def near_duplicate_rows(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     @F.arrow_udf("struct<set_key: long, n: long, least: long, tokens: array<long>>")
     def sets_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in short_slices(batches):
+        for texts in (batch.slice(*part) for batch in batches for part in slices(batch)):
             sets = [shingle_hashes(t.as_py(), size) for t in texts]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             yield pa.StructArray.from_arrays([
@@ -157,15 +151,16 @@ def near_duplicate_rows(docs: DataFrame, key: str = "doc_id", text: str = "text"
     @F.arrow_udf("struct<set_key: long, n: long>")
     def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         take_over()
-        for texts in batches:
+        for texts in (batch.slice(*part) for batch in batches for part in slices(batch)):
             sets = [(set_key(s), len(s)) for s in (shingle_hashes(t.as_py(), size) for t in texts)]
             yield pa.StructArray.from_arrays([pa.array([k for k, _ in sets], pa.int64()), pa.array([n for _, n in sets], pa.int64())], ["set_key", "n"])
 
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
     known = staged(rows.select("id", "text_hash", signature("text").alias("s")).select("id", "text_hash", "s.*"), "shingle-sets")
+    buckets = buckets_for(docs, known.agg(F.sum("n")).first()[0] or 0)
     firsts = known.where("n > 0 and id is not null").groupBy("set_key", "n").agg(F.min(F.struct("id", "text_hash")).alias("eldest"))
 
-    shared = firsts.join(shared_shingles(rows, "text", size), F.col("set_key") == F.col("key"))
+    shared = firsts.join(shared_shingles(rows, "text", size, buckets), F.col("set_key") == F.col("key"))
     linkable = staged(shared.where(F.col("shared") * 100 >= F.col("n") * share).select("key", "eldest.*"), "linkable-sets")
     if fits_broadcast(linkable, MAX_BROADCAST):
         linkable = F.broadcast(linkable)  # no shuffle of all texts for the few that can link
@@ -180,7 +175,8 @@ def near_duplicate_rows(docs: DataFrame, key: str = "doc_id", text: str = "text"
     named = firsts.join(led, F.col("set_key") == F.col("node"), "left").select("set_key", F.coalesce("leader", "eldest").alias("leader"))
     columns = [F.col("id").alias(key), "text_hash", F.col("n").alias("n_shingles")]
     alone = known.where("n = 0 or id is null").select(*columns, F.col("id").alias("component_id"), F.lit(False).alias("is_copy"))
-    joined = known.where("n > 0 and id is not null").join(named, "set_key").select(
+    # Copies of one text share a key that may be very frequent.
+    joined = lookup(known.where("n > 0 and id is not null"), staged(named, "set-leaders"), "set_key", ["leader"], max_broadcast_rows=0, min_hot_rows=1_000).select(
         *columns, F.col("leader.id").alias("component_id"), (F.struct("id", "text_hash") != F.col("leader")).alias("is_copy"))
     return joined.union(alone)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import threading
+import time
 from collections.abc import Iterator
 from typing import Generic, TypeVar
 
@@ -41,6 +43,14 @@ class Memo(Generic[K, V]):
 IDLE = 1.0
 
 
+def free_unused() -> None:
+    """Return freed memory to the system, which the allocators would keep for later."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 class Keeper:
     """Whose memos a Python worker keeps.
 
@@ -49,26 +59,30 @@ class Keeper:
     """
 
     def __init__(self) -> None:
-        self.lock, self.user, self.alarm = threading.Lock(), None, None
+        self.lock, self.user, self.busy, self.seen, self.watched = threading.Lock(), None, False, 0.0, False
 
-    def hand_over(self, user: object | None, alarm: threading.Timer | None = None) -> None:
-        """Let the one before ``forget``; a call by an ``alarm`` counts only if no task came since it was set."""
+    def hand_over(self, user: object | None, busy: bool = False) -> None:
+        """Let the one before ``forget``, unless it is ``user``."""
         with self.lock:
-            if alarm is not self.alarm and alarm is not None:
-                return
-            self.alarm = None
             if self.user is not None and self.user is not user:
                 self.user.forget()
-            self.user = user
-            pa.default_memory_pool().release_unused()
-
-    def rest(self) -> None:
-        """A task has ended: set the alarm."""
-        alarm = threading.Timer(IDLE, lambda: self.hand_over(None, alarm))
-        alarm.daemon = True
-        with self.lock:
-            self.alarm = alarm
-        alarm.start()
+                free_unused()
+            self.user, self.busy, self.seen = user, busy, time.monotonic()
+            if not self.watched:
+                self.watched = True
+                threading.Thread(target=self.watch, daemon=True).start()
+
+    def watch(self) -> None:
+        """Wait until the worker is idle, then free what it keeps."""
+        while True:
+            time.sleep(IDLE)
+            with self.lock:
+                if not self.busy and time.monotonic() - self.seen >= IDLE:
+                    if self.user is not None:
+                        self.user.forget()
+                    self.user, self.watched = None, False
+                    free_unused()
+                    return
 
 
 KEEPER = Keeper()
@@ -81,8 +95,8 @@ def take_over() -> None:
 
 def using(user: object, results: Iterator[T]) -> Iterator[T]:
     """The ``results`` of a task that reads and fills the memos of ``user``."""
-    KEEPER.hand_over(user)
+    KEEPER.hand_over(user, busy=True)
     try:
         yield from results
     finally:
-        KEEPER.rest()
+        KEEPER.hand_over(user)

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fretewise.llm.memo import take_over
+from fretewise.llm.slices import slices
 
-#: Documents that a task packs at once.
-PACK = 500
+#: Tokens that a bucket holds on average, 4 bytes each.
+BUCKET = 8_000_000
 NAMES, PACKED = ["bucket", "keys", "sizes", "tokens", "common", "settled"], \
     "bucket long, keys binary, sizes binary, tokens binary, common binary, settled boolean"
 
@@ -92,9 +93,9 @@ def shared_of_bucket(table: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array(owners, pa.int64()), "count": pa.array(sizes, pa.int64()), "codes": pa.array(parts, pa.binary())})
 
 
-def buckets_of(df: DataFrame) -> int:
-    """As many buckets as a shuffle of this session has partitions."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def buckets_for(df: DataFrame, tokens: int) -> int:
+    """So many buckets that none is large for the ``tokens`` of all documents, and one for each shuffle partition at least."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // BUCKET)
 
 
 def dealt_counts(table: pa.Table, parts: int) -> pa.Table:
@@ -114,35 +115,33 @@ def summed_counts(table: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array(found), "shared": pa.array(np.bincount(place, counts, len(found)).astype(np.int64))})
 
 
-def counts_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]]) -> DataFrame:
+def counts_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]], buckets: int) -> DataFrame:
     """(``key``, ``shared``): how many of a key's tokens occur under another key, too; keys without any are left out."""
-    buckets = buckets_of(docs)
-    counted = packed_tokens(docs, tokens_of).groupBy("bucket").applyInArrow(
+    counted = packed_tokens(docs, tokens_of, buckets).groupBy("bucket").applyInArrow(
         lambda table: dealt_counts(shared_of_bucket(table), buckets), "part long, keys binary, counts binary")
     return counted.groupBy("part").applyInArrow(summed_counts, "key long, shared long")
 
 
-def tokens_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]]) -> DataFrame:
+def tokens_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]], buckets: int) -> DataFrame:
     """(``key``, ``count``, ``codes``): tokens that occur under another key, too; several rows for a key.
 
     ``codes`` holds their :func:`token_codes`.
     """
-    return packed_tokens(docs, tokens_of).groupBy("bucket").applyInArrow(shared_of_bucket, "key long, count long, codes binary")
+    return packed_tokens(docs, tokens_of, buckets).groupBy("bucket").applyInArrow(shared_of_bucket, "key long, count long, codes binary")
 
 
-def packed_tokens(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]]) -> DataFrame:
+def packed_tokens(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]], buckets: int) -> DataFrame:
     """The messages of all packs.
 
-    ``tokens_of`` gets the columns of ``docs`` as arrays and returns distinct
-    64-bit tokens by key.
+    ``tokens_of`` gets the columns of ``docs`` as arrays, the text last, and
+    returns distinct 64-bit tokens by key.
     """
-    buckets = buckets_of(docs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         take_over()
         for batch in batches:
-            for start in range(0, len(batch), PACK):
-                found = {k: t for k, t in tokens_of(*batch.slice(start, PACK).columns).items() if len(t)}
+            for start, count in slices(batch.columns[-1]):
+                found = {k: t for k, t in tokens_of(*batch.slice(start, count).columns).items() if len(t)}
                 if found:
                     rows = zip(*packed_rows(np.array(list(found), np.int64), list(found.values()), buckets))
                     kinds = [pa.int64(), *[pa.binary()] * 4, pa.bool_()]

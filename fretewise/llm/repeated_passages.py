@@ -28,8 +28,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretewise.llm.packed import buckets_of, token_codes, tokens_elsewhere
+from fretewise.llm.memo import take_over
+from fretewise.llm.packed import buckets_for, token_codes, tokens_elsewhere
 from fretewise.llm.shingles import BACKWARD, BYTE_VALUES, FORWARD, mixed
+from fretewise.llm.slices import slices
 from fretewise.llm.tables import read_corpus_table, staged
 from fretewise.operators.joins import fits_broadcast
 
@@ -106,10 +108,11 @@ def seen_before(table: pa.Table, length: int) -> pa.Table:
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50, out: str = "kept") -> DataFrame:
     """``docs`` with a struct ``out``: ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``data``, the bytes left."""
-    buckets = buckets_of(docs)
     row_key = F.xxhash64(key, text).alias("key")
     rows = docs.where(F.col(key).isNotNull() & (F.octet_length(text) >= length)).select(row_key, F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     digests = staged(rows.select("key", "id", F.octet_length("text").cast("long").alias("end"), F.md5("text").alias("digest")), "text-digests")
+    size = digests.agg(F.sum("end")).first()[0] or 0
+    buckets = buckets_for(docs, size // (length - ANCHOR))
     least = digests.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     copies = staged(digests.join(least, "digest").where("id > least").select("key", F.lit(0).cast("long").alias("start"), "end").distinct(), "copied-texts")
     known = copies.select("key")
@@ -120,10 +123,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
+            for at, count in slices(batch.column(2)):
                 least: dict[bytes, int] = {}
                 rows: list[tuple] = []
-                part = batch.slice(at, 500)
+                part = batch.slice(at, count)
                 order = np.argsort(part.column(1).to_numpy(), kind="stable")
                 for i in order:
                     k, doc, text, codes = (c[int(i)].as_py() for c in part.columns)
@@ -143,7 +146,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         rest = table.filter(pc.equal(table.column("size"), 0))
         return pa.concat_tables([told, seen_before(rest, length)]) if len(rest) else told
 
-    found = tokens_elsewhere(rows.select("key", "text"), anchors)
+    found = tokens_elsewhere(rows.select("key", "text"), anchors, buckets)
     shared = staged(found.groupBy("key").agg(F.collect_list("codes").alias("codes")), "shared-anchors")
     sent = rows.join(shared, "key")
     runs_found = sent.select("key", "id", "text", "codes").mapInArrow(
@@ -153,9 +156,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     @F.arrow_udf("struct<n_bytes: long, n_removed: long, n_spans: long, data: binary>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        take_over()
+        kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("data", pa.binary())])
         for texts, lists in batches:
-            yield pa.array([kept(t.as_py(), s.as_py()) for t, s in zip(texts, lists)], pa.struct(
-                [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("data", pa.binary())]))
+            for at, count in slices(texts):
+                yield pa.array([kept(t.as_py(), s.as_py()) for t, s in zip(texts.slice(at, count), lists.slice(at, count))], kind)
 
     joined = docs.drop(out).withColumn("_key", F.xxhash64(key, text)).join(
         spans.select(F.col("key").alias("_own"), F.col("spans").alias("_spans")), F.col("_key") == F.col("_own"), "left")

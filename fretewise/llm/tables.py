@@ -19,17 +19,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: While a table is staged, shuffles free their disk space at once, and Python workers get texts in smaller batches.
+WHILE_STAGED = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
-    Later steps start from the files, so a lost executor costs no earlier
-    step, and the shuffles that made ``df`` free their disk space at once.
+    Later steps start from the files, so a lost executor costs no earlier step.
     """
-    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    spark = df.sparkSession
+    before = {setting: spark.conf.get(setting) for setting in WHILE_STAGED}
     try:
+        for setting, value in WHILE_STAGED.items():
+            spark.conf.set(setting, value)
         df.write.parquet(folder := fresh_folder(spark, name))
     finally:
-        spark.conf.set(setting, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
     return spark.read.parquet(folder)

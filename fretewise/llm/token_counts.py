@@ -60,6 +60,8 @@ class TokenCounter:
 
     def forget(self) -> None:
         self.known = Memo(PIECES)
+        counter_of.cache_clear()
+        vocabulary_of.cache_clear()
 
     def parts(self, text: str) -> Iterator[tuple[str, bool]]:
         """``text`` cut at special strings, each part with whether it is one."""

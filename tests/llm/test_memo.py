@@ -25,6 +25,7 @@ def test_next_operator_makes_the_last_one_forget():
 
 def test_idle_worker_forgets_and_busy_one_does_not(monkeypatch):
     monkeypatch.setattr(memo, "IDLE", 0.05)
+    monkeypatch.setattr(memo, "KEEPER", memo.Keeper())
     user = User()
     list(memo.using(user, iter([1])))
     task = memo.using(user, iter([1, 2]))
