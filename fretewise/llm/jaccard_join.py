@@ -64,6 +64,7 @@ def shared_shingles(docs: DataFrame, text: str, size: int, buckets: int) -> Data
 
 def open_group(table: pa.Table, share: int) -> pa.Table:
     """Compare the queries sent to one group with its members; links that connect something new, as (``a``, ``b``)."""
+    take_over()
     member = table.column("member").to_numpy()
     ids, lists = table.column("id").to_numpy(), table.column("tokens").combine_chunks()
     values, ends = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()

@@ -41,6 +41,8 @@ class Memo(Generic[K, V]):
 
 #: Seconds without a task after which a Python worker forgets its memos.
 IDLE = 1.0
+#: Seconds between two returns of unused memory by a busy worker.
+PAUSE = 0.5
 
 
 def free_unused() -> None:
@@ -59,15 +61,18 @@ class Keeper:
     """
 
     def __init__(self) -> None:
-        self.lock, self.user, self.busy, self.seen, self.watched = threading.Lock(), None, False, 0.0, False
+        self.lock, self.user, self.busy, self.seen, self.freed, self.watched = threading.Lock(), None, False, 0.0, 0.0, False
 
     def hand_over(self, user: object | None, busy: bool = False) -> None:
         """Let the one before ``forget``, unless it is ``user``."""
         with self.lock:
             if self.user is not None and self.user is not user:
                 self.user.forget()
-                free_unused()
+                self.freed = 0.0
             self.user, self.busy, self.seen = user, busy, time.monotonic()
+            if self.seen - self.freed > PAUSE:
+                free_unused()
+                self.freed = self.seen
             if not self.watched:
                 self.watched = True
                 threading.Thread(target=self.watch, daemon=True).start()

@@ -65,6 +65,7 @@ def packed_rows(keys: np.ndarray, sets: list[np.ndarray], buckets: int) -> Itera
 
 def shared_of_bucket(table: pa.Table) -> pa.Table:
     """The answers of one bucket: each document's tokens that another one has."""
+    take_over()
     rows = table.to_pylist()
     keys, codes = [], []
     for settled in (True, False):

@@ -141,6 +141,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], STRETCHES)
 
     def answers(table: pa.Table) -> pa.Table:
+        take_over()
         done = table.filter(pc.greater(table.column("size"), 0))
         told = pa.table({"key": done.column("key"), "start": done.column("start"), "end": pc.add(done.column("start"), done.column("size"))})
         rest = table.filter(pc.equal(table.column("size"), 0))
