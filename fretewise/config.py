@@ -31,6 +31,12 @@ MAX_BINS = 512
 MODEL_FEATURES = ("sk_transportadora", "dia_semana_faturamento", "volume_fila_estoque")
 MODEL_TARGET = "flg_atraso"
 
+# Display labels of the features on the dashboard.
+FEATURE_LABELS = {
+    "sk_transportadora": "Transportadora", "regiao_pedido": "Regiao destino",
+    "volume_fila_estoque": "Fila estoque", "dia_semana_faturamento": "Dia faturamento",
+}
+
 # Canonical order-key format: prefix and minimum number of digits.
 ORDER_KEY_PREFIX = "PED-"
 ORDER_KEY_DIGITS = 5

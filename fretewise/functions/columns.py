@@ -18,6 +18,10 @@ from fretewise.config import MISSING_TOKENS, SLA_DAYS
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?)?\z"
 
 
+# A date wholly written dd/mm/yyyy.
+DAY_FIRST_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,6 +43,15 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_TEXT), F.substring(c, 1, 10).try_cast("date"))
 
 
+def parse_date(c: Column | str, day_first: bool = False) -> Column:
+    """:func:`parse_iso_date`; with ``day_first`` also text that is wholly a valid date written dd/mm/yyyy."""
+    c = _col(c)
+    if not day_first:
+        return parse_iso_date(c)
+    turned = F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2))
+    return F.coalesce(parse_iso_date(c), F.when(c.rlike(DAY_FIRST_TEXT), turned.try_cast("date")))
+
+
 def add_days(c: Column | str, days: int | Column) -> Column:
     """Date plus a constant or per-row number of days; null stays null."""
     return F.date_add(_col(c), days if isinstance(days, Column) else F.lit(days))

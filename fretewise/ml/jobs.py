@@ -13,7 +13,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fretewise.config import MODEL_FEATURES, MODEL_TARGET
+from fretewise.config import FEATURE_LABELS, MODEL_FEATURES, MODEL_TARGET
+from fretewise.functions.columns import decode_labels
 from fretewise.ml.delay_model import (
     DelayModel,
     accuracy_of,
@@ -29,7 +30,7 @@ from fretewise.ml.delay_model import (
     tree_shapes,
 )
 from fretewise.operators.joins import lookup
-from fretewise.plans.dashboard import payload_of
+from fretewise.plans.dashboard import payload_of, write_json_document
 from fretewise.plans.etl import pipeline
 from fretewise.plans.reports import check_targets, kpi_values_of
 from fretewise.session import dataset_folder
@@ -176,16 +177,25 @@ def late_f1_of(model: DelayModel) -> float | None:
 
 
 def goal_check_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI goals checked with the fitted forest's late-class F1 among them."""
-    f1 = late_f1_of(delay_model(spark, data_dir))
+    """The KPI goals, the late-class F1 being that of the forest with the order's region."""
+    f1 = late_f1_of(delay_model(spark, data_dir, with_region=True))
     return check_targets(kpi_values_of(pipeline(spark, data_dir).facts, f1), read_table(spark, data_dir, "kpi_goals"))
 
 
-def dashboard_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard document with the fitted forest's F1 and feature weights filled in."""
-    p, model = pipeline(spark, data_dir), delay_model(spark, data_dir)
-    return p.stage_once("dashboard_with_model", lambda: payload_of(
-        p.facts, p.base, late_f1_of(model), importances_of(spark, model)))
+def dashboard_with_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dashboard document with F1 and labelled feature weights of the forest with the order's region.
+
+    Written as JSON to ``document`` under ``out_dir``, next to the check of the
+    business goals with the same F1 (``kpi_target_check``).
+    """
+    p, model = pipeline(spark, data_dir), delay_model(spark, data_dir, with_region=True)
+    out_dir = (out_dir or dataset_folder(spark, data_dir, "dashboard_with_model")).rstrip("/")
+    f1 = late_f1_of(model)
+    weights = importances_of(spark, model).withColumn("feature", decode_labels("feature", FEATURE_LABELS))
+    payload = p.stage_once("dashboard_with_model", lambda: payload_of(p.facts, p.base, None if f1 is None else round(f1, 2), weights))
+    write_json_document(payload, f"{out_dir}/document")
+    goal_check_with_model(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/kpi_target_check")
+    return payload
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Change segments over ordered rows per key, without a per-key window.
+"""Change segments and runs over ordered rows per key, without a per-key window.
 
 ``change_segments`` finds runs of equal values in each key's ordered rows (a
 slowly changing attribute history).  A window partitioned by the key alone
@@ -66,3 +66,31 @@ def change_segments(df: DataFrame, key: str, order: str, values: Sequence[str],
     )
     return runs.select(key, version, *[F.col(f"_v._vals.{v}").alias(v) for v in values],
                        "first_seq", "last_seq", "orders", "is_current")
+
+
+def longest_runs(df: DataFrame, key: str, chunk: str, order: str, flag: str) -> DataFrame:
+    """(``key``, ``longest_run``, ``current_run``): runs of rows in a row whose boolean ``flag`` is true.
+
+    Rows are ordered by ``chunk`` (a day, say), then ``order``.  Each chunk of a
+    key is reduced to its length and its first, last and longest run, and
+    those summaries are merged in order.  So a very frequent key is spread over
+    its chunks, and one short list of them is all that meets.
+    """
+    inside = Window.partitionBy(key, chunk).orderBy(order)
+    # Rows of one run share the number of unflagged rows before them.
+    rows = df.select(key, chunk, order, flag).withColumn("_run", F.count_if(~F.col(flag)).over(inside))
+    runs = rows.groupBy(key, chunk, "_run").agg(F.count_if(flag).alias("n"), F.count(F.lit(1)).alias("rows"))
+    parts = runs.groupBy(key, chunk).agg(
+        F.sum("rows").alias("size"), F.max("n").alias("longest"), F.sum(F.when(F.col("_run") == 0, F.col("n"))).alias("head"),
+        F.max(F.struct("_run", "n"))["n"].alias("tail"))
+    ordered = F.sort_array(F.collect_list(F.struct(
+        F.col(chunk).alias("at"), "size", "longest", F.coalesce("head", F.lit(0).cast("long")).alias("head"), "tail")))
+    start = F.struct(F.lit(0).cast("long").alias("longest"), F.lit(0).cast("long").alias("current"))
+
+    def merged(so_far: Column, part: Column) -> Column:
+        joined = so_far["current"] + part["head"]
+        return F.struct(F.greatest(so_far["longest"], joined, part["longest"]).alias("longest"),
+                        F.when(part["tail"] == part["size"], joined).otherwise(part["tail"]).alias("current"))
+
+    return parts.groupBy(key).agg(F.aggregate(ordered, start, merged).alias("_r")).select(
+        key, F.col("_r.longest").alias("longest_run"), F.col("_r.current").alias("current_run"))

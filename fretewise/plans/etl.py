@@ -292,9 +292,7 @@ def reporting_base_from(facts: DataFrame, customers: DataFrame, carriers: DataFr
     base = lookup(base, names, "regiao_destino", ["regiao_nome"])
     base = lookup(base, carriers, "sk_transportadora", ["razao_social"])
     return base.select(
-        "sk_pedido", "sk_cliente", "sk_transportadora", "id_pedido_oms", "dt_compra", "dt_entrega_efetiva",
-        "lead_time_dias", "vlr_frete_pago", "vlr_custo_frete_real", "volume_fila_estoque", "flg_atraso",
-        "regiao_destino", "regiao_nome", "razao_social", month_label("dt_compra").alias("mes"),
+        *schemas.FACT_COLUMNS, "regiao_destino", "regiao_nome", "razao_social", month_label("dt_compra").alias("mes"),
     )
 
 

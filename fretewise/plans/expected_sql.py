@@ -73,8 +73,8 @@ WITH oms AS (
   SELECT DISTINCT regiao_destino, regiao_nome FROM state_regions
 ), base AS (
   SELECT f.sk_pedido, f.sk_cliente, f.sk_transportadora, f.id_pedido_oms, f.dt_compra, f.dt_entrega_efetiva,
-         f.lead_time_dias, f.vlr_frete_pago, f.vlr_custo_frete_real, f.volume_fila_estoque, f.flg_atraso,
-         c.regiao_destino, n.regiao_nome, t.razao_social, strftime(f.dt_compra, '%b') AS mes
+         f.lead_time_dias, f.vlr_frete_pago, f.vlr_custo_frete_real, f.qtd_itens, f.volume_fila_estoque,
+         f.dia_semana_faturamento, f.flg_atraso, c.regiao_destino, n.regiao_nome, t.razao_social, strftime(f.dt_compra, '%b') AS mes
   FROM fact f
   LEFT JOIN cust c ON f.sk_cliente = c.sk_cliente
   LEFT JOIN region_names n ON c.regiao_destino = n.regiao_destino
@@ -479,14 +479,60 @@ FROM rec GROUP BY 1, 2
 """
 
 CARRIER_COST_TREND_MONTHLY_SQL = STAR_SCHEMA_CTES + f"""
-SELECT id_transportadora, date_trunc('month', dt_compra)::DATE AS month_start, count(*) AS orders,
-       count({_GAP}) AS cost_orders, sum({_GAP})::DECIMAL(22,2) AS total_gap, avg({_GAP})::DOUBLE AS mean_gap
-FROM rec WHERE dt_compra IS NOT NULL GROUP BY 1, 2
+, groups AS (
+  SELECT id_transportadora, year(dt_compra)::INTEGER AS year, month(dt_compra)::INTEGER AS month, count(*) AS orders,
+         count({_GAP}) AS cost_orders, sum({_GAP})::DECIMAL(22,2) AS total_gap
+  FROM rec WHERE dt_compra IS NOT NULL GROUP BY ALL
+)
+SELECT g.id_transportadora, year, month, razao_social, orders, cost_orders, total_gap,
+       CASE WHEN cost_orders > 0 THEN round_even(total_gap / cost_orders, 2)::DOUBLE END AS cost_per_order
+FROM groups g LEFT JOIN carr c ON g.id_transportadora = c.id_transportadora
 """
 
 LATE_REPORT_SHARE_BY_DAY_SQL = STAR_SCHEMA_CTES + """
 SELECT received_at::DATE AS received_on, razao_social, count(*) AS reports,
-       count(*) FILTER (WHERE date_diff('day', dt_entrega_efetiva, received_at::DATE) > 7) AS late_reports,
-       100.0 * count(*) FILTER (WHERE date_diff('day', dt_entrega_efetiva, received_at::DATE) > 7) / count(*) AS late_pct
-FROM tms WHERE received_at IS NOT NULL AND dt_entrega_efetiva IS NOT NULL GROUP BY 1, 2
+       count(*) FILTER (WHERE received_at > dt_entrega_efetiva::TIMESTAMP + INTERVAL 7 DAY) AS late, late / reports AS late_share
+FROM tms GROUP BY 1, 2
+"""
+
+MONTHLY_BREACH_RESTATEMENT_SQL = STAR_SCHEMA_CTES + """
+, months AS (
+  SELECT src_seq, id_pedido_oms, dt_compra, flg_atraso, date_trunc('month', dt_compra) + INTERVAL 1 MONTH AS closed
+  FROM rec WHERE dt_compra IS NOT NULL
+), as_known AS (
+  SELECT m.src_seq, t.dt_entrega_efetiva, row_number() OVER (PARTITION BY m.src_seq ORDER BY t.received_at DESC NULLS LAST,
+           t.razao_social DESC NULLS LAST, t.delivered_text DESC NULLS LAST, t.vlr_custo_frete_real DESC NULLS LAST) AS rn
+  FROM months m JOIN tms t ON m.id_pedido_oms = t.cod_pedido_entrega AND t.received_at < m.closed
+), flags AS (
+  SELECT m.*, o.ingested_at < m.closed AS known,
+         CASE WHEN date_diff('day', m.dt_compra, k.dt_entrega_efetiva) > 5 THEN 1 ELSE 0 END AS first_flag
+  FROM months m JOIN oms o USING (src_seq) LEFT JOIN as_known k ON m.src_seq = k.src_seq AND k.rn = 1
+)
+SELECT year(dt_compra)::INTEGER AS year, month(dt_compra)::INTEGER AS month, count(*) FILTER (WHERE known) AS orders_first,
+       count(*) FILTER (WHERE known AND first_flag = 1) AS late_first,
+       CASE WHEN orders_first > 0 THEN 100.0 * late_first / orders_first END AS breach_first, count(*) AS orders_final,
+       count(*) FILTER (WHERE flg_atraso = 1) AS late_final, 100.0 * late_final / orders_final AS breach_final,
+       count(*) FILTER (WHERE known AND first_flag != flg_atraso) AS restated
+FROM flags GROUP BY 1, 2
+"""
+
+CUSTOMER_LATE_STREAKS_SQL = f"""
+WITH orders AS ({ORDER_STATE_UPSERT_SQL}), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY id_cliente ORDER BY dt_compra, src_seq) AS place
+  FROM orders WHERE id_cliente IS NOT NULL AND dt_compra IS NOT NULL
+), islands AS (
+  SELECT *, place - row_number() OVER (PARTITION BY id_cliente, flg_atraso ORDER BY place) AS island,
+         max(place) OVER (PARTITION BY id_cliente) AS final
+  FROM placed
+), runs AS (
+  SELECT id_cliente, count(*) AS length, max(place) = any_value(final) AS current
+  FROM islands WHERE flg_atraso = 1 GROUP BY id_cliente, island
+), longest AS (
+  SELECT id_cliente, max(length) AS longest_run, coalesce(sum(length) FILTER (WHERE current), 0)::BIGINT AS current_run
+  FROM runs GROUP BY id_cliente
+)
+SELECT id_cliente, count(*) AS orders, count(*) FILTER (WHERE flg_atraso = 1) AS late, any_value(longest_run) AS longest_run,
+       any_value(current_run) AS current_run, max(dt_compra) FILTER (WHERE flg_atraso = 1) AS last_late,
+       (sum(lead_time_dias - 5) FILTER (WHERE flg_atraso = 1))::BIGINT AS days_over
+FROM placed JOIN longest USING (id_cliente) GROUP BY id_cliente
 """

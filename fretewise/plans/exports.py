@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.plans.etl import pipeline
+from fretewise.schemas import FACT_TYPES
 from fretewise.session import dataset_folder
 from fretewise.sources.csv_io import csv_scan, csv_sink, first_line_has_bom
 
@@ -13,10 +14,7 @@ CSV_SCHEMAS = {
     "dim_cliente": "sk_cliente bigint, id_cliente string, nome_cliente string, cidade string, estado string, "
                    "regiao_destino int",
     "dim_transportadora": "sk_transportadora bigint, id_transportadora int, razao_social string",
-    "fato_pedidos": "sk_pedido bigint, sk_cliente bigint, sk_transportadora bigint, id_pedido_oms string, "
-                    "dt_compra date, dt_entrega_efetiva date, lead_time_dias int, vlr_frete_pago decimal(12,2), "
-                    "vlr_custo_frete_real decimal(12,2), qtd_itens int, volume_fila_estoque int, "
-                    "dia_semana_faturamento int, flg_atraso int",
+    "fato_pedidos": FACT_TYPES,
 }
 
 

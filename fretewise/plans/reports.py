@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fretewise.config import REGION_NAMES, SLA_DAYS, STATUS_COLORS, STATUS_LABELS
-from fretewise.functions.columns import billing_weekday, freight_gap, month_label, normalize_text, percent_of_flags, round_half_even
+from fretewise.functions.columns import billing_weekday, freight_gap, late_flag, lead_time_days, month_label, normalize_text, percent_of_flags, round_half_even
 from fretewise.operators.joins import fits_broadcast, lookup
-from fretewise.plans.etl import pipeline
+from fretewise.operators.quality import impute_delivery_date
+from fretewise.operators.sequences import longest_runs
+from fretewise.plans.etl import REPORT_ORDER, pipeline
+from fretewise.plans.incremental import order_state_upsert
 from fretewise.sources.feeds import read_table
 
 REGION_ORDER = list(REGION_NAMES.values())
@@ -404,26 +407,81 @@ def region_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_cost_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freight gap per carrier code and month of purchase, to see whether subsidies grow with volume."""
+    """Freight gap per carrier and month of purchase beside the order volume, to see whether subsidies grow with it.
+
+    ``cost_per_order`` is the exact quotient rounded to cents, ties to even.
+    Carriers have the name of the carrier dimension, so spelling variants in
+    the reports split none.
+    """
     rec = _reconciled(spark, data_dir).where(F.col("dt_compra").isNotNull())
     gap = F.when(_gap_both(), freight_gap("vlr_custo_frete_real", "vlr_frete_pago"))
-    month = F.trunc("dt_compra", "month").alias("month_start")
-    return rec.groupBy("id_transportadora", month).agg(
-        F.count(F.lit(1)).alias("orders"), F.count(gap).alias("cost_orders"),
-        F.sum(gap).cast("decimal(22,2)").alias("total_gap"), F.avg(gap.cast("double")).alias("mean_gap"),
-    )
+    groups = rec.groupBy("id_transportadora", F.year("dt_compra").alias("year"), F.month("dt_compra").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count(gap).alias("cost_orders"), F.sum(gap).cast("decimal(22,2)").alias("total_gap"))
+    named = lookup(groups, pipeline(spark, data_dir).carriers, "id_transportadora", ["razao_social"])
+    cents, n = (F.col("total_gap") * 100).cast("decimal(24,0)"), F.col("cost_orders")
+    rest = F.pmod(cents, n)
+    whole = ((cents - rest) / n).cast("decimal(24,0)")
+    up = (2 * rest > n) | ((2 * rest == n) & (F.pmod(whole, F.lit(2)) == 1))
+    return named.select("id_transportadora", "year", "month", "razao_social", "orders", "cost_orders", "total_gap",
+                        F.when(n > 0, (whole + F.when(up, 1).otherwise(0)).cast("double") / 100).alias("cost_per_order"))
+
+
+def arrived_late(max_delay_days: int) -> Column:
+    """Whether a report came more than so many days after the midnight that starts its delivery date; false without one."""
+    midnight = F.col("dt_entrega_efetiva").cast("timestamp_ntz")
+    return F.coalesce(F.col("received_at") > midnight + F.make_dt_interval(F.lit(max_delay_days)), F.lit(False))
 
 
 def late_report_share_by_day(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
-    """Per arrival day and carrier name, the share of reports that came over ``late_days`` days after delivery.
+    """Per arrival day and carrier name, the share of reports that a quarantine of ``late_days`` days would hold back.
 
-    Sizes the quarantine of late reports. Reports without an arrival time or
-    a readable delivery date are left out.
+    All reports count, copies and test records included, since the quarantine
+    sees them too; those without a readable delivery date are never late.
     """
-    reports = pipeline(spark, data_dir).tms.where(F.col("received_at").isNotNull() & F.col("dt_entrega_efetiva").isNotNull())
-    day = F.to_date("received_at")
-    late = F.count_if(F.datediff(day, "dt_entrega_efetiva") > late_days)
-    return reports.groupBy(day.alias("received_on"), "razao_social").agg(
-        F.count(F.lit(1)).alias("reports"), late.alias("late_reports"),
-        (late * 100.0 / F.count(F.lit(1))).cast("double").alias("late_pct"),
-    )
+    late = F.count_if(arrived_late(late_days))
+    return pipeline(spark, data_dir).tms.groupBy(F.to_date("received_at").alias("received_on"), "razao_social").agg(
+        F.count(F.lit(1)).alias("reports"), late.alias("late"), (late / F.count(F.lit(1))).alias("late_share"))
+
+
+def monthly_breach_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase month's breach rate as known when the month closed, and as known now.
+
+    Reports are reduced to the latest of each order and month of arrival, so
+    an order has a short list of them: the latest of all decides now, the
+    latest up to the purchase month decided then.
+    """
+    p = pipeline(spark, data_dir)
+    arrived = F.trunc(F.col("received_at").cast("date"), "month").alias("arrived")
+    reports = p.tms.where(F.col("cod_pedido_entrega") != p.test_key).groupBy("cod_pedido_entrega", arrived).agg(
+        F.max(F.struct(*REPORT_ORDER, "dt_entrega_efetiva")).alias("report"))
+    known = reports.groupBy("cod_pedido_entrega").agg(F.collect_list(F.struct("report", "arrived")).alias("reports"))
+    orders = p.orders.where(F.col("dt_compra").isNotNull()).select(
+        "id_pedido_oms", "dt_compra", F.trunc("dt_compra", "month").alias("bought"), "ingested_at")
+
+    def late(reports: Column) -> Column:
+        delivered = impute_delivery_date(F.array_max(reports)["report"]["dt_entrega_efetiva"], "dt_compra", p.impute_days)
+        return late_flag(lead_time_days("dt_compra", delivered), p.sla_days) == 1
+
+    then, now = late(F.filter("reports", lambda r: r["arrived"] <= F.col("bought"))), late(F.col("reports"))
+    in_time = F.coalesce(F.trunc(F.col("ingested_at").cast("date"), "month") <= F.col("bought"), F.lit(False))
+    flags = orders.join(known, F.col("id_pedido_oms") == F.col("cod_pedido_entrega"), "left").select(
+        F.year("bought").alias("year"), F.month("bought").alias("month"), in_time.alias("known"), then.alias("then"), now.alias("now"))
+    counts = flags.groupBy("year", "month").agg(
+        F.count_if("known").alias("orders_first"), F.count_if(F.col("known") & F.col("then")).alias("late_first"),
+        F.count(F.lit(1)).alias("orders_final"), F.count_if("now").alias("late_final"),
+        F.count_if(F.col("known") & (F.col("then") != F.col("now"))).alias("restated"))
+    first = F.when(F.col("orders_first") > 0, 100 * F.col("late_first") / F.col("orders_first"))
+    return counts.select("year", "month", "orders_first", "late_first", first.alias("breach_first"), "orders_final", "late_final",
+                         (100 * F.col("late_final") / F.col("orders_final")).alias("breach_final"), "restated")
+
+
+def customer_late_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with late deliveries: how many, and their runs of late orders in a row."""
+    orders = order_state_upsert(spark, data_dir).where(F.col("id_cliente").isNotNull() & F.col("dt_compra").isNotNull())
+    late = F.col("flg_atraso") == 1
+    runs = longest_runs(orders.withColumn("late", late), "id_cliente", "dt_compra", "src_seq", "late")
+    counts = orders.groupBy("id_cliente").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("late"), F.max(F.when(late, F.col("dt_compra"))).alias("last_late"),
+        F.sum(F.when(late, F.col("lead_time_dias") - SLA_DAYS)).alias("days_over"))
+    return counts.where("late > 0").join(runs, "id_cliente").select(
+        "id_cliente", "orders", "late", "longest_run", "current_run", "last_late", "days_over")

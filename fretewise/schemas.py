@@ -78,3 +78,6 @@ FACT_COLUMNS = [
     "dia_semana_faturamento",
     "flg_atraso",
 ]
+FACT_TYPES = ("sk_pedido bigint, sk_cliente bigint, sk_transportadora bigint, id_pedido_oms string, dt_compra date, "
+              "dt_entrega_efetiva date, lead_time_dias int, vlr_frete_pago decimal(12,2), vlr_custo_frete_real decimal(12,2), "
+              "qtd_itens int, volume_fila_estoque int, dia_semana_faturamento int, flg_atraso int")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise import schemas
-from fretewise.functions.columns import null_if_missing, parse_iso_date
+from fretewise.functions.columns import null_if_missing, parse_date
 
 OMS_TEXT_COLUMNS = ("id_pedido_oms", "id_cliente", "nome_cliente", "cidade", "estado", "dt_compra")
 
@@ -43,18 +43,19 @@ def read_tms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tms_deliveries")
 
 
-def ingest_oms(raw: DataFrame) -> DataFrame:
+def ingest_oms(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Sales feed with token cells nulled and ``dt_compra`` parsed to a date.
 
     Text that is not a missing-value token is kept byte for byte; a purchase
-    date that is not a valid yyyy-mm-dd calendar date becomes null.
+    date that is not a valid yyyy-mm-dd calendar date (or, with ``day_first``,
+    dd/mm/yyyy) becomes null.
     """
     cleaned = {c: null_if_missing(c) for c in OMS_TEXT_COLUMNS}
-    cleaned["dt_compra"] = parse_iso_date(null_if_missing("dt_compra"))
+    cleaned["dt_compra"] = parse_date(null_if_missing("dt_compra"), day_first)
     return raw.withColumns(cleaned)
 
 
-def ingest_tms(raw: DataFrame) -> DataFrame:
+def ingest_tms(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Tracking feed with token cells nulled and the delivery date parsed.
 
     ``delivered_text`` keeps the delivery text exactly as sent, so a report
@@ -63,7 +64,7 @@ def ingest_tms(raw: DataFrame) -> DataFrame:
     return raw.select(
         null_if_missing("cod_pedido_entrega").alias("cod_pedido_entrega"),
         null_if_missing("razao_social").alias("razao_social"),
-        parse_iso_date("dt_entrega_efetiva").alias("dt_entrega_efetiva"),
+        parse_date("dt_entrega_efetiva", day_first).alias("dt_entrega_efetiva"),
         F.col("dt_entrega_efetiva").alias("delivered_text"),
         "vlr_custo_frete_real",
         "received_at",

@@ -80,7 +80,10 @@ def test_model_figures_reach_goals_and_dashboard(spark, sf001):
     goals = {r.kpi: r for r in ml.goal_check_with_model(spark, sf001).collect()}
     assert goals["late_class_f1"].value is not None and goals["late_class_f1"].met is not None
     document = ml.dashboard_with_model(spark, sf001).first()
-    assert document.kpis.f1Score == goals["late_class_f1"].value and len(document.features) == 3
+    assert document.kpis.f1Score == round(goals["late_class_f1"].value, 2)
+    values = [f.value for f in document.features]
+    assert {f.label for f in document.features} == {"Transportadora", "Regiao destino", "Fila estoque", "Dia faturamento"}
+    assert values == sorted(values, reverse=True) and 98 <= sum(values) <= 102
 
 
 def test_etl_run_stores_its_audit(spark, sf001, tmp_path):

@@ -44,6 +44,8 @@ CASES = [
     (reports.region_route_matrix, sql.REGION_ROUTE_MATRIX_SQL),
     (reports.carrier_cost_trend_monthly, sql.CARRIER_COST_TREND_MONTHLY_SQL),
     (reports.late_report_share_by_day, sql.LATE_REPORT_SHARE_BY_DAY_SQL),
+    (reports.monthly_breach_restatement, sql.MONTHLY_BREACH_RESTATEMENT_SQL),
+    (reports.customer_late_streaks, sql.CUSTOMER_LATE_STREAKS_SQL),
     (reports.customer_region_mismatch, sql.CUSTOMER_REGION_MISMATCH_SQL),
     (reports.weekday_breach_profile, sql.WEEKDAY_BREACH_PROFILE_SQL),
     (reports.late_class_distribution, sql.LATE_CLASS_DISTRIBUTION_SQL),
@@ -78,7 +80,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     etl.reconciled_orders, etl.tms_latest_report_per_order, etl.customer_dimension_query, etl.reporting_base,
     reports.headline_kpis, reports.lead_time_matrix_dense, reports.kpi_slices_carrier_region,
     checks.customer_address_history, checks.repeated_order_rows, checks.order_key_format_check,
-    reports.carrier_cost_trend_monthly, reports.late_report_share_by_day,
+    reports.monthly_breach_restatement, reports.customer_late_streaks, reports.carrier_cost_trend_monthly, reports.late_report_share_by_day,
     checks.conflicting_delivery_reports, checks.state_region_check, ml.stratified_train_test_split,
 )]
 
