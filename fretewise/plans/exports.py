@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.plans.etl import pipeline
-from fretewise.schemas import FACT_TYPES
+from fretewise.schemas import DIM_CARRIER_TYPES, DIM_CUSTOMER_TYPES, FACT_TYPES
 from fretewise.session import dataset_folder
 from fretewise.sources.csv_io import csv_scan, csv_sink, first_line_has_bom
 
 CSV_SCHEMAS = {
-    "dim_cliente": "sk_cliente bigint, id_cliente string, nome_cliente string, cidade string, estado string, "
-                   "regiao_destino int",
-    "dim_transportadora": "sk_transportadora bigint, id_transportadora int, razao_social string",
+    "dim_cliente": DIM_CUSTOMER_TYPES,
+    "dim_transportadora": DIM_CARRIER_TYPES,
     "fato_pedidos": FACT_TYPES,
 }
 

@@ -81,3 +81,5 @@ FACT_COLUMNS = [
 FACT_TYPES = ("sk_pedido bigint, sk_cliente bigint, sk_transportadora bigint, id_pedido_oms string, dt_compra date, "
               "dt_entrega_efetiva date, lead_time_dias int, vlr_frete_pago decimal(12,2), vlr_custo_frete_real decimal(12,2), "
               "qtd_itens int, volume_fila_estoque int, dia_semana_faturamento int, flg_atraso int")
+DIM_CUSTOMER_TYPES = "sk_cliente bigint, id_cliente string, nome_cliente string, cidade string, estado string, regiao_destino int"
+DIM_CARRIER_TYPES = "sk_transportadora bigint, id_transportadora int, razao_social string"
