@@ -536,3 +536,42 @@ SELECT id_cliente, count(*) AS orders, count(*) FILTER (WHERE flg_atraso = 1) AS
        (sum(lead_time_dias - 5) FILTER (WHERE flg_atraso = 1))::BIGINT AS days_over
 FROM placed JOIN longest USING (id_cliente) GROUP BY id_cliente
 """
+
+LEAD_TIME_DRIVERS_SQL = STAR_SCHEMA_CTES + """
+, delivered AS (SELECT * FROM rec WHERE imputado = 0 AND lead_time_dias IS NOT NULL), valued AS (
+  SELECT 'queue' AS factor, volume_fila_estoque::VARCHAR AS own, lead_time_dias AS days FROM delivered
+  UNION ALL SELECT 'weekday', dia_semana_faturamento::VARCHAR, lead_time_dias FROM delivered
+  UNION ALL SELECT 'carrier', id_transportadora::VARCHAR, lead_time_dias FROM delivered
+  UNION ALL SELECT 'region', regiao_destino::VARCHAR, lead_time_dias FROM delivered
+  UNION ALL SELECT 'route', id_transportadora || '/' || regiao_destino, lead_time_dias FROM delivered
+), means AS (
+  SELECT *, avg(days) OVER (PARTITION BY factor, own) AS own_mean, avg(days) OVER (PARTITION BY factor) AS mean FROM valued
+), found AS (
+  SELECT factor, count(DISTINCT own) AS groups, sum((own_mean - mean) ** 2) / nullif(sum((days - mean) ** 2), 0) AS explained,
+         min(own_mean) AS lowest_mean, max(own_mean) AS highest_mean
+  FROM means GROUP BY factor
+)
+SELECT factor, coalesce(groups, 0) AS groups, explained, lowest_mean, highest_mean
+FROM (SELECT unnest(['queue', 'weekday', 'carrier', 'region', 'route']) AS factor) LEFT JOIN found USING (factor)
+"""
+
+ROUTE_ACTION_PLAN_SQL = STAR_SCHEMA_CTES + """
+, timed AS (SELECT * FROM rec WHERE lead_time_dias IS NOT NULL), routes AS (
+  SELECT id_transportadora, regiao_destino, count(*) AS orders, count(*) FILTER (WHERE flg_atraso = 1) AS late,
+         avg(lead_time_dias) AS mean_lead_time, avg(vlr_custo_frete_real) AS mean_cost, late / orders AS share
+  FROM timed GROUP BY 1, 2
+), limits AS (
+  SELECT id_transportadora, regiao_destino, min(d)::INTEGER AS keepable_days
+  FROM (SELECT id_transportadora, regiao_destino, d FROM timed, range(0, 400) days(d)
+        GROUP BY ALL HAVING 10 * count(*) FILTER (WHERE lead_time_dias > d) < count(*))
+  GROUP BY 1, 2
+), pairs AS (
+  SELECT r.*, a.id_transportadora AS alt_carrier, a.orders AS alt_orders, r.late - r.orders * a.share AS late_avoided,
+         r.orders * (a.mean_cost - r.mean_cost) AS extra_cost,
+         row_number() OVER (PARTITION BY r.id_transportadora, r.regiao_destino ORDER BY a.share, a.mean_lead_time, a.id_transportadora) AS place
+  FROM routes r LEFT JOIN routes a
+    ON r.regiao_destino = a.regiao_destino AND r.id_transportadora != a.id_transportadora AND a.share < r.share
+)
+SELECT id_transportadora, regiao_destino, orders, late, mean_lead_time, keepable_days, alt_carrier, alt_orders, late_avoided, extra_cost
+FROM pairs JOIN limits USING (id_transportadora, regiao_destino) WHERE place = 1 AND mean_lead_time > 5
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_rows
 from fretewise.ml import jobs as ml
-from fretewise.plans import checks, etl, expected_sql as sql, incremental, reports
+from fretewise.plans import checks, etl, expected_sql as sql, incremental, reports, routes
 from fretewise.sources import feeds
 from fretewise.streaming import jobs as streams
 
@@ -46,6 +46,8 @@ CASES = [
     (reports.late_report_share_by_day, sql.LATE_REPORT_SHARE_BY_DAY_SQL),
     (reports.monthly_breach_restatement, sql.MONTHLY_BREACH_RESTATEMENT_SQL),
     (reports.customer_late_streaks, sql.CUSTOMER_LATE_STREAKS_SQL),
+    (routes.lead_time_drivers, sql.LEAD_TIME_DRIVERS_SQL),
+    (routes.route_action_plan, sql.ROUTE_ACTION_PLAN_SQL),
     (reports.customer_region_mismatch, sql.CUSTOMER_REGION_MISMATCH_SQL),
     (reports.weekday_breach_profile, sql.WEEKDAY_BREACH_PROFILE_SQL),
     (reports.late_class_distribution, sql.LATE_CLASS_DISTRIBUTION_SQL),
@@ -81,6 +83,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     reports.headline_kpis, reports.lead_time_matrix_dense, reports.kpi_slices_carrier_region,
     checks.customer_address_history, checks.repeated_order_rows, checks.order_key_format_check,
     reports.monthly_breach_restatement, reports.customer_late_streaks, reports.carrier_cost_trend_monthly, reports.late_report_share_by_day,
+    routes.lead_time_drivers, routes.route_action_plan,
     checks.conflicting_delivery_reports, checks.state_region_check, ml.stratified_train_test_split,
 )]
 
