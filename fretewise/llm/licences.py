@@ -3,8 +3,9 @@
 A paragraph (a line of text) is described by its word runs of one to three
 words.  A multinomial logistic regression, sparse in these, gives it a licence
 family or none.  A family counts above a confidence that hardly any paragraph
-without a licence reaches, if the paragraph also shares word pairs with a known
-statement of that family.  Any other paragraph that the model takes for a
+without a licence reaches, if the paragraph also has the word pairs that set a known
+statement of that family apart from all others: ``Apache License`` does,
+``licensed under the`` and ``version 2`` don't.  Any other paragraph that the model takes for a
 licence statement, such as one of a licence not listed here, is ``unknown``.
 
 The model learns from the statements below, shortened and set into other
@@ -42,9 +43,16 @@ STATEMENTS = (
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("gpl", "You should have received a copy of the GNU General Public License along with this program."),
+    ("lgpl", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("lgpl", "You should have received a copy of the GNU Lesser General Public License along with this library."),
+    ("agpl", "This program is licensed under the GNU Affero General Public License, version 3."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("agpl", "You should have received a copy of the GNU Affero General Public License along with this program."),
     ("bsd", "Released under the BSD 3-Clause License."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl", "Licensed under the Mozilla Public License, version 2.0."),
     ("creative_commons", "Licensed under CC BY-NC 4.0."),
     ("creative_commons", "This work is licensed under CC BY-SA 4.0."),
     ("creative_commons", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -52,6 +60,9 @@ STATEMENTS = (
     ("proprietary", "All rights reserved. No part of this publication may be reproduced without the prior written permission of the publisher."),
     (UNKNOWN, "This software is provided under the Example License."),
     (UNKNOWN, "Distributed under the terms of the Example Public Licence, version 1.2."),
+    (UNKNOWN, "Licensed under the Example License, Version 2.0."),
+    (UNKNOWN, "This work is licensed under the Example Public License 2.0."),
+    (UNKNOWN, "This program is released under the Example Community License, version 3."),
     (UNKNOWN, "SPDX-License-Identifier: Example"),
     (UNKNOWN, "Released into the public domain."),
 )
@@ -71,7 +82,9 @@ MENTIONS = (
 #: Sampled paragraphs with such words may state a licence, so nothing is learned from them.
 DOUBTFUL = re.compile(r"(?i)licen[sc]|copyright|copyleft|rights reserved|public domain|creative commons|\bcc[ -]by|redistribut|permission")
 FEATURES = 1 << 14
-#: Share of a statement's word pairs that a paragraph of its family has at least, and their least number.
+#: Paragraphs are dealt over so many places by their hash; a sample takes the first ones.
+PLACES = 1 << 48
+#: Share of a statement's own word pairs that a paragraph of its family has at least, and their least number.
 CONFIRMED, LEAST_PAIRS = 0.5, 2
 FOUND = pa.list_(pa.struct([("family", pa.string()), ("paragraph", pa.int32()), ("probability", pa.float64()), ("match", pa.float64())]))
 
@@ -144,13 +157,22 @@ class LicenceModel:
         return found
 
 
-STATEMENT_PAIRS = [(family, np.unique(runs_of(word_hashes(plain(text)), 2))) for family, text in STATEMENTS]
+def own_pairs(statements: Sequence[tuple[str, str]]) -> list[tuple[str, np.ndarray]]:
+    """For each statement, its word pairs that no statement of another family has."""
+    pairs = [(family, np.unique(runs_of(word_hashes(plain(text)), 2))) for family, text in statements]
+    return [(family, own[~np.isin(own, np.concatenate([x for other, x in pairs if other != family]))]) for family, own in pairs]
+
+
+STATEMENT_PAIRS = own_pairs(STATEMENTS)
 
 
 def matched(pairs: np.ndarray, family: str) -> float:
-    """The largest share of a statement's word pairs found among ``pairs``; one pair alone, like ``all rights``, is no match."""
+    """The largest share of a statement's own word pairs found among ``pairs``.
+
+    One pair alone, like ``all rights``, is a match only of a statement that has no other.
+    """
     shared = [np.isin(own, pairs) for name, own in STATEMENT_PAIRS if name == family]
-    return max((float(x.mean()) for x in shared if x.sum() >= LEAST_PAIRS), default=0.0)
+    return max((float(x.mean()) for x in shared if x.sum() >= max(1, min(LEAST_PAIRS, len(x)))), default=0.0)
 
 
 def examples(others: Sequence[str], copies: int, seed: int) -> list[tuple[str, str]]:
@@ -169,13 +191,16 @@ def examples(others: Sequence[str], copies: int, seed: int) -> list[tuple[str, s
 
 
 def learn_licences(docs: DataFrame, text: str = "text", max_paragraphs: int = 3_000, copies: int = 12) -> LicenceModel:
-    """Fit and calibrate the classifier with at most about ``max_paragraphs`` paragraphs of ``docs`` that state no licence."""
+    """Fit and calibrate the classifier with at most about ``max_paragraphs`` different paragraphs of ``docs`` that state no licence.
+
+    They are drawn by their hash from all paragraphs of all texts.
+    """
     spark = docs.sparkSession
-    total = docs.count()
-    share = min(1.0, max_paragraphs / max(1, total))
-    drawn = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
-    lines = [r[0] for r in drawn.select(F.element_at(F.split(text, "\n"), 1)).where(F.octet_length(text) > 0).limit(2 * max_paragraphs).collect()]
-    others = sorted(x[:2_000] for x in lines if not DOUBTFUL.search(x))
+    lines = docs.select(F.explode(F.split(text, "\n")).alias("line")).where(F.octet_length("line") > 0)
+    total = lines.agg(F.approx_count_distinct(F.xxhash64("line"))).first()[0]
+    bound = int(PLACES * min(1.0, max_paragraphs / max(1, total)))
+    drawn = [r.line for r in lines.where(F.pmod(F.xxhash64("line"), F.lit(PLACES)) < bound).distinct().collect()]
+    others = sorted(x for x in drawn if not DOUBTFUL.search(x))
     learned, kept = examples(others[::2], copies, 1), examples(others[1::2], copies, 2)
     families = ("none", *dict.fromkeys(family for family, _ in STATEMENTS))
     rows = [(float(families.index(f)), SparseVector(FEATURES, [(int(i), 1.0) for i in features_of(t)[1]])) for f, t in learned]

@@ -33,6 +33,24 @@ def test_unlisted_licences_are_unknown(spark, sf001, scratch_dir):
                    3: ("none", "", 0, None), 4: ("none", "", 0, None)}
 
 
+def test_close_names_are_told_apart(spark, sf01):
+    """Statements made up for the test, of listed families and of licences that share most words with one."""
+    texts = {
+        "Licensed under the Artistic License, Version 2.0.": "unknown",
+        "Licensed under the Educational Community License, Version 2.0.": "unknown",
+        "This work is licensed under the Eclipse Public License, version 2.": "unknown",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+        "You should have received a copy of the GNU Lesser General Public License along with this program.": "lgpl",
+        "This software is licensed under the GNU Affero General Public License, version 3.": "agpl",
+        "This software is licensed under the GNU General Public License, version 2.": "gpl",
+        "This file is licensed under the Apache License, Version 2.0 (the License).": "apache",
+        "Our code is released under the Mozilla Public License, version 2.0.": "mpl",
+        "The package is licensed under the MIT license.": "mit",
+    }
+    model = learn_licences(spark.read.parquet(f"{sf01}/documents.parquet"))
+    assert {text: [x["family"] for x in model.find(text)] for text in texts} == {text: [family] for text, family in texts.items()}
+
+
 def test_lines_of_a_table(spark, sf01):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
     right = stated = wrong = 0
