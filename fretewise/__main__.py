@@ -14,12 +14,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from fretewise.ml import alerts
 from fretewise.ml import jobs as ml_jobs
-from fretewise.plans import checks, dashboard, etl, exports, incremental, reports
+from fretewise.plans import checks, dashboard, etl, exports, incremental, incremental_star, reports, routes
 from fretewise.sources import feeds
 from fretewise.streaming import jobs as stream_jobs
 
-MODULES = (etl, feeds, checks, reports, dashboard, exports, incremental, ml_jobs, stream_jobs)
+MODULES = (etl, feeds, checks, reports, dashboard, exports, incremental, incremental_star, routes, ml_jobs, alerts, stream_jobs)
 
 
 def jobs() -> dict:

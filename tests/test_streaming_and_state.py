@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fretewise.plans import etl, incremental
@@ -46,6 +47,28 @@ def test_order_state_resumes_after_a_partial_run(spark, sf001, scratch_dir):
     assert again.recorded() == again.present() and again.run().count() == oneshot.count()
 
 
+def test_order_state_takes_a_corrected_day_and_survives_a_stop(spark, sf001, scratch_dir, monkeypatch):
+    """Feed rows are changed for the test: a day keeps its row count, but one order moves to another key and reports get other dates."""
+    folder = os.path.join(scratch_dir, "state")
+    oms, tms = read_oms(spark, sf001), read_tms(spark, sf001)
+    before = incremental.OrderStateLoader(spark, oms, tms, folder).run()
+    rows = sorted(map(tuple, before.collect()), key=str)
+    moved = oms.where("src_seq > 100").agg(F.min("src_seq")).first()[0]
+    oms = oms.withColumn("id_pedido_oms", F.when(F.col("src_seq") == moved, F.lit("PED-77777777")).otherwise(F.col("id_pedido_oms")))
+    day = tms.agg(F.min(F.to_date("received_at"))).first()[0]
+    tms = tms.withColumn("dt_entrega_efetiva", F.when(F.to_date("received_at") == F.lit(day), F.lit("2024-12-30")).otherwise(F.col("dt_entrega_efetiva")))
+    loader = incremental.OrderStateLoader(spark, oms, tms, folder)
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.json, "dumps", lambda entry: 1 / 0)  # stops after the buckets were written
+        with pytest.raises(ZeroDivisionError):
+            loader.run()
+    assert sorted(map(tuple, incremental.state_view(loader.stored(loader.log()["places"])).collect()), key=str) == rows
+    corrected = loader.run()
+    oneshot = incremental.OrderStateLoader(spark, oms, tms, os.path.join(scratch_dir, "oneshot")).run()
+    assert corrected.exceptAll(oneshot).count() == 0 and oneshot.exceptAll(corrected).count() == 0
+    assert corrected.where("id_pedido_oms = 'PED-77777777'").count() == 1 and sorted(map(tuple, corrected.collect()), key=str) != rows
+
+
 def test_streams_read_a_folder_table_by_uri(spark, sf001, scratch_dir):
     feed = os.path.join(scratch_dir, "feeds")
     for name in ("oms_orders", "tms_deliveries", "state_regions", "kpi_goals"):
