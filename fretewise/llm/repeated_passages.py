@@ -32,7 +32,7 @@ from fretewise.llm.memo import take_over
 from fretewise.llm.packed import buckets_for, token_codes, tokens_elsewhere
 from fretewise.llm.shingles import BACKWARD, BYTE_VALUES, FORWARD, mixed
 from fretewise.llm.slices import slices
-from fretewise.llm.tables import read_corpus_table, staged
+from fretewise.llm.tables import free_name, read_corpus_table, staged
 from fretewise.operators.joins import fits_broadcast
 
 ANCHOR = 26
@@ -163,9 +163,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             for at, count in slices(texts):
                 yield pa.array([kept(t.as_py(), s.as_py()) for t, s in zip(texts.slice(at, count), lists.slice(at, count))], kind)
 
-    joined = docs.drop(out).withColumn("_key", F.xxhash64(key, text)).join(
-        spans.select(F.col("key").alias("_own"), F.col("spans").alias("_spans")), F.col("_key") == F.col("_own"), "left")
-    return joined.withColumn(out, cut(F.col(text), F.col("_spans"))).drop("_key", "_own", "_spans")
+    of, own, removed = (free_name(docs, name) for name in ("_key", "_own", "_spans"))
+    joined = docs.drop(out).withColumn(of, F.xxhash64(key, text)).join(
+        spans.select(F.col("key").alias(own), F.col("spans").alias(removed)), F.col(of) == F.col(own), "left")
+    return joined.withColumn(out, cut(F.col(text), F.col(removed))).drop(of, own, removed)
 
 
 def kept(text: str | None, spans: list[dict] | None) -> dict:

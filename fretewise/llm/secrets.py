@@ -21,7 +21,7 @@ from re import _parser as parser  # the standard library's own syntax tree of an
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fretewise.llm.tables import read_corpus_table, staged
+from fretewise.llm.tables import free_name, read_corpus_table, staged
 
 
 @dataclass(frozen=True)
@@ -157,16 +157,17 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query}
     trigrams = sorted({t for query in indexed.values() for clause in query for part in clause for t in part})
-    candidates = staged(candidate_texts(trigram_index(docs, trigrams, text), indexed), "secret-candidates").select(F.col("text_key").alias("_key"), F.col("kinds").alias("_kinds"))
+    key, kinds = free_name(docs, "_key"), free_name(docs, "_kinds")
+    candidates = staged(candidate_texts(trigram_index(docs, trigrams, text), indexed), "secret-candidates").select(F.col("text_key").alias(key), F.col("kinds").alias(kinds))
     content, nothing = F.col(text), "array<struct<start: bigint, rank: int, end: bigint, kind: string, value: int>>"
     found = []
     for rank, rule in enumerate(rules):
         opened = content.rlike(rule.pattern)
         if rule.kind in indexed:
-            opened = F.array_contains("_kinds", rule.kind) & opened
+            opened = F.array_contains(kinds, rule.kind) & opened
         found.append(F.when(opened, spans_of(rule, rank, content)).otherwise(F.array().cast(nothing)))
     spans = F.transform(F.array_sort(F.concat(*found)), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    joined = docs.join(candidates, F.xxhash64(content) == F.col("_key"), "left")
+    joined = docs.join(candidates, F.xxhash64(content) == F.col(key), "left")
     return joined.withColumn(out, spans).select(*[docs[c] for c in docs.columns if c != out], out)
 
 

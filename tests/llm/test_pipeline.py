@@ -2,9 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, one_of_near_copies, run
 from fretewise.llm.bpe import read_vocabulary, vocabulary_of
 from fretewise.llm.byte_bpe import decode_stream
+from fretewise.llm.repeated_passages import without_repeats
 from fretewise.llm.tables import tokenizer_file
 
 
@@ -35,3 +38,15 @@ def test_every_stage_takes_an_empty_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     for _, stage in STAGES:
         assert stage(spark, docs, sf001).count() == 0
+
+
+def test_columns_named_like_the_stages_own_stay_as_they_are(spark, sf001):
+    extra = ("_key", "_kinds", "_own", "_spans", "_Language", "_text", "_passages", "_secrets", "key", "id", "size", "n", "codes", "spans", "tokens")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null").limit(40)
+    marked = docs.select("*", *[F.lit(name).alias(name) for name in extra])
+    for name, stage in STAGES[:-1]:
+        rows = stage(spark, marked, sf001)
+        assert rows.columns == marked.columns, name
+        assert all(r[c] == c for r in rows.collect() for c in extra), name
+    kept = without_repeats(marked).collect()
+    assert len(kept) == 40 and all(r[c] == c for r in kept for c in extra)
