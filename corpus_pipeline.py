@@ -15,7 +15,7 @@ from fretewise.llm.contamination import benchmark_passages
 from fretewise.llm.jaccard_join import near_duplicate_rows
 from fretewise.llm.language_id import UNKNOWN, learn_languages, with_language
 from fretewise.llm.secrets import find_secrets, without_secrets
-from fretewise.llm.tables import read_corpus_table, staged, tokenizer_file
+from fretewise.llm.tables import free_name, read_corpus_table, staged, tokenizer_file
 
 #: Share of the probability that the most probable language must have.
 LEAST_SURE = 0.5
@@ -26,27 +26,28 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = learn_languages(docs, tokenizer_file("piece_bpe_32k.model"))
     if not model.languages:
         return docs
-    found = with_language(docs, model, out="_language")
-    return found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= LEAST_SURE)).select(docs.columns)
+    found = with_language(docs, model, out=(own := free_name(docs, "_language")))
+    return found.where((F.col(own)["lang"] != UNKNOWN) & (F.col(own)["score"] >= LEAST_SURE)).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies the document with the smallest id; a repeated row stays once."""
-    copies = near_duplicate_rows(docs).where("is_copy").select("doc_id", F.col("text_hash").alias("_text")).distinct()
-    kept = docs.withColumn("_text", F.xxhash64("text")).join(copies, ["doc_id", "_text"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    code = free_name(docs, "_text")
+    copies = near_duplicate_rows(docs).where("is_copy").select("doc_id", F.col("text_hash").alias(code)).distinct()
+    kept = docs.withColumn(code, F.xxhash64("text")).join(copies, ["doc_id", code], "left_anti")
+    return kept.dropDuplicates(["doc_id", code]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = benchmark_passages(docs, read_corpus_table(spark, sf_dir, "benchmark"), out="_passages")
-    return found.where("_passages.n_hit = 0").select(docs.columns)
+    """Documents that hold no passage of a benchmark item; null and empty texts hold none and stay."""
+    found = benchmark_passages(docs, read_corpus_table(spark, sf_dir, "benchmark"), out=(own := free_name(docs, "_passages")))
+    return found.where(F.col(own)["n_hit"] == 0).select(docs.columns)
 
 
 def secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, their secrets replaced by a mask and ``n_chars`` brought in line."""
-    found = find_secrets(docs, out="_secrets").withColumn("text", without_secrets(F.col("text"), F.col("_secrets")))
-    changed = F.size("_secrets") > 0
+    """All documents, their secrets replaced by a mask and ``n_chars`` brought in line; null and empty texts stay as they are."""
+    found = find_secrets(docs, out=(own := free_name(docs, "_secrets"))).withColumn("text", without_secrets(F.col("text"), F.col(own)))
+    changed = F.size(own) > 0
     return found.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
