@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fretewise.config import MODEL_TARGET
-from fretewise.ml.delay_model import build_forest, score
+from fretewise.ml import delay_model
+from fretewise.ml.delay_model import score
 from fretewise.plans.etl import input_fingerprint, pipeline
 from fretewise.session import dataset_folder
 
@@ -26,7 +27,7 @@ TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}
 def fit_forest(delivered: DataFrame) -> PipelineModel:
     """A forest of the usual settings, fitted on all rows of ``delivered``."""
     label = F.col(MODEL_TARGET).cast("double").alias("_label", metadata=TWO_CLASSES)
-    return build_forest(FEATURES).fit(delivered.select(*FEATURES, label))
+    return delay_model.fit_forest(delivered.select(*FEATURES, label), FEATURES)
 
 
 def save_alert_model(spark: SparkSession, data_dir: str, folder: str) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fretewise.ml import jobs as ml
-from fretewise.ml.delay_model import class_quotas, confusion_of, report_of
+from fretewise.ml.delay_model import class_quotas, confusion_of, fit_forest, report_of, score, weighted_rows
 from fretewise.plans import etl
 
 
@@ -33,6 +33,17 @@ def test_all_zero_predictions_give_zero_late_metrics(spark):
     assert cells == {"TN": 1, "FP": 0, "FN": 0, "TP": 0}
 
 
+def test_alike_rows_are_joined_and_keep_their_weight(spark):
+    rows = spark.range(3000).selectExpr("id % 3 AS a", "if(id % 3 = 2, null, id % 2) AS b", "double(id % 3 = 1) AS _label")
+    rows = rows.union(spark.createDataFrame([(7, 7, 1.0)], rows.schema))
+    joined = weighted_rows(rows, ["a", "b"], parts=4)
+    assert joined.count() == 5 * 4 + 1
+    found = {(r.a, r.b, r._label): r.w for r in joined.groupBy("a", "b", "_label").agg(F.sum("_weight").alias("w")).collect()}
+    assert found == {(0, 0, 0): 500, (0, 1, 0): 500, (1, 0, 1): 500, (1, 1, 1): 500, (2, None, 0): 1000, (7, 7, 1): 1}
+    scored = score(fit_forest(rows.where("b IS NOT NULL"), ["a", "b"], trees=5, max_depth=5), rows)
+    assert scored.count() == 3001 and scored.where("a < 2 AND prediction != _label").isEmpty()
+
+
 def test_forest_invariants(spark, sf001):
     trees = ml.train_delay_forest(spark, sf001).collect()
     assert len(trees) == 100 and all(1 <= t.depth <= 30 and t.node_count % 2 == 1 for t in trees)
