@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from fretewise.session import dataset_folder
 FEATURES = ("id_transportadora", "regiao_destino", "dia_semana_faturamento", "volume_fila_estoque")
 #: Tells the forest that there are two classes, even where the training rows have only one.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}
+FITS_AT_ONCE = 4
 
 
 def fit_forest(delivered: DataFrame) -> PipelineModel:
@@ -96,15 +99,23 @@ def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quarter, how a forest fitted on the deliveries known before it would have done on its orders.
 
     Quarters without orders, or without any delivery before them, have no row.
+    Some forests are fitted at the same time, as one alone leaves most of a cluster idle.
     """
     p = pipeline(spark, data_dir)
     delivered = p.reconciled.where((F.col("imputado") == 0) & F.col("dt_compra").isNotNull()).select(
         *FEATURES, "dt_compra", "dt_entrega_efetiva", MODEL_TARGET)
     known_from = F.greatest("dt_compra", "dt_entrega_efetiva")
     starts = delivered.groupBy(F.trunc("dt_compra", "quarter").alias("start")).agg(F.min(known_from).alias("known")).orderBy("start").collect()
-    judged, first_known = spark.createDataFrame([], BACKTEST_COLUMNS), None
+    judged, first_known = [], None
     for row in starts:
         if first_known is not None and first_known < row.start:
-            judged = judged.union(p.stage_once(f"backtest_{row.start}", lambda start=row.start: judged_quarter(delivered, start)))
+            judged.append(row.start)
         first_known = min(filter(None, (first_known, row.known)))
-    return judged
+    if not judged:
+        return spark.createDataFrame([], BACKTEST_COLUMNS)
+
+    def all_quarters() -> DataFrame:
+        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+            return reduce(DataFrame.union, pool.map(lambda start: judged_quarter(delivered, start), judged))
+
+    return p.stage_once("backtest", all_quarters)
