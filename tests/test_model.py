@@ -1,9 +1,11 @@
 """Model split, metrics and forest invariants."""
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from fretewise.ml import jobs as ml
-from fretewise.ml.delay_model import class_quotas, confusion_of, fit_forest, report_of, score, weighted_rows
+from fretewise.ml.delay_model import class_quotas, confusion_of, fit_forest, report_of, score, stratified_split, weighted_rows
 from fretewise.plans import etl
 
 
@@ -13,6 +15,19 @@ def test_class_quotas_are_exact_and_give_spare_rows_to_the_lower_label():
     assert sum(class_quotas({0: 7, 1: 3}).values()) == 3
 
 
+def test_split_takes_the_first_hashes_of_each_class_and_moves_no_row(spark):
+    rows = [(i, f"PED-{i % 900:05}", None if i % 50 == 0 else int(i % 7 == 0)) for i in range(1000)]
+    facts = spark.createDataFrame(rows, "sk_pedido long, id_pedido_oms string, flg_atraso int")
+    split = stratified_split(facts)
+    first = set()
+    for label in (0, 1):
+        ranked = sorted((hashlib.md5(f"42:{key}".encode()).hexdigest(), i) for i, key, late in rows if late == label)
+        quota = class_quotas({c: sum(r[2] == c for r in rows) for c in (0, 1)})[label]
+        first |= {i for _, i in ranked[:quota]}
+    assert {r.sk_pedido for r in split.where("split = 'test'").collect()} == first and split.count() == 1000
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+
+
 def _predictions(spark, pairs):
     return spark.createDataFrame([(float(a), float(p)) for a, p in pairs], "label double, prediction double")
 
