@@ -21,6 +21,8 @@ from fretewise.llm.slices import slices
 
 #: Tokens that a bucket holds on average, 4 bytes each.
 BUCKET = 8_000_000
+#: Tokens of the documents whose answers are joined at once, 8 bytes for each that is shared.
+PART = 2_000_000
 NAMES, PACKED = ["bucket", "keys", "sizes", "tokens", "common", "settled"], \
     "bucket long, keys binary, sizes binary, tokens binary, common binary, settled boolean"
 
@@ -85,7 +87,11 @@ def shared_of_bucket(table: pa.Table) -> pa.Table:
         held = np.repeat(several, end - start)
         keys.append(key[held])
         codes.append(tokens[held].astype(np.uint64) | np.uint64(rows[0]["bucket"] << 32))
-    key, code = np.concatenate(keys), np.concatenate(codes)
+    return codes_by_key(np.concatenate(keys), np.concatenate(codes))
+
+
+def codes_by_key(key: np.ndarray, code: np.ndarray) -> pa.Table:
+    """One row for each key, with all of its codes."""
     order = np.argsort(key, kind="stable")
     owners, sizes = np.unique(key, return_counts=True)
     ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -123,12 +129,36 @@ def counts_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndar
     return counted.groupBy("part").applyInArrow(summed_counts, "key long, shared long")
 
 
-def tokens_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]], buckets: int) -> DataFrame:
-    """(``key``, ``count``, ``codes``): tokens that occur under another key, too; several rows for a key.
+def dealt_codes(table: pa.Table, parts: int) -> pa.Table:
+    """Answers of one bucket, a row for all documents of a part, dealt by key."""
+    keys, counts, codes = table.column("key").to_numpy(), table.column("count").to_numpy(), table.column("codes").to_pylist()
+    order = np.argsort(keys % parts, kind="stable")
+    cuts = np.searchsorted(keys[order] % parts, np.arange(parts + 1))
+    rows = [(int(p), keys[at].tobytes(), counts[at].tobytes(), b"".join(codes[i] for i in at))
+            for p in np.flatnonzero(np.diff(cuts)) for at in [order[cuts[p]:cuts[p + 1]]]]
+    columns = list(zip(*rows)) or [(), (), (), ()]
+    return pa.table({n: pa.array(c, t) for n, c, t in zip(("part", "keys", "counts", "codes"), columns, (pa.int64(), *[pa.binary()] * 3))})
+
+
+def joined_codes(table: pa.Table) -> pa.Table:
+    """The answers of all buckets for the documents of one part."""
+    take_over()
+    keys, counts, codes = (np.frombuffer(b"".join(table.column(n).to_pylist()), t)
+                           for n, t in (("keys", np.int64), ("counts", np.int64), ("codes", np.uint64)))
+    return codes_by_key(np.repeat(keys, counts), codes)
+
+
+def tokens_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]], buckets: int, tokens: int) -> DataFrame:
+    """(``key``, ``count``, ``codes``): tokens that occur under another key, too; keys without any are left out.
 
-    ``codes`` holds their :func:`token_codes`.
+    ``codes`` holds their :func:`token_codes`.  A bucket answers many documents
+    in one row: a row for each of them would make more rows the more buckets
+    there are.  ``tokens`` is about how many tokens all documents have.
     """
-    return packed_tokens(docs, tokens_of, buckets).groupBy("bucket").applyInArrow(shared_of_bucket, "key long, count long, codes binary")
+    parts = 1 + tokens // PART
+    dealt = packed_tokens(docs, tokens_of, buckets).groupBy("bucket").applyInArrow(
+        lambda table: dealt_codes(shared_of_bucket(table), parts), "part long, keys binary, counts binary, codes binary")
+    return dealt.groupBy("part").applyInArrow(joined_codes, "key long, count long, codes binary")
 
 
 def packed_tokens(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]], buckets: int) -> DataFrame:

@@ -112,7 +112,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     rows = docs.where(F.col(key).isNotNull() & (F.octet_length(text) >= length)).select(row_key, F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     digests = staged(rows.select("key", "id", F.octet_length("text").cast("long").alias("end"), F.md5("text").alias("digest")), "text-digests")
     size = digests.agg(F.sum("end")).first()[0] or 0
-    buckets = buckets_for(docs, size // (length - ANCHOR))
+    tokens = size // (length - ANCHOR)
+    buckets = buckets_for(docs, tokens)
     least = digests.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     copies = staged(digests.join(least, "digest").where("id > least").select("key", F.lit(0).cast("long").alias("start"), "end").distinct(), "copied-texts")
     known = copies.select("key")
@@ -130,7 +131,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                 order = np.argsort(part.column(1).to_numpy(), kind="stable")
                 for i in order:
                     k, doc, text, codes = (c[int(i)].as_py() for c in part.columns)
-                    shared = np.frombuffer(b"".join(codes), np.uint64)
+                    shared = np.frombuffer(codes, np.uint64)
                     for bucket, start, data in shared_stretches(text.encode(), shared, length, buckets):
                         if least.setdefault(data, doc) < doc:  # an earlier document of this pack has all of it
                             rows.append((k % buckets, k, doc, start, len(data), b""))
@@ -147,8 +148,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         rest = table.filter(pc.equal(table.column("size"), 0))
         return pa.concat_tables([told, seen_before(rest, length)]) if len(rest) else told
 
-    found = tokens_elsewhere(rows.select("key", "text"), anchors, buckets)
-    shared = staged(found.groupBy("key").agg(F.collect_list("codes").alias("codes")), "shared-anchors")
+    found = tokens_elsewhere(rows.select("key", "text"), anchors, buckets, tokens)
+    shared = staged(found.select("key", "codes"), "shared-anchors")
     sent = rows.join(shared, "key")
     runs_found = sent.select("key", "id", "text", "codes").mapInArrow(
         stretches, "bucket long, key long, id long, start long, size long, data binary").groupBy("bucket").applyInArrow(
