@@ -69,12 +69,21 @@ def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def shared_stretches(data: bytes, shared: np.ndarray, length: int, buckets: int) -> Iterator[tuple[int, int, bytes]]:
-    """(``bucket``, ``start``, bytes) around each run of strings whose common anchor is in ``shared``."""
+def anchor_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, start and end of each run of strings that have one anchor in common.
+
+    The smallest of many hashes is a small number, so anchors are mixed once
+    more: buckets are ranges of values, and the first would get most of them.
+    """
     anchors = anchors_of(data, length)
     begin = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])[:len(anchors)])
-    end = np.append(begin[1:], len(anchors))
-    codes = token_codes(anchors[begin], buckets)
+    return mixed(anchors[begin]), begin, np.append(begin[1:], len(anchors))
+
+
+def shared_stretches(data: bytes, shared: np.ndarray, length: int, buckets: int) -> Iterator[tuple[int, int, bytes]]:
+    """(``bucket``, ``start``, bytes) around each run of strings whose common anchor is in ``shared``."""
+    anchors, begin, end = anchor_runs(data, length)
+    codes = token_codes(anchors, buckets)
     for i in np.flatnonzero(np.isin(codes, shared)):
         yield int(codes[i] >> np.uint64(32)) * FINER + int(codes[i]) % FINER, int(begin[i]), data[begin[i]:end[i] + length - 1]
 
@@ -120,7 +129,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     rows = rows.join(F.broadcast(known) if fits_broadcast(known, MAX_BROADCAST) else known, "key", "left_anti")
 
     def anchors(keys: pa.Array, texts: pa.Array) -> dict[int, np.ndarray]:
-        return {k.as_py(): np.unique(anchors_of(t.as_py().encode(), length)) for k, t in zip(keys, texts)}
+        return {k.as_py(): np.unique(anchor_runs(t.as_py().encode(), length)[0]) for k, t in zip(keys, texts)}
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,7 +3,10 @@
 import hashlib
 import random
 
-from fretewise.llm.repeated_passages import documents_without_repeats, without_repeats
+import numpy as np
+
+from fretewise.llm.packed import token_codes
+from fretewise.llm.repeated_passages import FINER, anchor_runs, documents_without_repeats, shared_stretches, without_repeats
 
 
 def brute_force(rows, length):
@@ -42,3 +45,10 @@ def test_job_equals_brute_force_on_a_table(spark, sf001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     got = {tuple(r) for r in documents_without_repeats(spark, sf001).collect()}
     assert got == {(i, n, gone, spans, hashlib.sha256(left).hexdigest()) for i, n, gone, spans, left in brute_force(rows, 50)}
+
+
+def test_stretches_are_dealt_evenly():
+    data = random.Random(5).randbytes(200_000)
+    everything = token_codes(anchor_runs(data, 50)[0], 40)
+    sizes = np.bincount([bucket // FINER for bucket, _, _ in shared_stretches(data, everything, 50, 40)], minlength=40)
+    assert sizes.min() > 0 and sizes.max() < 2 * sizes.mean()
