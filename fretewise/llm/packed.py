@@ -14,6 +14,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fretewise.llm.memo import take_over
@@ -23,6 +24,8 @@ from fretewise.llm.slices import slices
 BUCKET = 8_000_000
 #: Tokens of the documents whose answers are joined at once, 8 bytes for each that is shared.
 PART = 2_000_000
+#: Tokens of a bucket that are compared at once.
+RANGE = 250_000
 NAMES, PACKED = ["bucket", "keys", "sizes", "tokens", "common", "settled"], \
     "bucket long, keys binary, sizes binary, tokens binary, common binary, settled boolean"
 
@@ -65,29 +68,47 @@ def packed_rows(keys: np.ndarray, sets: list[np.ndarray], buckets: int) -> Itera
             yield (int(b), b"", b"", b"", codes[at].astype(np.uint32).tobytes(), False) if common else message(at, int(b), False)
 
 
-def shared_of_bucket(table: pa.Table) -> pa.Table:
-    """The answers of one bucket: each document's tokens that another one has."""
-    take_over()
-    rows = table.to_pylist()
-    keys, codes = [], []
+def shared_tokens(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and codes of one bucket's tokens that another document has, a range of values at a time."""
     for settled in (True, False):
-        part = [r for r in rows if r["settled"] == settled]
-        joined = {n: b"".join(r[n] for r in part) for n in NAMES[1:5]}
-        key = np.repeat(np.frombuffer(joined["keys"], np.int64), np.frombuffer(joined["sizes"], np.int32))
+        part = table.filter(pc.equal(table.column("settled"), settled))
+        keys, sizes, tokens, common = (np.frombuffer(b"".join(part.column(n).to_pylist()), t) for n, t in (
+            ("keys", np.int64), ("sizes", np.int32), ("tokens", np.uint64 if settled else np.uint32), ("common", np.uint32)))
         if settled:
-            keys.append(key)
-            codes.append(np.frombuffer(joined["tokens"], np.uint64))
+            yield np.repeat(keys, sizes), tokens
             continue
-        tokens = np.frombuffer(joined["tokens"], np.uint32)
-        order = np.lexsort((key, tokens))
-        tokens, key = tokens[order], key[order]
-        start = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])[:len(tokens)])
-        end = np.append(start[1:], len(tokens)).astype(int)[:len(start)]
-        several = (key[start] != key[end - 1]) | np.isin(tokens[start], np.frombuffer(joined["common"], np.uint32))
-        held = np.repeat(several, end - start)
-        keys.append(key[held])
-        codes.append(tokens[held].astype(np.uint64) | np.uint64(rows[0]["bucket"] << 32))
-    return codes_by_key(np.concatenate(keys), np.concatenate(codes))
+        bucket = np.uint64(table.column("bucket")[0].as_py() << 32)
+        owner = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
+        edges = np.linspace(0, 1 << 32, 2 + len(tokens) // RANGE).astype(np.uint64)
+        for low, high in zip(edges, edges[1:]):
+            at = np.flatnonzero((tokens >= low) & (tokens < high))
+            key, code = keys[owner[at]], tokens[at]
+            order = np.lexsort((key, code))
+            code, key = code[order], key[order]
+            start = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[:len(code)])
+            end = np.append(start[1:], len(code)).astype(int)[:len(start)]
+            several = (key[start] != key[end - 1]) | np.isin(code[start], common[(common >= low) & (common < high)])
+            held = np.repeat(several, end - start)
+            yield key[held], code[held].astype(np.uint64) | bucket
+
+
+def shared_of_bucket(table: pa.Table) -> pa.Table:
+    """The answers of one bucket: each document's tokens that another one has."""
+    take_over()
+    keys, codes = zip(*shared_tokens(table))
+    answers = codes_by_key(np.concatenate(keys), np.concatenate(codes))
+    take_over()  # a long bucket outlasts the wait for an idle worker, which starts anew here
+    return answers
+
+
+def counts_of_bucket(table: pa.Table) -> pa.Table:
+    """:func:`shared_of_bucket` without the tokens themselves."""
+    take_over()
+    keys, counts = zip(*(np.unique(key, return_counts=True) for key, _ in shared_tokens(table)))
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    answers = pa.table({"key": pa.array(found, pa.int64()), "count": pa.array(np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64))})
+    take_over()
+    return answers
 
 
 def codes_by_key(key: np.ndarray, code: np.ndarray) -> pa.Table:
@@ -125,7 +146,7 @@ def summed_counts(table: pa.Table) -> pa.Table:
 def counts_elsewhere(docs: DataFrame, tokens_of: Callable[..., dict[int, np.ndarray]], buckets: int) -> DataFrame:
     """(``key``, ``shared``): how many of a key's tokens occur under another key, too; keys without any are left out."""
     counted = packed_tokens(docs, tokens_of, buckets).groupBy("bucket").applyInArrow(
-        lambda table: dealt_counts(shared_of_bucket(table), buckets), "part long, keys binary, counts binary")
+        lambda table: dealt_counts(counts_of_bucket(table), buckets), "part long, keys binary, counts binary")
     return counted.groupBy("part").applyInArrow(summed_counts, "key long, shared long")
 
 

@@ -1,5 +1,7 @@
 """Tokens that several documents have."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,3 +31,22 @@ def test_bucket_answers_in_a_row_for_each_part():
     dealt = packed.dealt_codes(answers, 4)
     assert dealt.num_rows == 4
     assert pa.concat_tables([packed.joined_codes(dealt.slice(i, 1)) for i in range(4)]).sort_by("key") == answers
+
+
+def test_a_bucket_is_counted_in_little_memory():
+    rnd = np.random.default_rng(3)
+    pool = rnd.integers(0, 1 << 63, 900_000).astype(np.uint64)
+    packs = [(np.arange(p * 100, p * 100 + 100), [np.unique(rnd.choice(pool, 4_000)) for _ in range(100)]) for p in range(4)]
+    columns = list(zip(*(row for keys, sets in packs for row in packed.packed_rows(keys, sets, 1))))
+    kinds = [pa.int64(), *[pa.binary()] * 4, pa.bool_()]
+    table = pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], packed.NAMES)
+    tracemalloc.start()
+    answers = packed.counts_of_bucket(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    sets = {int(k): s & np.uint64(0xFFFFFFFF) for keys, found in packs for k, s in zip(keys, found)}
+    _, place, holders = np.unique(np.concatenate(list(sets.values())), return_inverse=True, return_counts=True)
+    owner = np.repeat(list(sets), list(map(len, sets.values())))
+    told = dict(zip(answers.column("key").to_pylist(), answers.column("count").to_pylist()))
+    assert told == dict(enumerate(np.bincount(owner, holders[place] > 1).astype(int).tolist()))
+    assert peak < 40 * sum(map(len, sets.values())), peak / sum(map(len, sets.values()))
