@@ -65,3 +65,17 @@ def test_main_jobs_run_without_python_evaluation(spark, sf001):
 def test_test_record_filter_reaches_the_scan(spark, sf001):
     plan = etl.pipeline(spark, sf001).reconciled_lazy()._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [Not(EqualNullSafe(id_pedido_oms,PED-TESTE))" in plan
+
+
+def test_reconciling_reads_the_sales_feed_once(spark, sf001):
+    plan = etl.pipeline(spark, sf001).reconciled_lazy()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ingested_at#") and plan.count("Relation [") == 2
+
+
+def test_orders_without_a_key_match_no_report(spark):
+    orders = spark.createDataFrame([(7, None), (8, "7"), (9, "PED-1")], "src_seq long, id_pedido_oms string").selectExpr(
+        "*", "date'2024-01-01' AS dt_compra", "timestamp'2024-01-02' AS ingested_at")
+    reports = spark.createDataFrame([("7", "A"), ("9", "B")], "cod_pedido_entrega string, razao_social string").selectExpr(
+        "*", "date'2024-01-03' AS dt_entrega_efetiva", "'2024-01-03' AS delivered_text", "1.0 AS vlr_custo_frete_real")
+    found = {r.src_seq: r.razao_social for r in etl.reconcile(orders, reports).collect()}
+    assert found == {7: None, 8: "A", 9: None}
