@@ -95,6 +95,10 @@ def test_saved_model_scores_as_the_fitted_one(spark, sf001):
     assert loaded == fitted
 
 
+def test_ranking_reads_stored_risks(spark, sf001):
+    assert "UDF" not in ml.delay_risk_scores(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_top_orders_are_the_head_of_the_full_ranking(spark, sf001):
     ranked = ml.delay_risk_scores(spark, sf001)
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, ranked.count() + 1))
