@@ -43,6 +43,11 @@ def test_source_order_numbering_follows_files_and_lines(spark, scratch_dir):
     assert all(r.row_seq == int(r.seq) for r in numbered.collect())
 
 
+def test_source_order_numbering_moves_no_row(spark, scratch_dir):
+    path = csv_sink(spark.range(40).repartition(3), f"{scratch_dir}/still")
+    assert "row_number" not in csv_source_order(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_csv_scan_nulls_tokens_and_bad_values(spark, scratch_dir):
     path = os.path.join(scratch_dir, "scan.csv")
     with open(path, "w", encoding="utf-8-sig") as fh:
