@@ -79,3 +79,13 @@ def test_orders_without_a_key_match_no_report(spark):
         "*", "date'2024-01-03' AS dt_entrega_efetiva", "'2024-01-03' AS delivered_text", "1.0 AS vlr_custo_frete_real")
     found = {r.src_seq: r.razao_social for r in etl.reconcile(orders, reports).collect()}
     assert found == {7: None, 8: "A", 9: None}
+
+
+def test_larger_feeds_are_cut_into_more_tasks(spark, sf001, monkeypatch):
+    names = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
+    before = [spark.conf.get(name, None) for name in names]
+    monkeypatch.setattr(etl, "FEED_BYTES_PER_TASK", 1000)
+    run, seen = etl.DeliveryPipeline(spark, sf001), []
+    run.stage_once("settings", lambda: seen.extend(int(spark.conf.get(name)) for name in names) or spark.range(1))
+    assert run.tasks > 40 and seen == [run.tasks] * 2
+    assert [spark.conf.get(name, None) for name in names] == before
