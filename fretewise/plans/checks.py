@@ -7,6 +7,8 @@ combining, and only then join the one-row-per-key result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -151,7 +153,7 @@ def conflicting_delivery_reports(spark: SparkSession, data_dir: str) -> DataFram
     kept = p.latest.select(F.col("cod_pedido_entrega").alias("_k"), F.col("dt_entrega_efetiva").alias("kept_date"),
                            F.col("vlr_custo_frete_real").alias("kept_cost"))
     joined = per_key.join(kept, per_key["cod_pedido_entrega"].eqNullSafe(kept["_k"]), "left")
-    return joined.select("cod_pedido_entrega", "dates", "costs", "kept_date", "kept_cost")
+    return p.stage_once("conflicting_reports", lambda: joined.select("cod_pedido_entrega", "dates", "costs", "kept_date", "kept_cost"))
 
 
 def repeated_order_rows(spark: SparkSession, data_dir: str, test_key: str = TEST_ORDER_KEY) -> DataFrame:
@@ -201,8 +203,12 @@ def customer_address_history(spark: SparkSession, data_dir: str, test_key: str =
     """One validity interval per destination-address change of each customer, in source order."""
     p = pipeline(spark, data_dir)
     orders = exclude_test_records(p.oms_raw, "id_pedido_oms", test_key)
-    chunk = range_bucket("src_seq", *p.bounds["seq"], default_buckets(orders))
-    return change_segments(orders, "id_cliente", "src_seq", ["cidade", "estado", "regiao_destino"], chunk)
+
+    def history() -> DataFrame:
+        chunk = range_bucket("src_seq", *p.bounds["seq"], default_buckets(orders))
+        return change_segments(orders, "id_cliente", "src_seq", ["cidade", "estado", "regiao_destino"], chunk)
+
+    return p.stage_once("address_history-" + hashlib.sha1(test_key.encode()).hexdigest()[:12], history)
 
 
 def seeded_order_shuffle(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
